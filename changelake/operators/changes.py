@@ -56,7 +56,7 @@ def tag_table(df: DataFrame, name: str) -> DataFrame:
 
 def latest_per_key(
     df: DataFrame,
-    key: Column | str,
+    key: Column | str | list,
     order: list[Column] | None = None,
 ) -> DataFrame:
     """One row per key: the first row in ``order`` (newest version by default).
@@ -65,10 +65,11 @@ def latest_per_key(
     group limit before the shuffle: each map task forwards at most one row per
     key, so a key with a huge history costs no more shuffle than any other.
     """
-    k = F.col(key) if isinstance(key, str) else key
+    keys = key if isinstance(key, list) else [key]
+    k = [F.col(c) if isinstance(c, str) else c for c in keys]
     if order is None:
         order = version_order(delivery="kafka_ts" if "kafka_ts" in df.columns else None)
-    w = Window.partitionBy(k).orderBy(*order)
+    w = Window.partitionBy(*k).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
@@ -135,6 +136,31 @@ def latest_events(changes: DataFrame, s: TableSpec, before_ms: int | None = None
     return latest_per_key(df, "key")
 
 
+def version_intervals(changes: DataFrame, s: TableSpec) -> DataFrame:
+    """Every after image with the time the next version of its key starts.
+
+    ``valid_to_ms`` is null for a key's newest version. The table as of an
+    instant ``t`` (deletes ignored) is the rows with ``event_ts_ms < t`` and
+    ``valid_to_ms`` null or at least ``t``; events without a time never count.
+    """
+    df = keep_after_images(changes, s).filter(F.col("event_ts_ms").isNotNull())
+    order = [F.col("event_ts_ms"), F.col("source_lsn")]
+    if "kafka_ts" in df.columns:
+        order.append(F.col("kafka_ts"))
+    w = Window.partitionBy(F.col(s.after_key)).orderBy(*order)
+    return df.select(
+        *[F.col(f"after_{f}").alias(f) for f in s.field_names],
+        "event_ts_ms",
+        F.lead("event_ts_ms").over(w).alias("valid_to_ms"),
+    )
+
+
+def as_of(intervals: DataFrame, t_ms: int) -> DataFrame:
+    """Rows of a version-interval table current just before ``t_ms``."""
+    live = (F.col("event_ts_ms") < t_ms) & (F.col("valid_to_ms").isNull() | (F.col("valid_to_ms") >= t_ms))
+    return intervals.filter(live).drop("valid_to_ms").withColumn("updated_at", epoch_ms_to_timestamp("event_ts_ms"))
+
+
 def distinct_events(changes: DataFrame, lsn: str = "source_lsn") -> DataFrame:
     """One row per log position; copies and redeliveries collapse.
 

@@ -114,3 +114,28 @@ def routed_changes(spark: SparkSession, root: str, include: tuple[str, ...] = ("
     """Log positions of allow-listed tables' events with their topic names."""
     ch = all_changes(spark, root, cols=("source_schema", "source_table", "source_lsn"))
     return route_changes(ch, set(include), prefix).select(F.col("source_lsn").alias("lsn"), "topic").distinct()
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Current child rows whose parent is not current: lines, payments and
+    shipments without an order, orders without a customer."""
+    from ..operators.changes import current_images
+    from ..operators.joins import salted_join
+    from ..specs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SHIPPINGS
+    from .gold import hot_customer_ids, hot_order_ids
+
+    cur = {s.name: current_images(read_changes(spark, root, s), s) for s in ALL_TABLES}
+    orders = cur["orders"].select("order_id")
+    hot_o = hot_order_ids(spark, root)
+    parts = []
+    for s in (ITEMS, PAYMENTS, SHIPPINGS):
+        child = cur[s.name].select(F.col(s.key).alias("child_id"), "order_id")
+        lost = salted_join(child, orders, "order_id", "left_anti", hot_o)
+        parts.append(lost.select(F.lit(s.name).alias("child_table"), "child_id", F.col("order_id").alias("parent_id")))
+    o = cur["orders"].select(F.col("order_id").alias("child_id"), "customer_id")
+    lost = salted_join(o, cur["customers"].select("customer_id"), "customer_id", "left_anti", hot_customer_ids(spark, root))
+    parts.append(lost.select(F.lit(ORDERS.name).alias("child_table"), "child_id", F.col("customer_id").alias("parent_id")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -84,17 +84,19 @@ def refresh_tables(
     out: str,
     tables: tuple[TableSpec, ...] = ALL_TABLES,
     strict: bool = False,
+    reader=None,
 ) -> DataFrame:
     """Rebuild every table's snapshot under ``out``; one status row per table.
 
     A table whose history cannot be read, has no after image or lacks its
     key column is skipped with a reason and its old snapshot kept (with
     ``strict=True`` it fails the run). An error while writing fails the run.
+    ``reader`` maps a table spec to its history (default: the lake's table).
     """
     status = []
     for s in tables:
         try:
-            changes = read_changes(spark, root, s)
+            changes = reader(s) if reader is not None else read_changes(spark, root, s)
             columns = changes.columns
         except Exception as e:  # the folder is missing or unreadable
             if strict:

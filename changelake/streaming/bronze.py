@@ -85,12 +85,13 @@ def bronze_rows(
     topic: str,
     resolve: str = "latest",
     drop_fields: tuple[str, ...] = (),
+    position: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Bronze rows and quarantined records of one topic's record stream."""
     subject = f"{topic}-value"
     row_names = [n for n, _ in registry.row_fields(subject) if n not in drop_fields]
     decoded = decode_records(drop_tombstones(records), registry, subject, resolve=resolve)
-    return envelope_project(good(decoded), row_names, table), quarantined(decoded)
+    return envelope_project(good(decoded), row_names, table, position), quarantined(decoded)
 
 
 def bronze_ingest(
@@ -103,6 +104,7 @@ def bronze_ingest(
     drop_fields: tuple[str, ...] = (),
     available_now: bool = True,
     quarantine: bool = True,
+    position: bool = False,
 ) -> list[StreamingQuery]:
     """Start the bronze stream (and its quarantine stream) for one table.
 
@@ -112,7 +114,7 @@ def bronze_ingest(
     """
     if not table:
         raise ValueError("a table name is required")
-    rows, bad = bronze_rows(records, registry, table, topic, resolve, drop_fields)
+    rows, bad = bronze_rows(records, registry, table, topic, resolve, drop_fields, position)
 
     queries = [append_stream(rows, paths.bronze, paths.checkpoint, available_now)]
     if quarantine:
