@@ -93,7 +93,7 @@ def ingest_tables(
     tables: tuple[str, ...],
     resolve_by: str = "latest",
     drop_fields: dict[str, tuple[str, ...]] | None = None,
-    slices: int = 4,
+    slices: int = 2,
     landing: str | None = None,
 ) -> dict[str, IngestPaths]:
     """Drain the topic tail of each table through its own bronze stream."""

@@ -33,16 +33,30 @@ from ..specs import GOLD_NAMES, GOLD_SCHEMA, ITEMS, ORDERS
 from .silver import read_current
 
 
+_HOT: dict[tuple, list] = {}
+
+
+def _memo_hot(spark: SparkSession, root: str, table, column: str, alias: str, min_share: float) -> list:
+    """Hot keys of one column, remembered for the session.
+
+    A stale list never changes a result (salting is exact for any list of
+    keys); it only spreads other keys than the hottest ones.
+    """
+    memo = (spark.sparkContext.applicationId, root, table.name, column, min_share)
+    if memo not in _HOT:
+        df = read_changes(spark, root, table).select(F.col(column).alias(alias))
+        _HOT[memo] = hot_keys(df, alias, min_share)
+    return _HOT[memo]
+
+
 def hot_order_ids(spark: SparkSession, root: str, min_share: float = 0.01) -> list:
     """Orders holding a large share of order-line events (spread in joins)."""
-    lines = read_changes(spark, root, ITEMS).select(F.col("after_order_id").alias("order_id"))
-    return hot_keys(lines, "order_id", min_share)
+    return _memo_hot(spark, root, ITEMS, "after_order_id", "order_id", min_share)
 
 
 def hot_customer_ids(spark: SparkSession, root: str, min_share: float = 0.01) -> list:
     """Customers holding a large share of order events (spread in joins)."""
-    orders = read_changes(spark, root, ORDERS).select(F.col("after_customer_id").alias("customer_id"))
-    return hot_keys(orders, "customer_id", min_share)
+    return _memo_hot(spark, root, ORDERS, "after_customer_id", "customer_id", min_share)
 
 
 def gold_rows(

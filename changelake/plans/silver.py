@@ -9,7 +9,9 @@ swapped in, so a snapshot being read is never overwritten in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from .. import session as S
 from ..functions.time import epoch_ms_to_timestamp
@@ -51,16 +53,25 @@ def write_snapshot(spark: SparkSession, df: DataFrame, target: str) -> str:
     so readers see the old or the new snapshot, never a mix, and the target
     is never the folder being read.
     """
-    staging = f"{target}.__writing"
-    df.write.mode("overwrite").parquet(staging)
+    staging = f"{target}.__writing-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(S.mark_created(staging))
+    swap_in(spark, staging, target)
+    return target
+
+
+def swap_in(spark: SparkSession, staging: str, target: str) -> None:
+    """Replace ``target`` with the folder ``staging`` by renames.
+
+    The replaced snapshot is removed only when this run wrote it; otherwise
+    it stays beside the target as ``<target>.__retired-<id>``.
+    """
     if S.path_exists(spark, target):
-        retired = f"{target}.__retired"
+        retired = f"{target}.__retired-{uuid.uuid4().hex[:8]}"
         S.rename_path(spark, target, retired)
         S.rename_path(spark, staging, target)
         S.delete_own_path(spark, retired)
     else:
         S.rename_path(spark, staging, target)
-    return target
 
 
 def has_after_images(changes: DataFrame, s: TableSpec) -> bool:
@@ -85,6 +96,7 @@ def refresh_tables(
     tables: tuple[TableSpec, ...] = ALL_TABLES,
     strict: bool = False,
     reader=None,
+    parallel: int = 5,
 ) -> DataFrame:
     """Rebuild every table's snapshot under ``out``; one status row per table.
 
@@ -92,30 +104,41 @@ def refresh_tables(
     key column is skipped with a reason and its old snapshot kept (with
     ``strict=True`` it fails the run). An error while writing fails the run.
     ``reader`` maps a table spec to its history (default: the lake's table).
+
+    Each snapshot is one job: rows are written to a staging folder while an
+    observed metric counts them; an empty result is discarded (the old
+    snapshot stays) and a non-empty one is swapped in. The tables are
+    independent, so their jobs are submitted concurrently.
     """
-    status = []
-    for s in tables:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(s: TableSpec):
         try:
             changes = reader(s) if reader is not None else read_changes(spark, root, s)
             columns = changes.columns
         except Exception as e:  # the folder is missing or unreadable
             if strict:
                 raise
-            status.append((s.name, "skipped", 0, f"unreadable: {type(e).__name__}"))
-            continue
+            return (s.name, "skipped", 0, f"unreadable: {type(e).__name__}")
         if s.after_key not in columns:
             if strict:
                 raise ValueError(f"{s.name}: key column {s.after_key} missing")
-            status.append((s.name, "skipped", 0, f"missing key column {s.after_key}"))
-            continue
-        if not has_after_images(changes, s):
+            return (s.name, "skipped", 0, f"missing key column {s.after_key}")
+        target = f"{out}/{s.snapshot_name}"
+        staging = f"{target}.__writing-{uuid.uuid4().hex[:8]}"
+        seen = Observation(f"snapshot-{s.name}-{uuid.uuid4().hex[:6]}")
+        snapshot(changes, s).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(S.mark_created(staging))
+        rows = seen.get["rows"]
+        if not rows:
+            S.delete_own_path(spark, staging)
             if strict:
                 raise ValueError(f"{s.name}: no after images")
-            status.append((s.name, "skipped", 0, "no after images"))
-            continue
-        target = write_snapshot(spark, snapshot(changes, s), f"{out}/{s.snapshot_name}")
-        rows = spark.read.parquet(target).count()
-        status.append((s.name, "written", rows, None))
+            return (s.name, "skipped", 0, "no after images")
+        swap_in(spark, staging, target)
+        return (s.name, "written", rows, None)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        status = list(pool.map(one, tables))
     return spark.createDataFrame(status, _STATUS_SCHEMA)
 
 

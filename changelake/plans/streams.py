@@ -17,7 +17,7 @@ from ..streaming.bronze import append_stream, await_all
 from ..streaming.state import change_rate_windows, dedup_events, latest_state
 
 
-def replay_changes(spark: SparkSession, root: str, s: TableSpec, folder: str, slices: int = 6) -> DataFrame:
+def replay_changes(spark: SparkSession, root: str, s: TableSpec, folder: str, slices: int = 4) -> DataFrame:
     """Land one change table in arrival order and open it as a file stream."""
     ch = read_changes(spark, root, s)
     land_in_order(ch, folder, "kafka_ts", slices)

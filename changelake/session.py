@@ -57,6 +57,19 @@ def filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+_CREATED: set[str] = set()
+
+
+def mark_created(path: str) -> str:
+    """Record that this process wrote ``path`` in the current run."""
+    _CREATED.add(path.rstrip("/"))
+    return path
+
+
+def created_here(path: str) -> bool:
+    return path.rstrip("/") in _CREATED
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
@@ -71,13 +84,23 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
+    if created_here(src):
+        _CREATED.discard(src.rstrip("/"))
+        mark_created(dst)
+
 
+def delete_own_path(spark: SparkSession, path: str) -> bool:
+    """Delete a folder this process created earlier in the same run.
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
+    Any other path is left alone; returns whether it was deleted.
+    """
+    if not created_here(path):
+        return False
     fs, p = filesystem(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+    _CREATED.discard(path.rstrip("/"))
+    return True
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -100,3 +123,43 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python in tasks (the Avro codec, streaming batch handlers)
+    need ``changelake`` on the workers. Where it is not installed there, the
+    package is zipped, written once per session under the shared root and
+    registered with ``addPyFile``, which ships it to every executor.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    data = buf.getvalue()
+    path = f"{shared_root(spark)}/changelake/pyfiles/changelake-{hashlib.sha1(data).hexdigest()[:12]}.zip"
+    if not path_exists(spark, path):
+        fs, p = filesystem(spark, path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)

@@ -48,7 +48,7 @@ class VersionedTable:
     def replace(self, df: DataFrame, version: int) -> str:
         previous = self.current_path()
         name = f"v-{version:08d}-{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.folder}/{name}")
+        df.select(*self.schema.names).write.mode("errorifexists").parquet(S.mark_created(f"{self.folder}/{name}"))
         S.write_text(self.spark, self.pointer, name)
         self._written.add(name)
         if previous is not None and previous.rsplit("/", 1)[-1] in self._written:
