@@ -136,22 +136,27 @@ def latest_events(changes: DataFrame, s: TableSpec, before_ms: int | None = None
     return latest_per_key(df, "key")
 
 
-def version_intervals(changes: DataFrame, s: TableSpec) -> DataFrame:
+def version_intervals(changes: DataFrame, s: TableSpec, hot: list | None = None) -> DataFrame:
     """Every after image with the time the next version of its key starts.
 
     ``valid_to_ms`` is null for a key's newest version. The table as of an
     instant ``t`` (deletes ignored) is the rows with ``event_ts_ms < t`` and
     ``valid_to_ms`` null or at least ``t``; events without a time never count.
+    Keys with a large share of the history (``hot``, detected when not
+    given) are split into time chunks so no task holds a whole hot history.
     """
+    from .joins import hot_keys
+    from .sequence import neighbour
+
     df = keep_after_images(changes, s).filter(F.col("event_ts_ms").isNotNull())
-    order = [F.col("event_ts_ms"), F.col("source_lsn")]
-    if "kafka_ts" in df.columns:
-        order.append(F.col("kafka_ts"))
-    w = Window.partitionBy(F.col(s.after_key)).orderBy(*order)
-    return df.select(
+    order = ["event_ts_ms", "source_lsn"] + (["kafka_ts"] if "kafka_ts" in df.columns else [])
+    if hot is None:
+        hot = hot_keys(df.select(s.after_key), s.after_key)
+    nxt = neighbour(df, s.after_key, order, ["event_ts_ms"], "next", hot, out="__next")
+    return nxt.select(
         *[F.col(f"after_{f}").alias(f) for f in s.field_names],
         "event_ts_ms",
-        F.lead("event_ts_ms").over(w).alias("valid_to_ms"),
+        F.col("__next.event_ts_ms").alias("valid_to_ms"),
     )
 
 

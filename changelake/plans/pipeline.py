@@ -17,9 +17,9 @@ from .. import session as S
 from ..functions.time import epoch_ms_to_timestamp, ms_literal
 from ..operators.changes import event_key, latest_per_key
 from ..sources.lake import read_changes
-from ..specs import ALL_TABLES, BY_NAME, ORDERS, TableSpec
+from ..specs import ALL_TABLES, ORDERS, TableSpec
 from . import gold as G
-from .silver import read_current, refresh_tables, snapshot
+from .silver import refresh_tables
 
 STATE_COLUMNS = ("op", "event_ts_ms", "source_lsn", "kafka_ts")
 

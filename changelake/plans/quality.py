@@ -121,7 +121,7 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     shipments without an order, orders without a customer."""
     from ..operators.changes import current_images
     from ..operators.joins import salted_join
-    from ..specs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SHIPPINGS
+    from ..specs import ITEMS, ORDERS, PAYMENTS, SHIPPINGS
     from .gold import hot_customer_ids, hot_order_ids
 
     cur = {s.name: current_images(read_changes(spark, root, s), s) for s in ALL_TABLES}

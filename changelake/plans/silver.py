@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 from .. import session as S
 from ..functions.time import epoch_ms_to_timestamp
-from ..operators.changes import current_images, flatten_after, keep_after_images, latest_per_key, tag_table
+from ..operators.changes import current_images, flatten_after, keep_after_images, tag_table
 from ..sources.lake import Lake, read_changes
 from ..specs import ALL_TABLES, BY_NAME, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SHIPPINGS, TableSpec
 
@@ -288,14 +288,3 @@ def bronze_scan(spark: SparkSession, root: str, tables: tuple[str, ...] = ("orde
 def snapshot_of(spark: SparkSession, root: str, table: str) -> DataFrame:
     s = BY_NAME[table]
     return snapshot(read_changes(spark, root, s), s)
-
-
-__all__ = [
-    "read_current",
-    "snapshot",
-    "write_snapshot",
-    "refresh_tables",
-    "silver_refresh",
-    "silver_refresh_apply_deletes",
-    "latest_per_key",
-]
