@@ -103,18 +103,23 @@ def incremental_load(
     """Append the fan-out rows of orders newer than the mark; return them.
 
     The mark is read from the warehouse unless the caller holds it (a retry
-    must reuse the mark of its first attempt). With a mark and no newer
-    order, nothing is written and an empty result is returned.
+    must reuse the mark of its first attempt). When no order passes the
+    mark, nothing is committed and an empty result is returned; the check
+    is the load's own row count, so current state is computed only once.
     """
     if mark_from_warehouse:
         mark = warehouse.mark()
     cur = current or read_current(spark, root)
-    orders = incremental_filter(cur["orders"], mark)
-    if mark is not None and orders.isEmpty():
-        return _empty_gold(spark)
-    rows = gold_rows(spark, root, cur, orders)
-    written = warehouse.append(rows, load_id)
-    if isinstance(written, str):
+    rows = gold_rows(spark, root, cur, incremental_filter(cur["orders"], mark))
+    return _written(spark, warehouse, warehouse.append(rows, load_id), rows)
+
+
+def _written(spark: SparkSession, warehouse, written, rows: DataFrame) -> DataFrame:
+    """The rows a load committed: read back from its Parquet load folder
+    (empty when nothing was committed); for other targets, the rows sent."""
+    if isinstance(warehouse, ParquetWarehouse):
+        if written is None:
+            return _empty_gold(spark)
         return spark.read.schema(GOLD_SCHEMA).parquet(written).select(*GOLD_NAMES)
     return rows
 
@@ -205,10 +210,8 @@ def gold_incremental_any_change(spark: SparkSession, root: str) -> DataFrame:
     cur = read_current(spark, root)
     hot = (hot_order_ids(spark, root), hot_customer_ids(spark, root))
     orders = incremental_filter(order_versions_any_change(cur, hot[1]), mark)
-    if mark is not None and orders.isEmpty():
-        return _empty_gold(spark)
-    written = wh.append(gold_rows(spark, root, cur, orders, hot=hot))
-    return spark.read.schema(GOLD_SCHEMA).parquet(written).select(*GOLD_NAMES)
+    rows = gold_rows(spark, root, cur, orders, hot=hot)
+    return _written(spark, wh, wh.append(rows), rows)
 
 
 def gold_incremental_lookback(spark: SparkSession, root: str, lookback: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
@@ -218,9 +221,7 @@ def gold_incremental_lookback(spark: SparkSession, root: str, lookback: dt.timed
     start = mark - lookback if mark is not None else None
     cur = read_current(spark, root)
     hot = (hot_order_ids(spark, root), hot_customer_ids(spark, root))
-    orders = incremental_filter(cur["orders"], start)
-    if start is None or not orders.isEmpty():
-        wh.append(gold_rows(spark, root, cur, orders, hot=hot))
+    wh.append(gold_rows(spark, root, cur, incremental_filter(cur["orders"], start), hot=hot))
     return collapse_gold_versions(wh.read(), hot[0])
 
 

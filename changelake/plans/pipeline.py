@@ -150,7 +150,7 @@ def daily_incremental_replay(
         rows = G.gold_rows(spark, root, cur, orders, hot=hot).observe(seen, F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("m"))
         folder = wh.append(rows, load_id=day.isoformat())
         got = seen.get
-        if got["n"]:
+        if folder is not None and got["n"]:
             loads.append((day, folder))
             mark = got["m"] if mark is None else max(mark, got["m"])
         day += dt.timedelta(days=1)
