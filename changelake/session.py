@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # measured sizes (broadcast only what is actually small) and splits skewed
 # shuffle partitions; timestamps are written as microseconds so Parquet
-# filters on them push down; the session clock is UTC.
+# filters on them push down; the session clock is UTC. Streaming state (one
+# row per key for live current state) lives in RocksDB, off the JVM heap,
+# with changelog checkpoints so a micro-batch uploads only what changed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
