@@ -69,35 +69,105 @@ def newest_event_struct(s: TableSpec) -> F.Column:
     )
 
 
+@dataclass
+class MergeOnReadTable:
+    """A keyed table kept as a base plus per-batch deltas.
+
+    A micro-batch appends only its changed keys (deletes as markers), so its
+    cost follows the batch, not the table. Readers take the newest version
+    per key over base and deltas; every ``compact_every`` deltas a new base
+    is written and the pointer moves to it. Names are unique per attempt and
+    the pointer is written last, so a replayed batch only adds a newer copy.
+    """
+
+    spark: SparkSession
+    folder: str
+    s: TableSpec
+    compact_every: int = 8
+
+    @property
+    def pointer(self) -> str:
+        return f"{self.folder}/_current"
+
+    def _state(self) -> dict:
+        import json
+
+        text = S.read_text(self.spark, self.pointer)
+        return json.loads(text) if text else {"base": None, "deltas": []}
+
+    def _save(self, state: dict) -> None:
+        import json
+
+        S.write_text(self.spark, self.pointer, json.dumps(state))
+
+    def _versions(self) -> DataFrame | None:
+        st = self._state()
+        paths = ([st["base"]] if st["base"] else []) + st["deltas"]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*[f"{self.folder}/{p}" for p in paths])
+
+    def _newest(self) -> DataFrame | None:
+        from ..operators.changes import latest_per_key
+
+        v = self._versions()
+        if v is None:
+            return None
+        return latest_per_key(v, self.s.key, [F.col("v").desc()])
+
+    def append(self, changed: DataFrame, batch_id: int) -> None:
+        """``changed``: the key column and ``v``, the newest event struct."""
+        st = self._state()
+        name = f"delta-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        changed.write.mode("errorifexists").parquet(S.mark_created(f"{self.folder}/{name}"))
+        st["deltas"] = [d for d in st["deltas"] if not d.startswith(f"delta-{batch_id:08d}-")] + [name]
+        self._save(st)
+        if len(st["deltas"]) >= self.compact_every:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        newest = self._newest()
+        if newest is None:
+            return
+        name = f"base-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        newest.write.mode("errorifexists").parquet(S.mark_created(f"{self.folder}/{name}"))
+        old = self._state()
+        self._save({"base": name, "deltas": []})
+        for p in ([old["base"]] if old["base"] else []) + old["deltas"]:
+            S.delete_own_path(self.spark, f"{self.folder}/{p}")
+
+    def read(self) -> DataFrame:
+        """Current rows: keys whose newest event is not a delete."""
+        schema = T.StructType([T.StructField(n, t, True) for n, t in self.s.fields] + [T.StructField("event_ts_ms", T.LongType(), True)])
+        newest = self._newest()
+        if newest is None:
+            return self.spark.createDataFrame([], schema)
+        live = newest.filter((F.col("v.op") != "d") & F.col(f"v.{self.s.key}").isNotNull())
+        return live.select(*[F.col(f"v.{f}").alias(f) for f in self.s.field_names], F.col("v.event_ts_ms").alias("event_ts_ms"))
+
+
 def latest_state(
     changes: DataFrame,
     s: TableSpec,
     folder: str,
     checkpoint: str,
     available_now: bool = True,
-) -> tuple[StreamingQuery, VersionedTable]:
+    compact_every: int = 8,
+) -> tuple[StreamingQuery, MergeOnReadTable]:
     """Keep the current rows of a table from its change stream.
 
-    The newest event per key is a streaming ``max`` over an ordered struct:
-    a late event older than the kept version loses, a newer delete wins and
-    keeps its marker in the state, and redeliveries change nothing. Each
-    micro-batch's changed keys are upserted into the result table.
+    The newest event per key is a streaming ``max`` over an ordered struct
+    held in the state store: a late event older than the kept version loses,
+    a newer delete wins and keeps its marker, and redeliveries change
+    nothing. Each micro-batch upserts its changed keys into a merge-on-read
+    result table.
     """
     keyed = changes.filter(event_key(s).isNotNull())
-    agg = keyed.groupBy(event_key(s).alias("__key")).agg(F.max(newest_event_struct(s)).alias("v"))
-    schema = T.StructType([T.StructField(n, t, True) for n, t in s.fields] + [T.StructField("event_ts_ms", T.LongType(), True)])
-    table = VersionedTable(changes.sparkSession, folder, schema)
+    agg = keyed.groupBy(event_key(s).alias(s.key)).agg(F.max(newest_event_struct(s)).alias("v"))
+    table = MergeOnReadTable(changes.sparkSession, folder, s, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            old = table.read()
-            changed = batch.select(F.col("__key").alias(s.key))
-            live = batch.filter((F.col("v.op") != "d") & F.col(f"v.{s.key}").isNotNull()).select(*[F.col(f"v.{f}").alias(f) for f in s.field_names], F.col("v.event_ts_ms").alias("event_ts_ms"))
-            new = old.join(changed, s.key, "left_anti").unionByName(live)
-            table.replace(new, batch_id)
-        finally:
-            batch.unpersist()
+        table.append(batch, batch_id)
 
     w = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:

@@ -27,3 +27,24 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["gold_csv_export", "incremental_silver_merge", "streaming_latest_state", "streaming_dedup_events", "jdbc_append_sink"])
 def test_odd_rows(spark, odd, name):
     assert_matches(CASES[name](spark, odd), reference_sql(name), odd)
+
+
+def test_live_state_survives_restart_and_compaction(spark, odd):
+    from pyspark.sql import functions as F
+
+    from changelake import session as S
+    from changelake.sources.lake import read_changes
+    from changelake.sources.replay import land_in_order
+    from changelake.specs import ORDERS
+    from changelake.streaming.bronze import await_all
+    from changelake.streaming.state import latest_state
+
+    run = S.new_run_dir(spark, "live-restart")
+    ch = read_changes(spark, odd, ORDERS)
+    cut = F.lit("2025-03-20 00:00:00").cast("timestamp")
+    for part in (ch.filter(F.col("kafka_ts") < cut), ch.filter(F.col("kafka_ts") >= cut)):
+        land_in_order(part, f"{run}/landing", "kafka_ts", slices=3)
+        stream = spark.readStream.schema(ch.schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/landing")
+        q, table = latest_state(stream, ORDERS, f"{run}/current", f"{run}/_checkpoint", compact_every=2)
+        await_all([q])
+    assert_matches(table.read(), reference_sql("streaming_latest_state"), odd)
