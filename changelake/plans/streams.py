@@ -63,7 +63,7 @@ def run_change_rate_windows(spark: SparkSession, landing: str, run: str) -> Data
     return spark.read.parquet(f"{run}/rates")
 
 
-def streaming_gold_refresh(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+def streaming_gold_refresh(spark: SparkSession, root: str, slices: int = 4, compact_every: int = 8) -> DataFrame:
     """The wide order table kept current from the five change streams.
 
     When the streams have drained, it equals a full rebuild of gold from
@@ -81,6 +81,7 @@ def streaming_gold_refresh(spark: SparkSession, root: str, slices: int = 4) -> D
     stream = parts[0]
     for p in parts[1:]:
         stream = stream.unionByName(p)
-    q, table = gold_refresh(stream, ALL_TABLES, f"{run}/tables", f"{run}/_checkpoint", hot=(hot_order_ids(spark, root), hot_customer_ids(spark, root)))
+    hot = (hot_order_ids(spark, root), hot_customer_ids(spark, root))
+    q, table = gold_refresh(stream, ALL_TABLES, f"{run}/tables", f"{run}/_checkpoint", hot=hot, compact_every=compact_every)
     await_all([q])
     return table.read()

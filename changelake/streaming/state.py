@@ -1,10 +1,11 @@
 """Stateful streams over change rows: live current state, de-duplication,
 event-time change rates and a continuously refreshed wide table.
 
-State lives in Spark's state store (checkpointed with each query); result
-tables written from ``foreachBatch`` are versioned folders with a pointer,
-written under a new name per attempt, so a replayed micro-batch rewrites its
-own version and never a folder that is being read.
+State lives in Spark's state store (checkpointed with each query). Result
+tables written from ``foreachBatch`` are merge-on-read: each micro-batch
+appends a delta under a new name per attempt and then moves a small pointer,
+so a replayed batch never rewrites a folder that is being read, and the
+write cost follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -22,41 +23,6 @@ from ..specs import TableSpec
 HEARTBEAT_TABLE = "__heartbeat__"
 
 
-@dataclass
-class VersionedTable:
-    """A table replaced as a whole per version; ``_current`` names the live one."""
-
-    spark: SparkSession
-    folder: str
-    schema: T.StructType
-    _written: set = field(default_factory=set)
-
-    @property
-    def pointer(self) -> str:
-        return f"{self.folder}/_current"
-
-    def current_path(self) -> str | None:
-        name = S.read_text(self.spark, self.pointer)
-        return f"{self.folder}/{name.strip()}" if name else None
-
-    def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def replace(self, df: DataFrame, version: int) -> str:
-        previous = self.current_path()
-        name = f"v-{version:08d}-{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.names).write.mode("errorifexists").parquet(S.mark_created(f"{self.folder}/{name}"))
-        S.write_text(self.spark, self.pointer, name)
-        self._written.add(name)
-        if previous is not None and previous.rsplit("/", 1)[-1] in self._written:
-            S.delete_own_path(self.spark, previous)
-            self._written.discard(previous.rsplit("/", 1)[-1])
-        return f"{self.folder}/{name}"
-
-
 def newest_event_struct(s: TableSpec) -> F.Column:
     """Event as a struct that orders like the version order: time (null
     lowest), log position, delivery time; then the operation and image."""
@@ -115,14 +81,22 @@ class MergeOnReadTable:
             return None
         return latest_per_key(v, self.s.key, [F.col("v").desc()])
 
-    def append(self, changed: DataFrame, batch_id: int) -> None:
-        """``changed``: the key column and ``v``, the newest event struct."""
+    def append(self, changed: DataFrame, batch_id: int, compact: bool = True) -> None:
+        """``changed``: the key column and ``v``, the newest event struct.
+
+        With ``compact=False`` the caller runs :meth:`maybe_compact` later,
+        once nothing it still reads depends on the current files.
+        """
         st = self._state()
         name = f"delta-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         changed.write.mode("errorifexists").parquet(S.mark_created(f"{self.folder}/{name}"))
         st["deltas"] = [d for d in st["deltas"] if not d.startswith(f"delta-{batch_id:08d}-")] + [name]
         self._save(st)
-        if len(st["deltas"]) >= self.compact_every:
+        if compact:
+            self.maybe_compact(batch_id)
+
+    def maybe_compact(self, batch_id: int) -> None:
+        if len(self._state()["deltas"]) >= self.compact_every:
             self.compact(batch_id)
 
     def compact(self, batch_id: int) -> None:
@@ -215,16 +189,78 @@ def generic_changes(changes: DataFrame, s: TableSpec) -> DataFrame:
     )
 
 
-def current_schema(s: TableSpec) -> T.StructType:
-    return T.StructType(
-        [T.StructField(n, t, True) for n, t in s.fields]
-        + [
-            T.StructField("event_ts_ms", T.LongType(), True),
-            T.StructField("updated_at", T.TimestampType(), True),
-            T.StructField("source_lsn", T.LongType(), True),
-            T.StructField("kafka_ts", T.TimestampType(), True),
-        ]
-    )
+@dataclass
+class OrderVersionedGold:
+    """The wide order table as per-order versions, merge-on-read.
+
+    A micro-batch appends the rebuilt rows of the orders it touched plus one
+    marker row per touched order, all tagged with the batch number. Readers
+    keep each order's rows of its newest version and drop the markers, so an
+    order whose lines are gone disappears. Every ``compact_every`` deltas the
+    visible rows are written as a new base.
+    """
+
+    spark: SparkSession
+    folder: str
+    compact_every: int = 8
+    hot: list = field(default_factory=list)
+
+    @property
+    def pointer(self) -> str:
+        return f"{self.folder}/_current"
+
+    def _state(self) -> dict:
+        import json
+
+        text = S.read_text(self.spark, self.pointer)
+        return json.loads(text) if text else {"base": None, "deltas": []}
+
+    def _save(self, state: dict) -> None:
+        import json
+
+        S.write_text(self.spark, self.pointer, json.dumps(state))
+
+    def _visible(self) -> DataFrame | None:
+        from ..operators.gold import keep_newest_per_key
+
+        st = self._state()
+        paths = ([st["base"]] if st["base"] else []) + st["deltas"]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*[f"{self.folder}/{p}" for p in paths])
+        return keep_newest_per_key(rows, "order_id", "__version", self.hot).filter(~F.col("__marker"))
+
+    def append(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        from ..specs import GOLD_NAMES, GOLD_SCHEMA
+
+        markers = touched.select(
+            *[F.col("order_id") if n == "order_id" else F.lit(None).cast(GOLD_SCHEMA[n].dataType).alias(n) for n in GOLD_NAMES]
+        ).withColumn("__marker", F.lit(True))
+        delta = rows.select(*GOLD_NAMES).withColumn("__marker", F.lit(False)).unionByName(markers)
+        name = f"delta-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        delta.withColumn("__version", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
+            S.mark_created(f"{self.folder}/{name}")
+        )
+        st = self._state()
+        st["deltas"] = [d for d in st["deltas"] if not d.startswith(f"delta-{batch_id:08d}-")] + [name]
+        self._save(st)
+        if len(st["deltas"]) >= self.compact_every:
+            visible = self._visible()
+            base = f"base-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+            visible.withColumn("__version", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
+                S.mark_created(f"{self.folder}/{base}")
+            )
+            self._save({"base": base, "deltas": []})
+            for p in ([st["base"]] if st["base"] else []) + st["deltas"]:
+                S.delete_own_path(self.spark, f"{self.folder}/{p}")
+
+    def read(self) -> DataFrame:
+        from ..specs import GOLD_NAMES, GOLD_SCHEMA
+
+        visible = self._visible()
+        if visible is None:
+            return self.spark.createDataFrame([], GOLD_SCHEMA)
+        return visible.select(*GOLD_NAMES)
 
 
 def gold_refresh(
@@ -234,37 +270,50 @@ def gold_refresh(
     checkpoint: str,
     hot: tuple[list, list] = ([], []),
     available_now: bool = True,
-) -> tuple[StreamingQuery, VersionedTable]:
+    compact_every: int = 8,
+) -> tuple[StreamingQuery, OrderVersionedGold]:
     """Keep the wide order table current from the unioned change streams.
 
-    Per micro-batch: merge each table's new after images into its current
-    snapshot (newest version per key, deletes ignored), find the orders the
-    batch touches (the orders themselves, the orders of changed lines,
-    payments and shipments, and the orders of changed customers), rebuild
-    their fan-out rows from the snapshots and replace them in the table.
+    Per micro-batch: append each table's new after images to its
+    merge-on-read snapshot (newest version per key on read, deletes
+    ignored), find the orders the batch touches (the orders themselves, the
+    orders of changed lines, payments and shipments, and the orders of
+    changed customers), rebuild their fan-out rows from the snapshots and
+    append them as the orders' newest version. Writes follow the batch size;
+    the snapshots are read to rebuild the touched orders.
     """
-    from ..functions.time import epoch_ms_to_timestamp
-    from ..operators.changes import latest_per_key
     from ..operators.gold import gold_project, wide_rows
-    from ..specs import GOLD_SCHEMA
 
     spark = changes.sparkSession
     by_name = {s.name: s for s in tables}
-    snaps = {s.name: VersionedTable(spark, f"{folder}/{s.snapshot_name}", current_schema(s)) for s in tables}
-    gold = VersionedTable(spark, f"{folder}/wide_orders", GOLD_SCHEMA)
+    snaps = {s.name: MergeOnReadTable(spark, f"{folder}/{s.snapshot_name}", s, compact_every) for s in tables}
+    gold = OrderVersionedGold(spark, f"{folder}/wide_orders", compact_every, list(hot[0]))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        from ..functions.time import epoch_ms_to_timestamp
+
         batch = batch.persist()
         try:
             current = {}
+            previous_orders = []
             for name, s in by_name.items():
                 ev = batch.filter((F.col("table") == name) & F.col("image").isNotNull())
-                typed = ev.select(
-                    F.from_json("image", s.row_schema()).alias("a"), "event_ts_ms", "source_lsn", "kafka_ts"
-                ).select(*[F.col(f"a.{f}").alias(f) for f in s.field_names], "event_ts_ms", epoch_ms_to_timestamp("event_ts_ms").alias("updated_at"), "source_lsn", "kafka_ts")
-                merged = latest_per_key(snaps[name].read().unionByName(typed), s.key)
-                snaps[name].replace(merged, batch_id)
-                current[name] = snaps[name].read()
+                if "order_id" in s.field_names and s.key != "order_id":
+                    # A changed line, payment or shipment may have pointed at
+                    # another order before this batch; that order changes too.
+                    # The lookup reads the snapshot files as they were before
+                    # this batch; they are only compacted away at its end.
+                    keys = ev.select(F.col("key").alias(s.key)).distinct()
+                    previous_orders.append(snaps[name].read().join(keys, s.key, "left_semi").select("order_id"))
+                typed = ev.select(F.col("key").alias(s.key), F.from_json("image", s.row_schema()).alias("a"), "event_ts_ms", "source_lsn", "kafka_ts", "op")
+                changed = typed.select(
+                    s.key,
+                    F.struct(
+                        "event_ts_ms", "source_lsn", "kafka_ts", F.lit("r").alias("op"), *[F.col(f"a.{f}").alias(f) for f in s.field_names]
+                    ).alias("v"),
+                )
+                snaps[name].append(changed, batch_id, compact=False)
+                current[name] = snaps[name].read().withColumn("updated_at", epoch_ms_to_timestamp("event_ts_ms"))
             touched = batch.filter(F.col("image").isNotNull())
             child = touched.filter(F.col("table").isin("items", "payments", "shippings")).select(
                 F.get_json_object("image", "$.order_id").cast("bigint").alias("order_id")
@@ -272,13 +321,17 @@ def gold_refresh(
             own = touched.filter(F.col("table") == "orders").select(F.col("key").alias("order_id"))
             custs = touched.filter(F.col("table") == "customers").select(F.col("key").alias("customer_id"))
             by_cust = current["orders"].join(custs.distinct(), "customer_id", "left_semi").select("order_id")
-            affected = own.unionByName(child).unionByName(by_cust).filter(F.col("order_id").isNotNull()).distinct()
+            affected = own.unionByName(child).unionByName(by_cust)
+            for prev in previous_orders:
+                affected = affected.unionByName(prev)
+            affected = affected.filter(F.col("order_id").isNotNull()).distinct()
             orders = current["orders"].join(affected, "order_id", "left_semi")
             rows = gold_project(
                 wide_rows(orders, current["items"], current["customers"], current["payments"], current["shippings"], hot_orders=hot[0], hot_customers=hot[1])
             )
-            kept = gold.read().join(affected, "order_id", "left_anti")
-            gold.replace(kept.unionByName(rows), batch_id)
+            gold.append(rows, affected, batch_id)
+            for snap in snaps.values():
+                snap.maybe_compact(batch_id)
         finally:
             batch.unpersist()
 

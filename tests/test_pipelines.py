@@ -48,3 +48,7 @@ def test_live_state_survives_restart_and_compaction(spark, odd):
         q, table = latest_state(stream, ORDERS, f"{run}/current", f"{run}/_checkpoint", compact_every=2)
         await_all([q])
     assert_matches(table.read(), reference_sql("streaming_latest_state"), odd)
+
+
+def test_streamed_wide_table_with_compaction(spark, odd):
+    assert_matches(streams.streaming_gold_refresh(spark, odd, slices=4, compact_every=2), reference_sql("streaming_gold_refresh"), odd)
