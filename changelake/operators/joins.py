@@ -3,7 +3,8 @@
 Hash partitioning sends every row of a key to one task, so a key holding a
 third of a table makes one task do a third of the join. ``hot_keys`` finds
 the few keys above a share of the rows (at most ``1 / min_share`` of them, so
-the list is bounded whatever the data size). ``salted_join`` spreads the
+the list is bounded whatever the data size), and only keys above an absolute
+row count, since smaller ones fit a task anyway. ``salted_join`` spreads the
 rows of those keys on the large side over ``buckets`` salts and copies the
 matching rows of the other side once per salt; all other keys keep salt 0
 and join as usual. Every left row meets each right row of its key exactly
@@ -17,18 +18,27 @@ from pyspark.sql import Column, DataFrame, functions as F
 SALT = "__changelake_salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, top: int = 64) -> list:
-    """Keys holding more than ``min_share`` of the rows of ``df``.
+HOT_MIN_ROWS_CONF = "spark.changelake.hotKeyMinRows"
+DEFAULT_HOT_MIN_ROWS = 1_000_000
 
-    Runs one aggregation of the key column (map-side combined) and returns at
-    most ``top`` keys to the driver.
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, top: int = 64, min_rows: int | None = None) -> list:
+    """Keys holding more than ``min_share`` of the rows of ``df`` and more
+    than ``min_rows`` rows.
+
+    A key is only worth spreading when its rows are many in absolute terms
+    as well as in share (the session setting ``spark.changelake.hotKeyMinRows``,
+    default one million). One count, then, only if some key could pass, one
+    aggregation of the key column (map-side combined); at most ``top`` keys
+    reach the driver.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total_row = df.agg(F.count(F.lit(1)).alias("n")).collect()[0]
-    total = total_row["n"] or 0
-    if total == 0:
+    if min_rows is None:
+        min_rows = int(df.sparkSession.conf.get(HOT_MIN_ROWS_CONF, str(DEFAULT_HOT_MIN_ROWS)))
+    total = df.count()
+    threshold = max(int(total * min_share), min_rows, 1)
+    if total <= threshold:
         return []
-    threshold = max(1, int(total * min_share))
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     top_rows = counts.filter(F.col("n") > threshold).orderBy(F.col("n").desc()).limit(top).collect()
     return [r[key] for r in top_rows]
 

@@ -42,7 +42,7 @@ def _memo_hot(spark: SparkSession, root: str, table, column: str, alias: str, mi
     A stale list never changes a result (salting is exact for any list of
     keys); it only spreads other keys than the hottest ones.
     """
-    memo = (spark.sparkContext.applicationId, root, table.name, column, min_share)
+    memo = (spark.sparkContext.applicationId, root, table.name, column, min_share, spark.conf.get("spark.changelake.hotKeyMinRows", None))
     if memo not in _HOT:
         df = read_changes(spark, root, table).select(F.col(column).alias(alias))
         _HOT[memo] = hot_keys(df, alias, min_share)
