@@ -97,3 +97,13 @@ def test_encode_then_decode_returns_the_change_rows(spark, sf001):
     want = spark.read.parquet(f"{sf001}/order_changes.parquet").select(*cols, "event_ts_ms")
     assert normalized(map(tuple, got.collect())) == normalized(map(tuple, want.collect()))
     assert dec.count() == want.count()
+
+
+def test_unencodable_rows_keep_a_row_with_null_value(spark, odd):
+    from pyspark.sql import functions as F
+
+    enc = bronze.encode_order_changes(spark, odd)
+    src = spark.read.parquet(f"{odd}/order_changes.parquet")
+    assert enc.count() == src.count()
+    keyless = src.filter(F.col("after_order_id").isNull() & (F.col("after_customer_id").isNotNull() | F.col("after_status").isNotNull())).count()
+    assert enc.filter(F.col("value").isNull()).count() == keyless
