@@ -264,11 +264,19 @@ def silver_validation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def require_valid_silver(spark: SparkSession, root: str) -> None:
-    """Raise if any snapshot fails validation, so a following gold run stops."""
-    failed = [r["table"] for r in silver_validation(spark, root).collect() if not r["passed"]]
+def require_valid_snapshots(spark: SparkSession, snapshots_root: str, tables: tuple[TableSpec, ...] = ALL_TABLES) -> None:
+    """Raise if a written snapshot has a null or repeated key, so the gold
+    load that follows does not run on it. One aggregate per snapshot."""
+    failed = []
+    for s in tables:
+        df = spark.read.parquet(f"{snapshots_root}/{s.snapshot_name}")
+        r = df.agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct(s.key).alias("keys"), F.count_if(F.col(s.key).isNull()).alias("nulls")
+        ).collect()[0]
+        if r["rows"] != r["keys"] or r["nulls"]:
+            failed.append(s.name)
     if failed:
-        raise RuntimeError(f"silver validation failed for {', '.join(failed)}")
+        raise RuntimeError(f"silver validation failed for {', '.join(failed)}; gold not loaded")
 
 
 def bronze_scan(spark: SparkSession, root: str, tables: tuple[str, ...] = ("orders", "items", "refunds")) -> DataFrame:

@@ -26,3 +26,15 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["latest_per_key", "silver_refresh_apply_deletes", "silver_validation"])
 def test_odd_rows(spark, odd, name):
     assert_matches(CASES[name](spark, odd), reference_sql(name), odd)
+
+
+def test_snapshot_check_stops_on_repeated_keys(spark, sf001):
+    from changelake import session as S
+    from changelake.specs import ORDERS
+
+    out = S.new_run_dir(spark, "bad-silver")
+    snap = silver.snapshot_of(spark, sf001, "orders")
+    # A repeated key, made up for the test.
+    snap.unionByName(snap.limit(1)).write.parquet(f"{out}/{ORDERS.snapshot_name}")
+    with pytest.raises(RuntimeError, match="orders"):
+        silver.require_valid_snapshots(spark, out, (ORDERS,))
