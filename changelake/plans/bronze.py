@@ -114,7 +114,7 @@ def bronze_ingest_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders topic drained through the bronze stream, read back."""
     run = S.new_run_dir(spark, "bronze")
     p = ingest_tables(spark, root, run, ("orders",))["orders"]
-    return spark.read.parquet(p.bronze)
+    return p.rows(spark)
 
 
 def stream_payments_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def bronze_append_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments bronze written over several micro-batches, read back."""
     run = S.new_run_dir(spark, "bronze-append")
     p = ingest_tables(spark, root, run, ("payments",), slices=6)["payments"]
-    return spark.read.parquet(p.bronze).select("op", "event_ts_ms", "kafka_ts", F.col("source_lsn").alias("lsn"), "table")
+    return p.rows(spark).select("op", "event_ts_ms", "kafka_ts", F.col("source_lsn").alias("lsn"), "table")
 
 
 def ingest_all(spark: SparkSession, root: str, run: str) -> dict[str, IngestPaths]:
@@ -152,10 +152,8 @@ def multi_table_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
     parts.append(tomb)
     for t, p in paths.items():
-        parts.append(spark.read.parquet(p.bronze).agg(F.count(F.lit(1)).alias("records")).select(F.lit(t).alias("table"), F.lit("written").alias("disposition"), "records"))
-        if S.path_exists(spark, p.quarantine):
-            q = spark.read.parquet(p.quarantine)
-            parts.append(q.agg(F.count(F.lit(1)).alias("records")).select(F.lit(t).alias("table"), F.lit("quarantined").alias("disposition"), "records"))
+        counts = spark.read.parquet(p.bronze).groupBy("disposition").agg(F.count(F.lit(1)).alias("records"))
+        parts.append(counts.select(F.lit(t).alias("table"), "disposition", "records"))
     out = parts[0]
     for x in parts[1:]:
         out = out.unionByName(x)
@@ -166,7 +164,7 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     """Records the bronze streams could not decode, with the first reason."""
     run = S.new_run_dir(spark, "quarantine")
     paths = ingest_all(spark, root, run)
-    parts = [spark.read.parquet(p.quarantine) for p in paths.values() if S.path_exists(spark, p.quarantine)]
+    parts = [p.quarantined(spark) for p in paths.values()]
     out = parts[0]
     for x in parts[1:]:
         out = out.unionByName(x)

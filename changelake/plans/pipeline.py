@@ -181,7 +181,7 @@ def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None) -
 
     def history(s: TableSpec) -> DataFrame:
         old = read_changes(spark, root, s)
-        new = spark.read.parquet(paths[s.name].bronze).select(*old.columns)
+        new = paths[s.name].rows(spark).select(*old.columns)
         return old.unionByName(new)
 
     silver_dir = f"{out}/silver"

@@ -5,8 +5,9 @@ earliest offset, drop tombstones, check the frame, decode the body, shape
 the envelope into flat bronze columns and append them with the Parquet file
 sink. The sink's log makes each micro-batch's files visible atomically, so
 a restart from the checkpoint neither loses nor repeats records, and files
-others write into the folder are not read back. Undecodable records go to a
-quarantine folder with their reason instead of stopping the stream.
+others write into the folder are not read back. Each body is decoded once;
+undecodable records land in the same table under a quarantine partition,
+with their reason, instead of stopping the stream.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.bronze import Registry, decode_records, envelope_project, good, quarantined
+from ..operators.bronze import Registry, decode_records, envelope_columns
 from ..operators.changes import drop_tombstones
 from ..specs import TOPIC_RECORD_SCHEMA
 
@@ -54,9 +55,19 @@ def change_stream_source(
     return r.parquet(landing).filter(F.col("topic") == F.lit(topic))
 
 
+WRITTEN, QUARANTINED = "written", "quarantined"
+QUARANTINE_FIELDS = ("topic", "partition", "offset", "reason", "value")
+
+
 @dataclass
 class IngestPaths:
-    """Folders of one table's ingest: bronze rows, quarantine, checkpoints."""
+    """Folders of one table's ingest: the bronze table and its checkpoint.
+
+    The bronze table is one file-sink folder partitioned by ``disposition``:
+    decoded change rows under ``written``, undecodable records (topic,
+    partition, offset, reason, value) under ``quarantined``. Reading it
+    through the sink log and filtering the partition gives either part.
+    """
 
     root: str
     table: str
@@ -67,15 +78,23 @@ class IngestPaths:
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine/{self.table}"
+        return f"{self.bronze}/disposition={QUARANTINED}"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/{self.table}"
 
-    @property
-    def quarantine_checkpoint(self) -> str:
-        return f"{self.root}/_checkpoints/{self.table}-quarantine"
+    def _read(self, spark: SparkSession, disposition: str) -> DataFrame:
+        return spark.read.parquet(self.bronze).filter(F.col("disposition") == F.lit(disposition))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Decoded change rows, in bronze columns."""
+        df = self._read(spark, WRITTEN)
+        return df.select(*[c for c in df.columns if c != "disposition" and not c.startswith("quarantine_")])
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """Records that could not be decoded, with the first failed check."""
+        return self._read(spark, QUARANTINED).select(*[F.col(f"quarantine_{c}").alias(c) for c in QUARANTINE_FIELDS])
 
 
 def bronze_rows(
@@ -86,12 +105,19 @@ def bronze_rows(
     resolve: str = "latest",
     drop_fields: tuple[str, ...] = (),
     position: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Bronze rows and quarantined records of one topic's record stream."""
+) -> DataFrame:
+    """One topic's records decoded once into bronze rows with a disposition.
+
+    Good records carry the bronze columns; undecodable ones carry the
+    ``quarantine_*`` columns instead. Tombstones are dropped first.
+    """
     subject = f"{topic}-value"
     row_names = [n for n, _ in registry.row_fields(subject) if n not in drop_fields]
     decoded = decode_records(drop_tombstones(records), registry, subject, resolve=resolve)
-    return envelope_project(good(decoded), row_names, table, position), quarantined(decoded)
+    bad = F.col("reason").isNotNull()
+    quarantine = [F.when(bad, F.col(c)).alias(f"quarantine_{c}") for c in QUARANTINE_FIELDS]
+    disposition = F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(WRITTEN)).alias("disposition")
+    return decoded.select(*envelope_columns(row_names, table, position), *quarantine, disposition)
 
 
 def bronze_ingest(
@@ -106,25 +132,29 @@ def bronze_ingest(
     quarantine: bool = True,
     position: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the bronze stream (and its quarantine stream) for one table.
+    """Start the bronze stream for one table.
 
-    ``table`` is required: it names the folders and tags every row.
-    ``available_now`` drains what is available and stops; otherwise the
-    queries run on the default trigger until stopped.
+    ``table`` is required: it names the folders and tags every row. Each
+    body is decoded once; good rows and quarantined records go through the
+    same file sink, partitioned by disposition, so both are exactly-once and
+    a bad record never stops the stream. ``available_now`` drains what is
+    available and stops; otherwise the query runs until stopped.
     """
     if not table:
         raise ValueError("a table name is required")
-    rows, bad = bronze_rows(records, registry, table, topic, resolve, drop_fields, position)
-
-    queries = [append_stream(rows, paths.bronze, paths.checkpoint, available_now)]
-    if quarantine:
-        queries.append(append_stream(bad, paths.quarantine, paths.quarantine_checkpoint, available_now))
-    return queries
+    out = bronze_rows(records, registry, table, topic, resolve, drop_fields, position)
+    if not quarantine:
+        out = out.filter(F.col("disposition") == F.lit(WRITTEN))
+    return [append_stream(out, paths.bronze, paths.checkpoint, available_now, partition_by=("disposition",))]
 
 
-def append_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def append_stream(
+    df: DataFrame, path: str, checkpoint: str, available_now: bool = True, partition_by: tuple[str, ...] = ()
+) -> StreamingQuery:
     """Append a stream to a Parquet folder through the file sink."""
     w = df.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
