@@ -48,20 +48,20 @@ def _items(items: DataFrame) -> DataFrame:
     )
 
 
-def join_order_items(orders: DataFrame, items: DataFrame, hot: list | None = None, buckets: int = 16) -> DataFrame:
+def join_order_items(orders: DataFrame, items: DataFrame, hot: dict | None = None) -> DataFrame:
     """Orders inner-joined to their lines; orders without lines vanish."""
     o = orders.select("order_id", "customer_id", "total_amount")
     i = items.select("item_id", "order_id", "price")
-    return salted_join(i, o, "order_id", "inner", hot, buckets).select(
+    return salted_join(i, o, "order_id", "inner", hot).select(
         "order_id", "item_id", "customer_id", "total_amount", "price"
     )
 
 
-def join_customers(orders: DataFrame, customers: DataFrame, hot: list | None = None, buckets: int = 16) -> DataFrame:
+def join_customers(orders: DataFrame, customers: DataFrame, hot: dict | None = None) -> DataFrame:
     """Orders left-joined to their customer; unknown customers give nulls."""
     o = orders.select("order_id", "customer_id")
     c = customers.select("customer_id", "customer_name", "city", "state", "country", "registration_date")
-    return salted_join(o, c, "customer_id", "left", hot, buckets).select(
+    return salted_join(o, c, "customer_id", "left", hot).select(
         "order_id", "customer_id", "customer_name", "city", "state", "country", "registration_date"
     )
 
@@ -86,31 +86,30 @@ def wide_rows(
     customers: DataFrame,
     payments: DataFrame,
     shippings: DataFrame,
-    hot_orders: list | None = None,
-    hot_customers: list | None = None,
-    buckets: int = 16,
+    hot_orders: dict | None = None,
+    hot_customers: dict | None = None,
 ) -> DataFrame:
     """All joined columns of gold plus the grain keys, before projection.
 
     ``orders`` must carry ``updated_at``. ``hot_orders`` are order ids with
-    many lines: their lines are spread over ``buckets`` salts, and the one
+    many lines: their lines are spread over salts, and the one
     order row, its payments and its shipments are copied per salt, so the
     fan-out of a huge order is produced by many tasks.
     """
-    oc = salted_join(_orders(orders), _customers(customers), "customer_id", "left", hot_customers, buckets)
+    oc = salted_join(_orders(orders), _customers(customers), "customer_id", "left", hot_customers)
     i = _items(items)
     p = payments.select("order_id", "payment_id", "payment_amount", "payment_method")
     s = shippings.select("order_id", "shipping_id", "shipping_method")
-    if hot_orders:
-        i = salt_spread(i, "order_id", hot_orders, buckets, by=["item_id"])
-        oc = salt_replicate(oc, "order_id", hot_orders, buckets)
-        p = salt_replicate(p, "order_id", hot_orders, buckets)
-        s = salt_replicate(s, "order_id", hot_orders, buckets)
+    if hot_orders is not None:
+        i = salt_spread(i, "order_id", hot_orders, by=["item_id"])
+        oc = salt_replicate(oc, "order_id", hot_orders)
+        p = salt_replicate(p, "order_id", hot_orders)
+        s = salt_replicate(s, "order_id", hot_orders)
         on = ["order_id", SALT]
     else:
         on = ["order_id"]
     j = i.join(oc, on, "inner").join(p, on, "left").join(s, on, "left")
-    return j.drop(SALT) if hot_orders else j
+    return j.drop(SALT) if hot_orders is not None else j
 
 
 def gold_project(joined: DataFrame, grain_keys: bool = False) -> DataFrame:
@@ -127,13 +126,13 @@ def high_water_mark(gold: DataFrame) -> DataFrame:
 
 
 def incremental_filter(orders: DataFrame, mark) -> DataFrame:
-    """Orders strictly newer than the mark; no mark keeps every order."""
+    """Orders strictly newer than the mark (epoch microseconds); no mark keeps every order."""
     if mark is None:
         return orders
-    return orders.filter(F.col("updated_at") > F.lit(mark))
+    return orders.filter(F.col("updated_at") > F.timestamp_micros(F.lit(mark)))
 
 
-def keep_newest_per_key(df: DataFrame, key: str, version: str, hot: list | None = None, buckets: int = 16) -> DataFrame:
+def keep_newest_per_key(df: DataFrame, key: str, version: str, hot: dict | None = None) -> DataFrame:
     """Rows whose ``version`` equals the greatest one of their key.
 
     Nulls are lowest; a key whose versions are all null keeps all its rows.
@@ -141,11 +140,11 @@ def keep_newest_per_key(df: DataFrame, key: str, version: str, hot: list | None
     so a key with many rows does not land in one window task.
     """
     newest = df.groupBy(key).agg(F.max(version).alias("__newest"))
-    j = salted_join(df, newest, key, "inner", hot, buckets)
+    j = salted_join(df, newest, key, "inner", hot)
     return j.filter(F.col(version).eqNullSafe(F.col("__newest"))).drop("__newest")
 
 
-def collapse_gold_versions(gold: DataFrame, hot: list | None = None, buckets: int = 16) -> DataFrame:
+def collapse_gold_versions(gold: DataFrame, hot: dict | None = None) -> DataFrame:
     """Hide rows superseded by a later append of the same order; drop repeats."""
-    newest = keep_newest_per_key(gold.select(*GOLD_NAMES), "order_id", "updated_at", hot, buckets)
+    newest = keep_newest_per_key(gold.select(*GOLD_NAMES), "order_id", "updated_at", hot)
     return newest.dropDuplicates(list(GOLD_NAMES))

@@ -1,63 +1,57 @@
 """Equi-joins that stay balanced when a few keys hold a large share of rows.
 
 Hash partitioning sends every row of a key to one task, so a key holding a
-third of a table makes one task do a third of the join. ``hot_keys`` finds
-the few keys above a share of the rows (at most ``1 / min_share`` of them, so
-the list is bounded whatever the data size), and only keys above an absolute
-row count, since smaller ones fit a task anyway. ``salted_join`` spreads the
-rows of those keys on the large side over ``buckets`` salts and copies the
-matching rows of the other side once per salt; all other keys keep salt 0
-and join as usual. Every left row meets each right row of its key exactly
-once, so inner and left outer results are unchanged.
+third of a table makes one task do a third of the join. ``hot_keys`` finds the
+keys with more rows than a task's fair share, at every size of the data, and how
+many salts each needs. ``salted_join`` spreads their rows on the large side over
+those salts and copies the matching rows of the other side once per salt; all
+other keys keep salt 0. Rows without a key match nothing, so they are spread
+too. Every left row meets each right row of its key exactly once, so results are
+those of the plain join.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 SALT = "__changelake_salt"
 
 
-HOT_MIN_ROWS_CONF = "spark.changelake.hotKeyMinRows"
-DEFAULT_HOT_MIN_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, top: int = 64, min_rows: int | None = None) -> list:
-    """Keys holding more than ``min_share`` of the rows of ``df`` and more
-    than ``min_rows`` rows.
+def hot_keys(df: DataFrame, key: str, tasks: int | None = None) -> dict:
+    """Keys of ``df`` with more rows than a task's fair share, and the salts each needs.
 
-    A key is only worth spreading when its rows are many in absolute terms
-    as well as in share (the session setting ``spark.changelake.hotKeyMinRows``,
-    default one million). One count, then, only if some key could pass, one
-    aggregation of the key column (map-side combined); at most ``top`` keys
-    reach the driver.
+    The fair share is the number of rows over ``tasks`` (default: the session's
+    shuffle partitions), so there are fewer such keys than tasks. One pass with
+    approximate counts finds them; the keys themselves are not shuffled.
     """
-    if min_rows is None:
-        min_rows = int(df.sparkSession.conf.get(HOT_MIN_ROWS_CONF, str(DEFAULT_HOT_MIN_ROWS)))
-    total = df.count()
-    threshold = max(int(total * min_share), min_rows, 1)
-    if total <= threshold:
-        return []
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    top_rows = counts.filter(F.col("n") > threshold).orderBy(F.col("n").desc()).limit(top).collect()
-    return [r[key] for r in top_rows]
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = F.expr(f"approx_top_k(`{key}`, {tasks}, {max(10_000, 8 * tasks)})")
+    total, found = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)), most).first()
+    fair = max(1.0, total / tasks)
+    return {r["item"]: math.ceil(r["count"] / fair) for r in found or [] if r["count"] > fair}
 
 
-def _is_hot(key: str, hot: list) -> Column:
-    return F.col(key).isin(hot) if hot else F.lit(False)
+def _salts(df: DataFrame, key: str, hot: dict) -> Column:
+    """How many salts a row's key has."""
+    if not hot:
+        return F.lit(1)
+    kind = df.schema[key].dataType
+    known = F.create_map(*(c for k, n in hot.items() for c in (F.lit(k).cast(kind), F.lit(n))))
+    return F.coalesce(known[F.col(key)], F.lit(1))
 
 
-def salt_spread(df: DataFrame, key: str, hot: list, buckets: int, by: list[str] | None = None) -> DataFrame:
-    """Large side: rows of hot keys get a deterministic salt in [0, buckets)."""
-    cols = by or df.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-    return df.withColumn(SALT, F.when(_is_hot(key, hot), salt).otherwise(F.lit(0)))
+def salt_spread(df: DataFrame, key: str, hot: dict, by: list[str] | None = None) -> DataFrame:
+    """Large side: each row gets one of its key's salts, and a row without a key any salt."""
+    row = F.xxhash64(*[F.col(c) for c in by or df.columns])
+    salt = F.when(F.col(key).isNull(), row % 1_000_000).otherwise(F.pmod(row, _salts(df, key, hot)))
+    return df.withColumn(SALT, salt.cast("int"))
 
 
-def salt_replicate(df: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
+def salt_replicate(df: DataFrame, key: str, hot: dict) -> DataFrame:
     """Other side: rows of hot keys are copied once per salt."""
-    salts = F.when(_is_hot(key, hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return df.withColumn(SALT, F.explode(salts))
+    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salts(df, key, hot) - 1)))
 
 
 def salted_join(
@@ -65,18 +59,18 @@ def salted_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    hot: list | None = None,
-    buckets: int = 16,
+    hot: dict | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` spread.
 
     Only joins that preserve or filter the left side are supported (inner,
-    left, left_semi, left_anti): the spread side must be the left one.
+    left, left_semi, left_anti): the spread side must be the left one. Without
+    ``hot`` the join is a plain one.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("salted_join supports inner, left, left_semi and left_anti joins")
-    if not hot:
+    if hot is None:
         return left.join(right, key, how)
-    l = salt_spread(left, key, hot, buckets)
-    r = salt_replicate(right, key, hot, buckets)
+    l = salt_spread(left, key, hot)
+    r = salt_replicate(right, key, hot)
     return l.join(r, [key, SALT], how).drop(SALT)

@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(key)`` puts a key's whole history in one task, so a key
 holding a third of the rows makes one task do a third of the work. Here the
-few hot keys (a bounded list) are cut into ``chunks`` consecutive time
-ranges at approximate quantiles of their order time; the window runs per
+few hot keys are cut into as many consecutive time ranges as the hottest
+needs tasks, at approximate quantiles of their order time; the window runs per
 (key, chunk), and the rows at chunk edges take their neighbour from a
 boundary table holding one first and one last row per hot chunk (at most
 hot keys x chunks rows, broadcast). Other keys keep chunk 0 and are
@@ -17,18 +17,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .joins import hot_keys
-
 CHUNK = "__changelake_chunk"
 
 
-def chunked(df: DataFrame, key: str, time_col: str, hot: list | None, chunks: int = 16) -> DataFrame:
+def chunked(df: DataFrame, key: str, time_col: str, hot: dict | None) -> DataFrame:
     """Add the chunk column: time range of a hot key's history, else 0."""
-    if not hot or chunks <= 1:
+    if not hot:
         return df.withColumn(CHUNK, F.lit(0))
+    chunks = max(hot.values())
     probs = [i / chunks for i in range(1, chunks)]
     q = (
-        df.filter(F.col(key).isin(hot) & F.col(time_col).isNotNull())
+        df.filter(F.col(key).isin([*hot]) & F.col(time_col).isNotNull())
         .groupBy(key)
         .agg(F.percentile_approx(time_col, probs, 1000).alias("__bounds"))
     )
@@ -50,15 +49,14 @@ def neighbour(
     order: list[str],
     cols: list[str],
     direction: str = "next",
-    hot: list | None = None,
-    chunks: int = 16,
+    hot: dict | None = None,
     out: str = "__neighbour",
 ) -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the next (or previous) row of
     the same key in ``order``; null at the end (or start) of the history."""
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
-    d = chunked(df, key, order[0], hot, chunks)
+    d = chunked(df, key, order[0], hot)
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
     step = F.lead if direction == "next" else F.lag
     d = d.withColumn(out, step(_payload(cols)).over(w))
@@ -66,7 +64,7 @@ def neighbour(
         return d.drop(CHUNK)
     edge_row = F.struct(*[F.col(c) for c in order], _payload(cols).alias("p"))
     pick = F.min if direction == "next" else F.max
-    edges = d.filter(F.col(key).isin(hot)).groupBy(key, CHUNK).agg(pick(edge_row).alias("__edge"))
+    edges = d.filter(F.col(key).isin([*hot])).groupBy(key, CHUNK).agg(pick(edge_row).alias("__edge"))
     over_chunks = Window.partitionBy(key).orderBy(CHUNK)
     across = edges.select(key, CHUNK, step("__edge").over(over_chunks)["p"].alias("__across"))
     d = d.join(F.broadcast(across), [key, CHUNK], "left")
@@ -78,26 +76,20 @@ def carry_last(
     key: str,
     order: list[str],
     col: str,
-    hot: list | None = None,
-    chunks: int = 16,
+    hot: dict | None = None,
     out: str = "__carried",
 ) -> DataFrame:
     """Add ``out``: the last non-null ``col`` of the key at or before each row."""
-    d = chunked(df, key, order[0], hot, chunks)
+    d = chunked(df, key, order[0], hot)
     w = Window.partitionBy(key, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn(out, F.last(col, ignorenulls=True).over(w))
     if not hot:
         return d.drop(CHUNK)
     last_row = F.struct(*[F.col(c) for c in order], F.col(col).alias("v"))
-    tails = d.filter(F.col(key).isin(hot) & F.col(col).isNotNull()).groupBy(key, CHUNK).agg(F.max(last_row)["v"].alias("__tail"))
+    tails = d.filter(F.col(key).isin([*hot]) & F.col(col).isNotNull()).groupBy(key, CHUNK).agg(F.max(last_row)["v"].alias("__tail"))
     before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_in = tails.select(key, (F.col(CHUNK) + 0).alias(CHUNK), F.col("__tail"))
-    chunk_ids = d.filter(F.col(key).isin(hot)).select(key, CHUNK).distinct()
+    chunk_ids = d.filter(F.col(key).isin([*hot])).select(key, CHUNK).distinct()
     seeded = chunk_ids.join(carry_in, [key, CHUNK], "left").select(key, CHUNK, F.last("__tail", ignorenulls=True).over(before).alias("__in"))
     d = d.join(F.broadcast(seeded), [key, CHUNK], "left")
     return d.withColumn(out, F.coalesce(F.col(out), F.col("__in"))).drop("__in", CHUNK)
-
-
-def hot_sequence_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys holding more than ``min_share`` of the rows (bounded list)."""
-    return hot_keys(df.select(key), key, min_share)

@@ -33,30 +33,30 @@ from ..specs import GOLD_NAMES, GOLD_SCHEMA, ITEMS, ORDERS
 from .silver import read_current
 
 
-_HOT: dict[tuple, list] = {}
+_HOT: dict[tuple, dict] = {}
 
 
-def _memo_hot(spark: SparkSession, root: str, table, column: str, alias: str, min_share: float) -> list:
+def _memo_hot(spark: SparkSession, root: str, table, column: str, alias: str) -> dict:
     """Hot keys of one column, remembered for the session.
 
     A stale list never changes a result (salting is exact for any list of
     keys); it only spreads other keys than the hottest ones.
     """
-    memo = (spark.sparkContext.applicationId, root, table.name, column, min_share, spark.conf.get("spark.changelake.hotKeyMinRows", None))
+    memo = (spark.sparkContext.applicationId, root, table.name, column, spark.conf.get("spark.sql.shuffle.partitions"))
     if memo not in _HOT:
         df = read_changes(spark, root, table).select(F.col(column).alias(alias))
-        _HOT[memo] = hot_keys(df, alias, min_share)
+        _HOT[memo] = hot_keys(df, alias)
     return _HOT[memo]
 
 
-def hot_order_ids(spark: SparkSession, root: str, min_share: float = 0.01) -> list:
+def hot_order_ids(spark: SparkSession, root: str) -> dict:
     """Orders holding a large share of order-line events (spread in joins)."""
-    return _memo_hot(spark, root, ITEMS, "after_order_id", "order_id", min_share)
+    return _memo_hot(spark, root, ITEMS, "after_order_id", "order_id")
 
 
-def hot_customer_ids(spark: SparkSession, root: str, min_share: float = 0.01) -> list:
+def hot_customer_ids(spark: SparkSession, root: str) -> dict:
     """Customers holding a large share of order events (spread in joins)."""
-    return _memo_hot(spark, root, ORDERS, "after_customer_id", "customer_id", min_share)
+    return _memo_hot(spark, root, ORDERS, "after_customer_id", "customer_id")
 
 
 def gold_rows(
@@ -65,7 +65,7 @@ def gold_rows(
     current: dict[str, DataFrame] | None = None,
     orders: DataFrame | None = None,
     grain_keys: bool = False,
-    hot: tuple[list, list] | None = None,
+    hot: tuple[dict, dict] | None = None,
 ) -> DataFrame:
     """Fan-out rows of ``orders`` (default: every current order)."""
     cur = current or read_current(spark, root)
@@ -218,7 +218,7 @@ def gold_incremental_lookback(spark: SparkSession, root: str, lookback: dt.timed
     """Incremental gold reaching back before the mark, then the collapsed view."""
     wh = warehouse_of(spark, root)
     mark = wh.mark()
-    start = mark - lookback if mark is not None else None
+    start = mark - lookback // dt.timedelta(microseconds=1) if mark is not None else None
     cur = read_current(spark, root)
     hot = (hot_order_ids(spark, root), hot_customer_ids(spark, root))
     wh.append(gold_rows(spark, root, cur, incremental_filter(cur["orders"], start), hot=hot))

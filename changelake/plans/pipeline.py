@@ -147,7 +147,7 @@ def daily_incremental_replay(
         cur = {name: as_of(iv, cutoff) for name, iv in intervals.items()}
         orders = G.incremental_filter(cur["orders"], mark)
         seen = Observation(f"load-{day.isoformat()}")
-        rows = G.gold_rows(spark, root, cur, orders, hot=hot).observe(seen, F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("m"))
+        rows = G.gold_rows(spark, root, cur, orders, hot=hot).observe(seen, F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("updated_at")).alias("m"))
         folder = wh.append(rows, load_id=day.isoformat())
         got = seen.get
         if folder is not None and got["n"]:

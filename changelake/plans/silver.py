@@ -198,11 +198,6 @@ def silver_empty_guard(spark: SparkSession, inputs: dict[str, DataFrame]) -> Dat
     return spark.createDataFrame(rows, "table string, has_after boolean")
 
 
-def silver_guard_all(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each of the five tables has anything to rebuild."""
-    return silver_empty_guard(spark, {s.name: (read_changes(spark, root, s), s) for s in ALL_TABLES})
-
-
 def shipping_snapshot_replaced(spark: SparkSession, root: str, split: str = "2025-03-01 00:00:00", out: str | None = None) -> DataFrame:
     """Write an early shipments snapshot, then replace it with the full one.
 

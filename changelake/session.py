@@ -108,13 +108,25 @@ def delete_own_path(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a pointer or marker) through Hadoop."""
+    """Replace a small text file (a pointer or marker) through Hadoop.
+
+    The text is written beside the file and renamed over it, so a reader finds
+    the old text or the new one, never part of it.
+    """
     fs, p = filesystem(spark, path)
-    out = fs.create(p, True)
+    jvm = spark.sparkContext._jvm
+    target = fs.makeQualified(p)
+    beside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(beside, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(beside, target, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -59,7 +59,7 @@ class MergeOnReadTable:
         import json
 
         text = S.read_text(self.spark, self.pointer)
-        return json.loads(text) if text else {"base": None, "deltas": []}
+        return {"base": None, "deltas": []} if text is None else json.loads(text)
 
     def _save(self, state: dict) -> None:
         import json
@@ -203,7 +203,7 @@ class OrderVersionedGold:
     spark: SparkSession
     folder: str
     compact_every: int = 8
-    hot: list = field(default_factory=list)
+    hot: dict = field(default_factory=dict)
 
     @property
     def pointer(self) -> str:
@@ -213,7 +213,7 @@ class OrderVersionedGold:
         import json
 
         text = S.read_text(self.spark, self.pointer)
-        return json.loads(text) if text else {"base": None, "deltas": []}
+        return {"base": None, "deltas": []} if text is None else json.loads(text)
 
     def _save(self, state: dict) -> None:
         import json
