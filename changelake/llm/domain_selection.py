@@ -1,10 +1,12 @@
 """Data selection by cross-entropy difference.
 
-Two n-gram models, one of trusted target text and one of the whole corpus, have
-the same order, smoothing and vocabulary, so their losses on a token compare
-directly. Tokens are characters: the vocabulary holds the most frequent ones of
-the corpus and one entry for all others. That fixes the size of a model, however
-large the corpus, while every document is counted and every token scored.
+Two n-gram models, one of trusted texts and one of the whole corpus, have the
+same order, smoothing and vocabulary, so their losses on a token compare
+directly. Tokens are the bytes of the UTF-8 text, so no script needs a
+vocabulary of its own. Every n-gram of every document is counted, and the tables
+of counts grow with the corpus: they stay distributed. Documents are dealt into
+blocks; a block sends each of its distinct n-grams once, with its counts, and
+gets the corpus totals of just those n-grams back to score its documents.
 """
 
 from __future__ import annotations
@@ -13,120 +15,142 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import open_table, whole_text
 
-ORDER = 4
-VOCABULARY = 40
-_CHUNK = 4_000_000  # n-grams counted at a time
-_CODE_POINTS = 0x110000
+ORDER = 5
+BLOCK_BYTES = 24 << 20
+_AT_A_TIME = 2_000_000  # bytes of text turned into n-grams at a time
+_SIZE = 48  # bits of a number that hold the n-gram; its order stands above them
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
+    """One number per byte, made of it and the ``order - 1`` bytes before it, the latest lowest.
 
-
-def _sparse_sums(texts: Column, numbers, size: int, docs: DataFrame) -> DataFrame:
-    """How often each of the ``size`` numbers that ``numbers(text)`` gives occurs, summed per task and then overall."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(size, np.int64), [], 0
-
-        def add() -> None:
-            if waiting:
-                total[:] += np.bincount(np.concatenate(waiting), minlength=size)
-                waiting.clear()
-
-        for batch in batches:
-            for text in batch.column(0):
-                waiting.append(numbers(text.as_py()))
-                held += len(waiting[-1])
-                if held > _CHUNK:
-                    add()
-                    held = 0
-        add()
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["number", "n"])
-
-    return docs.select(whole_text(texts)).mapInArrow(count, "number int, n bigint").groupBy("number").agg(F.sum("n").alias("n"))
-
-
-def shared_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Code of each code point: 1 and up for the most frequent, 0 for all others and for what precedes a text."""
-    counts = _sparse_sums(F.col("text"), _code_points, _CODE_POINTS, docs)
-    codes = np.zeros(_CODE_POINTS, np.uint8)
-    for code, row in enumerate(counts.orderBy(F.desc("n"), "number").limit(size - 1).collect(), 1):
-        codes[row["number"]] = code
-    return codes
-
-
-def grams(text: str, codes: np.ndarray, size: int, order: int = ORDER) -> np.ndarray:
-    """One number per character: its code and those of the ``order - 1`` characters before it."""
-    padded = np.concatenate([np.zeros(order - 1, np.int32), codes[_code_points(text)].astype(np.int32)])
-    number = np.zeros(len(padded) - order + 1, np.int32)
-    for i in range(order):
-        number = number * size + padded[i : i + len(number)]
-    return number
-
-
-def token_losses(counts: np.ndarray, size: int, order: int = ORDER, smoothing: float = 5.0) -> np.ndarray:
-    """Negative log2 probability of each n-gram's last token, from n-gram counts.
-
-    Each order is interpolated with the one below, down to a uniform
-    distribution; ``smoothing`` is the weight of the lower order in tokens.
+    Zeros stand for what precedes a text. Each text begins with one more number,
+    for the place before its first byte, which is the context of that byte.
     """
-    chance = np.full(size, 1 / size)
+    pad = bytes(order)
+    padded = np.frombuffer(pad.join([b"", *texts]), np.uint8).astype(np.int64)
+    number = np.zeros(len(padded), np.int64)
+    for back in range(order):
+        number[back:] |= padded[: len(padded) - back] << 8 * back
+    starts = np.cumsum([0, *(len(t) + order for t in texts[:-1])])
+    keep = np.ones(len(padded), bool)
+    keep[(starts[:, None] + np.arange(order - 1)).ravel()] = False
+    return number[keep]
+
+
+def _of_order(number: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` bytes of each n-gram, told apart from those of other orders."""
+    return (n << _SIZE) | (number & ((1 << 8 * n) - 1))
+
+
+def _batches(texts: pa.ChunkedArray) -> Iterator[tuple[slice, list[bytes]]]:
+    """Consecutive texts of about ``_AT_A_TIME`` bytes in all, and their places."""
+    start, batch, held = 0, [], 0
+    for i, text in enumerate(texts.cast(pa.large_binary())):
+        batch.append(text.as_py())
+        held += len(batch[-1])
+        if held >= _AT_A_TIME:
+            yield slice(start, i + 1), batch
+            start, batch, held = i + 1, [], 0
+    if batch:
+        yield slice(start, len(texts)), batch
+
+
+def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    found, place = np.unique(keys, return_inverse=True)
+    return found, *(np.bincount(place, c, len(found)).astype(np.int64) for c in counts)
+
+
+def count_grams(texts: pa.ChunkedArray, trusted: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, ...]:
+    """Distinct n-grams of orders 0 to ``order``, with their counts in all texts and in trusted ones."""
+    parts = [(np.zeros(0, np.int64),) * 3]
+    for rows, batch in _batches(texts):
+        of_trusted = np.repeat(trusted[rows], [len(t) + 1 for t in batch])
+        marked, n = np.unique(grams(batch, order) << 1 | of_trusted, return_counts=True)
+        parts.append((marked >> 1, n, n * (marked & 1)))
+    longest = _summed(*(np.concatenate(p) for p in zip(*parts)))
+    levels = [_summed(_of_order(longest[0], n), *longest[1:]) for n in range(order + 1)]
+    return tuple(np.concatenate(p) for p in zip(*levels))
+
+
+def token_losses(number: np.ndarray, keys: np.ndarray, counts: np.ndarray, order: int = ORDER, smoothing: float = 5.0) -> np.ndarray:
+    """Negative log2 probability of each n-gram's last byte.
+
+    ``keys`` are sorted n-grams of all orders, ``counts`` their counts. Each
+    order is interpolated with the one below, down to a uniform distribution;
+    ``smoothing`` is the weight of the lower order in tokens. What the bytes
+    leave of 1 is the chance that the text ends.
+    """
+    chance = np.full(len(number), 1 / 256)
     for n in range(1, order + 1):
-        own = counts.reshape(-1, size**n).sum(0).reshape(-1, size)
-        lower = np.tile(chance.reshape(-1, size), (len(own) // max(1, len(chance) // size), 1))
-        chance = ((own + smoothing * lower) / (own.sum(1, keepdims=True) + smoothing)).ravel()
-    return -np.log2(chance).astype(np.float32)
-
-
-def _counted(docs: DataFrame, codes: np.ndarray, size: int, order: int) -> np.ndarray:
-    table = _sparse_sums(F.col("text"), lambda t: grams(t, codes, size, order), size**order, docs).toArrow()
-    counts = np.zeros(size**order)
-    counts[table["number"].to_numpy()] = table["n"].to_numpy()
-    return counts
-
-
-def cross_entropy_difference(
-    text: Column, target: DataFrame, background: DataFrame, size: int = VOCABULARY, order: int = ORDER
-) -> Column:
-    """Losses per token of a text under models of ``target`` and ``background`` texts.
-
-    A struct of ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per
-    token. The lower the first loss is against the second, the closer the text
-    is to the target. Null and empty texts have no tokens and null losses. An empty target gives a
-    uniform model.
+        own = counts[np.searchsorted(keys, _of_order(number, n))]
+        before = counts[np.searchsorted(keys, _of_order(number >> 8, n - 1))]
+        chance = (own + smoothing * chance) / (before + smoothing)
+    return -np.log2(chance)
+
+
+def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Losses per token of every document under models of trusted texts and of all texts.
+
+    ``docs`` has ``doc_id`` and ``text``; ``trusted`` has the ``doc_id`` of
+    trusted texts. Returns one row per document: ``doc_id``, ``n_tokens``,
+    ``target_loss`` and ``background_loss`` in bits per token. The lower the
+    first loss is against the second, the closer the text is to trusted ones.
+    Null and empty texts have no tokens and null losses; a null id is never
+    trusted; repeated rows all count and are all returned. Without trusted texts
+    their model is uniform.
     """
-    codes = shared_vocabulary(background, size)
-    losses = [token_losses(_counted(d, codes, size, order), size, order) for d in (target, background)]
-    model = background.sparkSession.sparkContext.broadcast((codes, *losses))
-
-    @F.arrow_udf("struct<n_tokens:bigint,target_loss:double,background_loss:double>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codes, near, far = model.value
-        for batch in batches:
-            rows = []
-            for t in batch:
-                g = grams(t.as_py(), codes, size, order)
-                rows.append((len(g), *((float(m[g].mean(dtype=float)) for m in (near, far)) if len(g) else (None, None))))
-            n, a, b = zip(*rows) if rows else ((), (), ())
-            yield pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(a, pa.float64()), pa.array(b, pa.float64())],
-                ["n_tokens", "target_loss", "background_loss"],
-            )
-
-    return score(whole_text(text))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    # Rows without an id are dealt by their text.
+    block = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks)).alias("block")
+    texts = texts.select("doc_id", "text", block)
+    known = trusted.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    known = known.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(None).cast("string")), F.lit(blocks)).alias("block"))
+
+    def count(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        ids = right["doc_id"].combine_chunks()
+        is_trusted = np.array(pc.is_in(left["doc_id"], value_set=ids), np.int64)
+        gram, n, n_trusted = count_grams(left["text"], is_trusted)
+        return pa.table({"block": np.full(len(gram), key[0].as_py()), "gram": gram, "n": n, "n_trusted": n_trusted})
+
+    counted = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(count, "block long, gram long, n long, n_trusted long")
+    # One row per block and n-gram, so even the commonest one makes a small window.
+    same = Window.partitionBy("gram")
+    totals = counted.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("n_trusted").over(same).alias("n_trusted"))
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("gram")
+        keys = right["gram"].to_numpy()
+        longest = keys[np.searchsorted(keys, ORDER << _SIZE) :] & ((1 << _SIZE) - 1)
+        losses = [token_losses(longest, keys, right[c].to_numpy().astype(float)) for c in ("n_trusted", "n")]
+        lengths, sums = np.zeros(left.num_rows, np.int64), np.zeros((2, left.num_rows))
+        for rows, batch in _batches(left["text"]):
+            lengths[rows] = [len(t) for t in batch]
+            starts = np.cumsum([0, *(lengths[rows][:-1] + 1)])
+            place = np.searchsorted(longest, grams(batch))
+            for total, loss in zip(sums, losses):
+                each = loss[place]
+                each[starts] = 0  # the place before the text is no token
+                total[rows] = np.add.reduceat(each, starts)
+        empty = lengths == 0
+        near, far = (pa.array(s / np.maximum(lengths, 1), mask=empty) for s in sums)
+        return pa.table({"doc_id": left["doc_id"], "n_tokens": lengths, "target_loss": near, "background_loss": far})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = texts.groupBy("block").cogroup(totals.groupBy("block"))
+    return scored.applyInArrow(score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")
 
 
 def domain_report(spark: SparkSession, root: str) -> DataFrame:
     """How much closer each document is to text labelled good than to the corpus at large."""
-    docs = open_table(spark, root, "documents")
-    trusted = open_table(spark, root, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    target = docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")
-    losses = cross_entropy_difference(F.col("text"), target, docs).alias("l")
-    return docs.select("doc_id", losses).select("doc_id", "l.*", (F.col("l.target_loss") - F.col("l.background_loss")).alias("score"))
+    trusted = open_table(spark, root, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    losses = cross_entropy_difference(open_table(spark, root, "documents"), trusted)
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm.common import held_out
-from changelake.llm.domain_selection import cross_entropy_difference, token_losses
+from changelake.llm.domain_selection import count_grams, cross_entropy_difference, grams, token_losses
 from changelake.llm.quality import fit_on_training_rows, isotonic, quality_score
 from changelake.llm.toxicity import fit_toxicity, toxicity_score
 from tests.llm.conftest import invented_words
@@ -57,22 +58,41 @@ def test_toxicity_of_unseen_rows(labelled, odd_docs, no_docs):
 
 
 def test_losses_are_those_of_interpolated_counts():
-    counts = np.random.default_rng(0).integers(0, 5, 64).astype(float)
-    chance = (2.0 ** -token_losses(counts, 4, 3, smoothing=2.0)).reshape(4, 4, 4)
-    assert np.allclose(chance.sum(2), 1, atol=1e-5)
-    c = counts.reshape(4, 4, 4)
-    one = (c.sum((0, 1)) + 2 / 4) / (c.sum() + 2)
-    two = (c.sum(0) + 2 * one) / (c.sum((0, 2))[:, None] + 2)
-    assert np.allclose(chance, (c + 2 * two) / (c.sum(2, keepdims=True) + 2), atol=1e-5)
+    texts = [b"abracadabra", b"", b"cab", "é\U0001f600".encode()]
+    keys, n, of_trusted = count_grams(pa.chunked_array([texts]), np.array([1, 0, 0, 1]))
+    order = np.argsort(keys)
+    padded = [bytes(5) + t for t in texts]
+
+    def chance(some, context, byte):
+        ends = [t[: i + 1] for t in some for i in range(4, len(t))]
+        own = sum(e.endswith(context + byte) for e in ends)
+        lower = chance(some, context[1:], byte) if context else 1 / 256
+        return (own + 5 * lower) / (sum(e.endswith(context) for e in ends) + 5)
+
+    for counts, some in ((n, padded), (of_trusted, [padded[0], padded[3]])):
+        losses = token_losses(grams(texts), keys[order], counts[order].astype(float))
+        each = [(t[i - 4 : i], t[i : i + 1]) for t in padded for i in range(4, len(t))]
+        tokens = [j for j, t in enumerate(i for t in padded for i in range(4, len(t))) if t > 4]
+        assert np.allclose(losses[tokens], [-np.log2(chance(some, *each[j])) for j in tokens])
 
 
 def test_text_like_the_target_scores_lower(labelled, odd_docs, no_docs):
     docs, labels = labelled
-    target = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
-    losses = cross_entropy_difference(F.col("text"), target, docs)
-    rows = docs.select("doc_id", losses.alias("l")).join(labels, "doc_id").collect()
-    means = [np.mean([r["l"]["target_loss"] - r["l"]["background_loss"] for r in rows if r["quality"] == q]) for q in (0, 1)]
+    trusted = labels.where("quality = 1")
+    losses = cross_entropy_difference(docs, trusted)
+    rows = losses.join(labels, "doc_id").collect()
+    assert len(rows) == docs.count()
+    means = [np.mean([r["target_loss"] - r["background_loss"] for r in rows if r["quality"] == q]) for q in (0, 1)]
     assert means[1] < 0 < means[0]
-    odd = {r["doc_id"]: r["l"] for r in odd_docs.select("doc_id", losses.alias("l")).collect()}
+    # Totals cover the whole corpus, however it is dealt into blocks.
+    dealt = {r["doc_id"]: r for r in cross_entropy_difference(docs, trusted, block_bytes=20_000).collect()}
+    assert all(np.allclose(dealt[r["doc_id"]][1:], r[1:4]) for r in rows)
+
+
+def test_losses_of_odd_rows(odd_docs, no_docs):
+    rows = cross_entropy_difference(odd_docs, odd_docs.where("doc_id = 1 or doc_id is null")).collect()
+    assert len(rows) == odd_docs.count()
+    odd = {r["doc_id"]: r for r in rows}
     assert odd[4]["n_tokens"] == 0 and odd[4]["target_loss"] is None and odd[7]["n_tokens"] == 3
-    assert no_docs.select(cross_entropy_difference(F.col("text"), no_docs, no_docs)).isEmpty()
+    assert {r["target_loss"] for r in cross_entropy_difference(odd_docs, no_docs).collect()} == {None, 8.0}
+    assert cross_entropy_difference(no_docs, no_docs).isEmpty()
