@@ -7,6 +7,8 @@ the bronze folder back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import session as S
@@ -22,7 +24,7 @@ from ..operators.bronze import (
 )
 from ..operators.changes import drop_tombstones
 from ..sources.lake import read_changes, read_table
-from ..sources.replay import land_in_order
+from ..sources.replay import files_per_slice, land_in_order
 from ..specs import ALL_TABLES, ORDERS
 from ..streaming.bronze import IngestPaths, await_all, bronze_ingest, change_stream_source, append_stream
 
@@ -80,10 +82,17 @@ def encode_order_changes(spark: SparkSession, root: str) -> DataFrame:
     return enc.select(F.col("source_lsn").alias("lsn"), "kafka_ts", "value")
 
 
-def land_topic_records(spark: SparkSession, root: str, landing: str, slices: int = 4, where=None) -> str:
-    """Land the lake's topic records in arrival order for a file stream."""
-    land_in_order(read_table(spark, root, "topic_records"), landing, "timestamp", slices, where=where)
-    return landing
+def land_topic_records(spark: SparkSession, root: str, landing: str, tables: tuple[str, ...], slices: int = 4) -> dict[str, str]:
+    """Land the records of each table's topic in arrival order, in a folder of its own."""
+    records = read_table(spark, root, "topic_records")
+    folders = {t: f"{landing}/{t}" for t in tables}
+
+    def land(table: str) -> None:
+        land_in_order(records, folders[table], "timestamp", slices, where=F.col("topic") == topic_of(table))
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(land, tables))
+    return folders
 
 
 def ingest_tables(
@@ -94,16 +103,15 @@ def ingest_tables(
     resolve_by: str = "latest",
     drop_fields: dict[str, tuple[str, ...]] | None = None,
     slices: int = 2,
-    landing: str | None = None,
 ) -> dict[str, IngestPaths]:
     """Drain the topic tail of each table through its own bronze stream."""
     reg = registry(spark, root)
-    landing = landing or land_topic_records(spark, root, f"{run}/landing", slices)
+    landed = land_topic_records(spark, root, f"{run}/landing", tables, slices)
     queries, paths = [], {}
     for t in tables:
         p = IngestPaths(run, t)
         topic = topic_of(t)
-        stream = change_stream_source(spark, topic, landing=landing, max_per_trigger=1)
+        stream = change_stream_source(spark, topic, landing=landed[t], max_per_trigger=files_per_slice(spark))
         queries += bronze_ingest(stream, reg, t, topic, p, resolve=resolve_by, drop_fields=(drop_fields or {}).get(t, ()))
         paths[t] = p
     await_all(queries)
@@ -120,8 +128,8 @@ def bronze_ingest_orders(spark: SparkSession, root: str) -> DataFrame:
 def stream_payments_topic(spark: SparkSession, root: str) -> DataFrame:
     """Every payments-topic record exactly once, read through a stream."""
     run = S.new_run_dir(spark, "topic-stream")
-    landing = land_topic_records(spark, root, f"{run}/landing")
-    stream = change_stream_source(spark, topic_of("payments"), landing=landing, max_per_trigger=1)
+    landed = land_topic_records(spark, root, f"{run}/landing", ("payments",))["payments"]
+    stream = change_stream_source(spark, topic_of("payments"), landing=landed, max_per_trigger=files_per_slice(spark))
     await_all([append_stream(stream, f"{run}/out", f"{run}/_checkpoint")])
     return spark.read.parquet(f"{run}/out").select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 

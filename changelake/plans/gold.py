@@ -28,9 +28,10 @@ from ..operators.gold import (
 )
 from ..operators.joins import hot_keys, salted_join
 from ..sources.lake import Lake, read_changes, read_table
+from ..sources.snapshots import read_snapshot, write_snapshot
 from ..sources.warehouse import ParquetWarehouse
 from ..specs import GOLD_NAMES, GOLD_SCHEMA, ITEMS, ORDERS
-from .silver import read_current
+from .silver import fresh_silver, read_current, read_silver, require_valid_snapshots
 
 
 _HOT: dict[tuple, dict] = {}
@@ -93,24 +94,26 @@ def _empty_gold(spark: SparkSession) -> DataFrame:
 
 def incremental_load(
     spark: SparkSession,
-    root: str,
+    silver: str,
     warehouse,
     mark=None,
     mark_from_warehouse: bool = True,
     load_id: str | None = None,
-    current: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Append the fan-out rows of orders newer than the mark; return them.
 
-    The mark is read from the warehouse unless the caller holds it (a retry
-    must reuse the mark of its first attempt). When no order passes the
-    mark, nothing is committed and an empty result is returned; the check
-    is the load's own row count, so current state is computed only once.
+    Current state comes from the snapshots stored under ``silver``; one with a
+    null or repeated key stops the load. The mark is read from the warehouse
+    unless the caller holds it (a retry must reuse the mark of its first
+    attempt). When no order passes the mark, nothing is committed and an empty
+    result is returned.
     """
+    require_valid_snapshots(spark, silver)
     if mark_from_warehouse:
         mark = warehouse.mark()
-    cur = current or read_current(spark, root)
-    rows = gold_rows(spark, root, cur, incremental_filter(cur["orders"], mark))
+    cur = read_silver(spark, silver)
+    hot = tuple(hot_keys(cur[t].select(key), key) for t, key in (("items", "order_id"), ("orders", "customer_id")))
+    rows = gold_rows(spark, silver, cur, incremental_filter(cur["orders"], mark), hot=hot)
     return _written(spark, warehouse, warehouse.append(rows, load_id), rows)
 
 
@@ -125,8 +128,8 @@ def _written(spark: SparkSession, warehouse, written, rows: DataFrame) -> DataFr
 
 
 def gold_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Daily gold load into the warehouse; returns the appended rows."""
-    return incremental_load(spark, root, warehouse_of(spark, root))
+    """Daily run: rebuild silver, load gold from it; returns the appended rows."""
+    return incremental_load(spark, fresh_silver(spark, root), warehouse_of(spark, root))
 
 
 def gold_project_all(spark: SparkSession, root: str) -> DataFrame:
@@ -227,8 +230,6 @@ def gold_incremental_lookback(spark: SparkSession, root: str, lookback: dt.timed
 
 def gold_full_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole wide table from current state, with grain keys, as a new table."""
-    from .silver import write_snapshot
-
     out = out or S.new_run_dir(spark, "gold-full")
     rows = gold_rows(spark, root, grain_keys=True).select(
         "order_id",
@@ -244,8 +245,8 @@ def gold_full_rebuild(spark: SparkSession, root: str, out: str | None = None) ->
         "customer_country",
         "updated_at",
     )
-    target = write_snapshot(spark, rows, f"{out}/wide_orders_full")
-    return spark.read.parquet(target)
+    write_snapshot(spark, rows, f"{out}/wide_orders_full")
+    return read_snapshot(spark, f"{out}/wide_orders_full")
 
 
 def deleted_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -255,15 +256,10 @@ def deleted_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_remove_deleted_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Warehouse rows of orders not deleted at the source, as a new version."""
-    from .silver import write_snapshot
-
-    out = out or S.new_run_dir(spark, "gold-retract")
-    wide = read_table(spark, root, "wide_orders")
-    hot = hot_keys(wide.select("order_id"), "order_id")
-    kept = salted_join(wide, deleted_orders(spark, root), "order_id", "left_anti", hot)
-    target = write_snapshot(spark, kept.select(*GOLD_NAMES), f"{out}/wide_orders")
-    return spark.read.parquet(target)
+    """The warehouse table after orders deleted at the source are retracted from it."""
+    warehouse = warehouse_of(spark, root, out)
+    warehouse.retract(deleted_orders(spark, root))
+    return warehouse.read()
 
 
 _SOURCES = ("orders", "items", "payments", "shippings", "customers")

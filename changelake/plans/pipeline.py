@@ -19,7 +19,7 @@ from ..operators.changes import event_key, latest_per_key
 from ..sources.lake import read_changes
 from ..specs import ALL_TABLES, ORDERS, TableSpec
 from . import gold as G
-from .silver import refresh_tables, require_valid_snapshots
+from .silver import refresh_tables
 
 STATE_COLUMNS = ("op", "event_ts_ms", "source_lsn", "kafka_ts")
 
@@ -188,7 +188,5 @@ def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None) -
     status = refresh_tables(spark, root, silver_dir, reader=history, strict=True).collect()
     if any(r["status"] != "written" for r in status):
         raise RuntimeError("silver refresh skipped a table; gold not loaded")
-    require_valid_snapshots(spark, silver_dir)
-    cur = {s.name: spark.read.parquet(f"{silver_dir}/{s.snapshot_name}") for s in ALL_TABLES}
     wh = G.warehouse_of(spark, root, f"{out}/warehouse")
-    return G.incremental_load(spark, root, wh, current=cur)
+    return G.incremental_load(spark, silver_dir, wh)

@@ -3,8 +3,8 @@
 ``silver_refresh`` is the daily job: per table it reads the whole bronze
 history, keeps after images, ranks each key's versions newest first
 (``event_ts_ms`` with nulls lowest, then ``source_lsn``) and writes the
-winners to ``<table>_current``. Writes go to a fresh folder that is then
-swapped in, so a snapshot being read is never overwritten in place.
+winners to ``<table>_current``, a new version each time (see
+:mod:`changelake.sources.snapshots`).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from .. import session as S
 from ..functions.time import epoch_ms_to_timestamp
 from ..operators.changes import current_images, flatten_after, keep_after_images, tag_table
 from ..sources.lake import Lake, read_changes
+from ..sources.snapshots import new_version, publish, read_snapshot, write_snapshot
 from ..specs import ALL_TABLES, BY_NAME, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SHIPPINGS, TableSpec
 
 
@@ -46,32 +47,9 @@ def snapshot(changes: DataFrame, s: TableSpec) -> DataFrame:
     return current_images(changes, s, deletes="ignore")
 
 
-def write_snapshot(spark: SparkSession, df: DataFrame, target: str) -> str:
-    """Replace the snapshot folder ``target`` with ``df``.
-
-    The rows are written to a sibling folder first and swapped in by rename,
-    so readers see the old or the new snapshot, never a mix, and the target
-    is never the folder being read.
-    """
-    staging = f"{target}.__writing-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(S.mark_created(staging))
-    swap_in(spark, staging, target)
-    return target
-
-
-def swap_in(spark: SparkSession, staging: str, target: str) -> None:
-    """Replace ``target`` with the folder ``staging`` by renames.
-
-    The replaced snapshot is removed only when this run wrote it; otherwise
-    it stays beside the target as ``<target>.__retired-<id>``.
-    """
-    if S.path_exists(spark, target):
-        retired = f"{target}.__retired-{uuid.uuid4().hex[:8]}"
-        S.rename_path(spark, target, retired)
-        S.rename_path(spark, staging, target)
-        S.delete_own_path(spark, retired)
-    else:
-        S.rename_path(spark, staging, target)
+def read_silver(spark: SparkSession, folder: str, tables: tuple[TableSpec, ...] = ALL_TABLES) -> dict[str, DataFrame]:
+    """The stored snapshots under ``folder``, keyed by table name."""
+    return {s.name: read_snapshot(spark, f"{folder}/{s.snapshot_name}") for s in tables}
 
 
 def has_after_images(changes: DataFrame, s: TableSpec) -> bool:
@@ -105,9 +83,9 @@ def refresh_tables(
     ``strict=True`` it fails the run). An error while writing fails the run.
     ``reader`` maps a table spec to its history (default: the lake's table).
 
-    Each snapshot is one job: rows are written to a staging folder while an
+    Each snapshot is one job: rows are written as a new version while an
     observed metric counts them; an empty result is discarded (the old
-    snapshot stays) and a non-empty one is swapped in. The tables are
+    snapshot stays) and a non-empty one is published. The tables are
     independent, so their jobs are submitted concurrently.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -125,16 +103,16 @@ def refresh_tables(
                 raise ValueError(f"{s.name}: key column {s.after_key} missing")
             return (s.name, "skipped", 0, f"missing key column {s.after_key}")
         target = f"{out}/{s.snapshot_name}"
-        staging = f"{target}.__writing-{uuid.uuid4().hex[:8]}"
+        version = new_version(target)
         seen = Observation(f"snapshot-{s.name}-{uuid.uuid4().hex[:6]}")
-        snapshot(changes, s).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(S.mark_created(staging))
+        snapshot(changes, s).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
         rows = seen.get["rows"]
         if not rows:
-            S.delete_own_path(spark, staging)
+            S.delete_own_path(spark, version)
             if strict:
                 raise ValueError(f"{s.name}: no after images")
             return (s.name, "skipped", 0, "no after images")
-        swap_in(spark, staging, target)
+        publish(spark, target, version)
         return (s.name, "written", rows, None)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
@@ -152,8 +130,8 @@ def silver_refresh_apply_deletes(spark: SparkSession, root: str, out: str | None
     """Orders snapshot where keys whose newest event is a delete have no row."""
     out = out or S.new_run_dir(spark, "silver-deletes")
     snap = current_images(read_changes(spark, root, ORDERS), ORDERS, deletes="apply")
-    target = write_snapshot(spark, snap, f"{out}/{ORDERS.snapshot_name}")
-    return spark.read.parquet(target)
+    write_snapshot(spark, snap, f"{out}/{ORDERS.snapshot_name}")
+    return read_snapshot(spark, f"{out}/{ORDERS.snapshot_name}")
 
 
 def latest_items(spark: SparkSession, root: str) -> DataFrame:
@@ -209,14 +187,14 @@ def shipping_snapshot_replaced(spark: SparkSession, root: str, split: str = "202
     early = changes.filter(F.col("kafka_ts") < F.lit(split).cast("timestamp"))
     write_snapshot(spark, snapshot(early, SHIPPINGS), target)
     write_snapshot(spark, snapshot(changes, SHIPPINGS), target)
-    return spark.read.parquet(target).select("shipping_id", "order_id", "shipping_method", "event_ts_ms")
+    return read_snapshot(spark, target).select("shipping_id", "order_id", "shipping_method", "event_ts_ms")
 
 
 def silver_scan(spark: SparkSession, snapshots_root: str) -> DataFrame:
     """Read the five snapshots back; a missing one fails the job."""
     parts = []
     for s in ALL_TABLES:
-        df = spark.read.parquet(f"{snapshots_root}/{s.snapshot_name}")
+        df = read_snapshot(spark, f"{snapshots_root}/{s.snapshot_name}")
         parts.append(
             df.agg(
                 F.count(F.lit(1)).alias("rows"),
@@ -230,20 +208,28 @@ def silver_scan(spark: SparkSession, snapshots_root: str) -> DataFrame:
     return out
 
 
-def refresh_and_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild silver, then read the five snapshots back."""
+def fresh_silver(spark: SparkSession, root: str) -> str:
+    """Rebuild all five snapshots in a folder of this run, and return it."""
     out = S.new_run_dir(spark, "silver")
     refresh_tables(spark, root, out, strict=True)
-    return silver_scan(spark, out)
+    return out
+
 
+def refresh_and_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild silver, then read the five snapshots back."""
+    return silver_scan(spark, fresh_silver(spark, root))
 
-def silver_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Check each snapshot: one row per key, no null keys, same keys as history."""
+
+def silver_validation(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Check each stored snapshot: one row per key, no null keys, as many keys as its history.
+
+    Without ``silver`` the snapshots are rebuilt first.
+    """
+    stored = read_silver(spark, silver or fresh_silver(spark, root))
     rows = []
     for s in ALL_TABLES:
         changes = read_changes(spark, root, s)
-        snap = snapshot(changes, s)
-        stats = snap.agg(
+        stats = stored[s.name].agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct(s.key).alias("distinct_keys"),
             F.count_if(F.col(s.key).isNull()).alias("null_keys"),
@@ -264,7 +250,7 @@ def require_valid_snapshots(spark: SparkSession, snapshots_root: str, tables: tu
     load that follows does not run on it. One aggregate per snapshot."""
     failed = []
     for s in tables:
-        df = spark.read.parquet(f"{snapshots_root}/{s.snapshot_name}")
+        df = read_snapshot(spark, f"{snapshots_root}/{s.snapshot_name}")
         r = df.agg(
             F.count(F.lit(1)).alias("rows"), F.countDistinct(s.key).alias("keys"), F.count_if(F.col(s.key).isNull()).alias("nulls")
         ).collect()[0]

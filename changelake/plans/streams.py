@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import session as S
 from ..sources.lake import read_changes
-from ..sources.replay import land_in_order, land_together
+from ..sources.replay import land_in_order, land_together, landed_stream
 from ..specs import ALL_TABLES, ORDERS, PAYMENTS, TableSpec, change_schema
 from ..streaming.bronze import append_stream, await_all
 from ..streaming.state import change_rate_windows, dedup_events, latest_state
@@ -21,7 +21,7 @@ def replay_changes(spark: SparkSession, root: str, s: TableSpec, folder: str, sl
     """Land one change table in arrival order and open it as a file stream."""
     ch = read_changes(spark, root, s)
     land_in_order(ch, folder, "kafka_ts", slices)
-    return spark.readStream.schema(ch.schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    return landed_stream(spark, folder, ch.schema)
 
 
 def streaming_latest_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def change_streams(spark: SparkSession, landing: str) -> DataFrame:
     """The five landed change tables as one stream of common columns."""
     parts = []
     for s in ALL_TABLES:
-        st = spark.readStream.schema(change_schema(s)).option("maxFilesPerTrigger", "1").parquet(f"{landing}/{s.name}")
+        st = landed_stream(spark, f"{landing}/{s.name}", change_schema(s))
         parts.append(st.select("table", "op", "event_ts_ms", "source_lsn", "kafka_ts"))
     out = parts[0]
     for p in parts[1:]:
@@ -76,8 +76,8 @@ def streaming_gold_refresh(spark: SparkSession, root: str, slices: int = 4, comp
     landed = land_together({s.name: generic_changes(read_changes(spark, root, s), s) for s in ALL_TABLES}, f"{run}/landing", "kafka_ts", slices)
     parts = []
     for s in ALL_TABLES:
-        st = spark.readStream.schema("table string, key bigint, op string, event_ts_ms bigint, source_lsn bigint, kafka_ts timestamp, image string")
-        parts.append(st.option("maxFilesPerTrigger", "1").parquet(landed[s.name]))
+        columns = "table string, key bigint, op string, event_ts_ms bigint, source_lsn bigint, kafka_ts timestamp, image string"
+        parts.append(landed_stream(spark, landed[s.name], columns))
     stream = parts[0]
     for p in parts[1:]:
         stream = stream.unionByName(p)

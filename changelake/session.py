@@ -79,20 +79,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder through the Hadoop file system (atomic on HDFS)."""
-    fs, s = filesystem(spark, src)
-    _, d = filesystem(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-    if created_here(src):
-        _CREATED.discard(src.rstrip("/"))
-        mark_created(dst)
-
-
 def delete_own_path(spark: SparkSession, path: str) -> bool:
     """Delete a folder this process created earlier in the same run.
 

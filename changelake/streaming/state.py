@@ -11,13 +11,17 @@ write cost follows the batch, not the table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import session as S
 from ..operators.changes import event_key
+from ..session import ship_package
 from ..specs import TableSpec
 
 HEARTBEAT_TABLE = "__heartbeat__"
@@ -149,13 +153,25 @@ def latest_state(
     return w.start(), table
 
 
+def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the rows with the same log position, the one delivered first."""
+    held = [b for b in batches if b.num_rows]
+    if held:
+        rows = pa.Table.from_batches(held).sort_by([("source_lsn", "ascending"), ("kafka_ts", "ascending")])
+        same = rows["source_lsn"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        yield from rows.filter(pa.array(np.diff(same, prepend=-1) != 0)).to_batches()
+
+
 def dedup_events(changes: DataFrame, horizon: str = "7 days") -> DataFrame:
     """Each event (log position) once, from its first delivery.
 
-    State is bounded by a watermark on delivery time: redeliveries within
-    ``horizon`` of the first are recognised and dropped.
+    Deliveries that share a micro-batch meet in one task, which keeps the
+    earliest. Between micro-batches, which come in delivery order, state bounded
+    by a watermark on delivery time drops redeliveries within ``horizon``.
     """
-    return changes.withWatermark("kafka_ts", horizon).dropDuplicatesWithinWatermark(["source_lsn"])
+    ship_package(changes.sparkSession)
+    first = changes.repartition("source_lsn").mapInArrow(first_deliveries, changes.schema)
+    return first.withWatermark("kafka_ts", horizon).dropDuplicatesWithinWatermark(["source_lsn"])
 
 
 def change_rate_windows(changes: DataFrame, lateness: str = "4 days", size: str = "1 hour") -> DataFrame:

@@ -34,7 +34,7 @@ def test_live_state_survives_restart_and_compaction(spark, odd):
 
     from changelake import session as S
     from changelake.sources.lake import read_changes
-    from changelake.sources.replay import land_in_order
+    from changelake.sources.replay import land_in_order, landed_stream
     from changelake.specs import ORDERS
     from changelake.streaming.bronze import await_all
     from changelake.streaming.state import latest_state
@@ -44,7 +44,7 @@ def test_live_state_survives_restart_and_compaction(spark, odd):
     cut = F.lit("2025-03-20 00:00:00").cast("timestamp")
     for part in (ch.filter(F.col("kafka_ts") < cut), ch.filter(F.col("kafka_ts") >= cut)):
         land_in_order(part, f"{run}/landing", "kafka_ts", slices=3)
-        stream = spark.readStream.schema(ch.schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/landing")
+        stream = landed_stream(spark, f"{run}/landing", ch.schema)
         q, table = latest_state(stream, ORDERS, f"{run}/current", f"{run}/_checkpoint", compact_every=2)
         await_all([q])
     assert_matches(table.read(), reference_sql("streaming_latest_state"), odd)

@@ -30,11 +30,12 @@ def test_odd_rows(spark, odd, name):
 
 def test_snapshot_check_stops_on_repeated_keys(spark, sf001):
     from changelake import session as S
+    from changelake.sources.snapshots import write_snapshot
     from changelake.specs import ORDERS
 
     out = S.new_run_dir(spark, "bad-silver")
     snap = silver.snapshot_of(spark, sf001, "orders")
     # A repeated key, made up for the test.
-    snap.unionByName(snap.limit(1)).write.parquet(f"{out}/{ORDERS.snapshot_name}")
+    write_snapshot(spark, snap.unionByName(snap.limit(1)), f"{out}/{ORDERS.snapshot_name}")
     with pytest.raises(RuntimeError, match="orders"):
         silver.require_valid_snapshots(spark, out, (ORDERS,))
