@@ -161,3 +161,21 @@ def daily_revenue_forecast(spark: SparkSession, root: str, horizon: int = 7, wee
     j = future.join(hist, F.dayofweek("day") == F.dayofweek("hist_day"))
     g = j.groupBy("day").agg(F.avg("revenue").alias("avg"), F.count(F.lit(1)).alias("basis_weeks"))
     return g.select("day", F.dayofweek("day").alias("weekday"), F.col("avg").cast("decimal(22,2)").alias("forecast"), F.col("basis_weeks").cast("int"))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and what they spend."""
+    orders = current_images(read_changes(spark, root, ORDERS), ORDERS).filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    # One row per customer and month first, so a customer with very many orders is a handful of rows.
+    monthly = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month")
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    out = monthly.select("*", cohort).groupBy("cohort_month", since).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
+    # Every customer of a cohort orders in its first month, so that month has the most customers.
+    return out.withColumn("retention", F.col("customers") / F.max("customers").over(Window.partitionBy("cohort_month")))

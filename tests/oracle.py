@@ -11,6 +11,7 @@ import duckdb
 
 LAKE_TABLES = (
     "customer_changes",
+    "customer_changes_v2",
     "order_changes",
     "item_changes",
     "payment_changes",
