@@ -1,9 +1,12 @@
-"""Licences of files: notices compared with templates, then inherited by folder.
-
-Sentences that speak of a licence are taken from every text. Sparse TF-IDF
-vectors, weighted by how many of those sentences in the whole corpus hold a
-term, are compared with templates by cosine. A file without a notice of its own
-takes the licence of the nearest folder above it that has a licence file.
+"""Licences of files: texts compared with known licences, then inherited by folder.
+
+A text that speaks of a licence is compared as a whole with full licence texts
+and standard headers, and so is each run of its paragraphs that do; the closest
+one decides. Only if none is close do single sentences count, against short
+notices, and a bare reservation of rights comes last. Texts are compared by the
+cosine of sparse TF-IDF vectors, weighted by how many files in the whole corpus
+hold a term where they speak of a licence. A file without a licence of its own
+takes that of the nearest folder above it that has a licence file.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files as package_files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,9 +24,58 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .common import whole_text
 
-MATCH = 0.6
+MATCH = 0.6  # for a sentence
+WHOLE_MATCH = 0.75  # for a longer passage, which shares more common words by chance
+_GNU_HEADER = """This {what} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {kind} Public License as published by the Free Software Foundation, {version}.
+This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details.
+You should have received a copy of the GNU {kind} Public License along with this {what}. {end}"""
+_GNU_VERSIONS = ("either version {} of the License, or (at your option) any later version", "version {} of the License")
+_GNU_ENDS = (
+    "If not, see <https://www.gnu.org/licenses/>.",
+    "If not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+)
+_GNU = (
+    ("GPL-2.0", "program", "General", "2"),
+    ("GPL-3.0", "program", "General", "3"),
+    ("LGPL-2.1", "library", "Lesser General", "2.1"),
+    ("LGPL-3.0", "library", "Lesser General", "3"),
+    ("AGPL-3.0", "program", "Affero General", "3"),
+)
+HEADERS = (
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.""",
+    ),
+    (
+        "Apache-2.0",
+        """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the
+NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses this
+file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.""",
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+    *(
+        (name, _GNU_HEADER.format(what=what, kind=kind, version=version.format(number), end=end))
+        for name, what, kind, number in _GNU
+        for version in _GNU_VERSIONS
+        for end in _GNU_ENDS
+    ),
+)
 # Short notices in common use, several per licence where wordings differ.
-TEMPLATES = (
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("MIT", "Released under the MIT License"),
@@ -39,20 +92,41 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
-    ("Proprietary", "All rights reserved"),
 )
-_CUES = (b"licen", b"copyright", b"all rights reserved", b"public domain", b"permission is hereby", b"redistribution and use")
+RESERVED = (("Proprietary", "All rights reserved"),)
+_CUES = ("licen", "copyright", "all rights reserved", "public domain", "permission is hereby", "redistribution and use")
 _SENTENCE = re.compile(r"(?<=[.!?;])\s+|\n+")
+_BREAK = re.compile(r"\n(?:[^\w\n]*\n)+")  # lines of comment marks alone part paragraphs too
 _TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 _LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright|notice)s?([._-].*)?$"
 
 
-def notices(text: bytes) -> list[str]:
-    """Sentences of a text that speak of a licence."""
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """The licence texts that come with this package, by name."""
+    folder = package_files(__package__) / "licence_texts"
+    return tuple((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name))
+
+
+def _speaks_of_licence(text: str) -> bool:
     low = text.lower()
-    if not any(cue in low for cue in _CUES):
-        return []
-    return [s.strip() for s in _SENTENCE.split(text.decode()) if any(cue in s.lower().encode() for cue in _CUES)]
+    return any(cue in low for cue in _CUES)
+
+
+def notices(text: str) -> list[str]:
+    """Sentences of a text that speak of a licence."""
+    return [s.strip() for s in _SENTENCE.split(text) if _speaks_of_licence(s)]
+
+
+def passages(text: str) -> list[str]:
+    """Runs of paragraphs that speak of a licence; a single one between them that does not belongs to the run."""
+    paragraphs = _BREAK.split(text)
+    runs: list[list[int]] = []
+    for i in (i for i, p in enumerate(paragraphs) if _speaks_of_licence(p)):
+        if runs and i - runs[-1][1] <= 2:
+            runs[-1][1] = i
+        else:
+            runs.append([i, i])
+    return ["\n".join(paragraphs[a : b + 1]) for a, b in runs]
 
 
 def terms(notice: str) -> list[str]:
@@ -60,49 +134,69 @@ def terms(notice: str) -> list[str]:
 
 
 class TemplateIndex:
-    """TF-IDF vectors of the templates; ``seen`` has the number of notices with each template term."""
+    """TF-IDF vectors of known licences.
 
-    def __init__(self, seen: dict[str, int], total: int, templates: tuple[tuple[str, str], ...] = TEMPLATES):
-        self.seen, self.total = seen, total
-        self.templates = [(name, self.vector(text)) for name, text in templates]
+    ``seen`` has the number of files, of ``total`` that speak of a licence,
+    whose passages on it hold each term.
+    """
+
+    def __init__(self, seen: dict[str, int], total: int, texts: tuple[tuple[str, str], ...]):
+        # The licences count as files too, so that a small corpus still tells common words from telling ones.
+        known = Counter(t for _, text in texts + HEADERS + NOTICES + RESERVED for t in set(terms(text)))
+        total += len(texts + HEADERS + NOTICES + RESERVED)
+        self.weights = {t: 1 + math.log((total + 1) / (n + seen.get(t, 0) + 1)) for t, n in known.items()}
+        self.whole, self.short, self.last = ([(n, self.vector(t)) for n, t in k] for k in (texts + HEADERS, NOTICES, RESERVED))
 
-    def vector(self, notice: str) -> dict[str, float]:
-        """Unit vector of a notice. Terms of no template count as seen once."""
-        weights = {t: n * (1 + math.log((self.total + 1) / (self.seen.get(t, 0) + 1))) for t, n in Counter(terms(notice)).items()}
+    def vector(self, text: str) -> dict[str, float]:
+        """Unit vector of a text. Terms of no licence, such as names of holders, have the least weight."""
+        weights = {t: (1 + math.log(n)) * self.weights.get(t, 1.0) for t, n in Counter(terms(text)).items()}
         norm = math.sqrt(sum(w * w for w in weights.values())) or 1.0
         return {t: w / norm for t, w in weights.items()}
 
-    def best(self, found: list[str]) -> tuple[str, float] | None:
-        """Licence and cosine of the closest template over all notices; ties go to the first name."""
-        vectors = [self.vector(n) for n in found]
-        scores = [(-sum(w * v.get(t, 0.0) for t, w in template.items()), name) for name, template in self.templates for v in vectors]
+    def _closest(self, found: list[str], known: list[tuple[str, dict[str, float]]], least: float) -> tuple[str, float] | None:
+        """Licence and cosine of the closest pair; ties go to the first name."""
+        vectors = [self.vector(f) for f in found]
+        scores = [(-sum(w * v.get(t, 0.0) for t, w in licence.items()), name) for name, licence in known for v in vectors]
         score, name = min(scores, default=(0.0, ""))
-        return (name, -score) if -score >= MATCH else None
+        return (name, -score) if -score >= least else None
+
+    def licence(self, text: str) -> tuple[str, float] | None:
+        """The licence that a text is or names, and the cosine that decided."""
+        if not _speaks_of_licence(text):
+            return None
+        sentences = notices(text)
+        return (
+            self._closest([text, *passages(text)], self.whole, WHOLE_MATCH)
+            or self._closest(sentences, self.short, MATCH)
+            or self._closest(sentences, self.last, MATCH)
+        )
 
 
 def _own_licences(files: DataFrame) -> DataFrame:
     """Each file with the licence its own text names, or null."""
+    texts = full_texts()
+    known = {t for _, text in texts + HEADERS + NOTICES + RESERVED for t in terms(text)}
 
-    @F.arrow_udf("array<string>")
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str | None] = Counter()
         for batch in batches:
-            yield pa.array([notices(t.as_py()) for t in batch.cast(pa.binary())], pa.list_(pa.string()))
+            for text in batch.column(0).cast(pa.binary()):
+                if found := passages(text.as_py().decode(errors="replace")):
+                    seen.update({None, *known.intersection(terms("\n".join(found)))})
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
 
-    scanned = files.select("doc_id", "path", find(whole_text()).alias("notices")).checkpoint()
-    every = scanned.select(F.explode("notices").alias("notice"))
-    known = sorted({t for _, text in TEMPLATES for t in terms(text)})
-    in_notice = F.array_distinct(F.regexp_extract_all(F.lower("notice"), F.lit(f"({_TERM.pattern})"), F.lit(1)))
-    counts = every.select(F.explode(in_notice).alias("term")).where(F.col("term").isin(known)).groupBy("term").count()
-    index = TemplateIndex({r["term"]: r["count"] for r in counts.collect()}, every.count())
+    counts = files.select(whole_text()).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    seen = {r["term"]: r["n"] for r in counts.collect()}
+    index = TemplateIndex(seen, seen.get(None, 0), texts)
 
     @F.arrow_udf("struct<licence:string,score:double>")
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("licence", pa.string()), ("score", pa.float64())])
         for batch in batches:
-            best = (index.best(n) if n else None for n in batch.to_pylist())
+            best = (index.licence(t.as_py().decode(errors="replace")) for t in batch.cast(pa.binary()))
             yield pa.array([b and {"licence": b[0], "score": b[1]} for b in best], kind)
 
-    return scanned.select("doc_id", "path", match("notices").alias("own"))
+    return files.select("doc_id", "path", match(whole_text()).alias("own"))
 
 
 def _folder(path: Column) -> Column:
@@ -126,7 +220,7 @@ def file_licences(files: DataFrame) -> DataFrame:
 
     ``files`` has ``doc_id``, ``path`` (folders separated by slashes) and
     ``text``. Returns ``doc_id``, ``path``, ``licence`` (null if none applies),
-    ``origin`` (``own`` or ``inherited``), ``score`` (cosine of the notice that
+    ``origin`` (``own`` or ``inherited``), ``score`` (cosine of the passage that
     decided) and ``licence_file`` for inherited ones. A null text has no notice;
     a file without a path inherits nothing; repeated rows are each returned.
     """

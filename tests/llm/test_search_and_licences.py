@@ -1,9 +1,67 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from changelake.llm.licenses import file_licences
+from changelake.llm.licenses import file_licences, full_texts
 from changelake.llm.top_k import exact_top_k, scaled
 
+BSD = """\
+Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.
+"""
+APACHE_HEADER = """\
+# Copyright 2004 The Authors. All rights reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+"""
+GPL_HEADER = """\
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+
 
 def test_top_k_equals_all_products(spark):
     r = np.random.default_rng(2)
@@ -48,3 +106,24 @@ def test_licences_are_found_and_inherited(spark):
         (8, "Apache-2.0", "inherited", "a/LICENSE"),
     ]
     assert file_licences(table.limit(0)).isEmpty()
+
+
+def test_whole_texts_and_headers_decide_before_single_lines(spark):
+    code = "\nimport os\n\n\ndef main():\n    return os.getcwd()\n" * 40
+    whole = dict(full_texts())
+    files = [
+        (1, "bsd/LICENSE", BSD),
+        (2, "bsd/src/code.py", code),
+        (3, "apache/code.py", APACHE_HEADER + code),
+        (4, "gpl/code.py", GPL_HEADER + code),
+        (5, "gpl/COPYING", whole["GPL-2.0"]),
+        (6, "own/LICENSE", "Copyright 2004 The Authors.\nAll rights reserved."),
+        (7, "gpl/old.py", GPL_HEADER.replace("version 3", "version 2") + code),
+    ]
+    table = spark.createDataFrame(files, "doc_id long, path string, text string")
+    want = {1: "BSD-3-Clause", 2: "BSD-3-Clause", 3: "Apache-2.0", 4: "GPL-3.0", 5: "GPL-2.0", 6: "Proprietary", 7: "GPL-2.0"}
+    assert {r["doc_id"]: r["licence"] for r in file_licences(table).collect()} == want
+    # The same holds in a corpus where nearly every file has one and the same header.
+    many = spark.range(100, 3000).select("id", F.lit("apache/x.py"), F.lit(APACHE_HEADER))
+    found = file_licences(table.unionAll(many)).groupBy("licence").count().collect()
+    assert {r["licence"]: r["count"] for r in found} == {"BSD-3-Clause": 2, "Apache-2.0": 2901, "GPL-3.0": 1, "GPL-2.0": 2, "Proprietary": 1}
