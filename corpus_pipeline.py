@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one written stage after the other.
 
 Each stage takes the documents its predecessor kept and returns documents with
-the same columns; the last one returns the pieces of the packed sequences.
+the same columns; the last one returns the pieces of the packed sequences with
+their token ids.
 """
 
 from __future__ import annotations
@@ -45,9 +46,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack everything left into sequences of 1024 tokens."""
+    """Tokenise and pack everything left into sequences of 1024 tokens, ids included."""
     ship_package(spark)
-    return packed(docs, os.environ["TOKENIZER_DIR"])
+    return packed(docs, os.environ["TOKENIZER_DIR"], keep_ids=True)
 
 
 STAGES = [

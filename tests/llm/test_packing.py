@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+import corpus_pipeline
 from changelake.llm.packing import best_fit_plan, load_encoder, packed
 
 
@@ -64,3 +65,23 @@ def test_special_tokens_and_spaces_encode_like_the_tokenizer():
     reference, encode = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), load_encoder(folder)
     for text in ["a<|endoftext|>b", "a   b \n\n c\t", "it's 42.5% é", "\U0001f600‍"]:
         assert list(encode(text)) == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_the_last_stages_give_sequences_that_decode_to_the_redacted_texts(spark):
+    from tokenizers import Tokenizer
+
+    # Names and addresses are made up for this test.
+    texts = [f"Letter {i}: write to someone{i}@example.org about it. " * (1 + i * 9) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = corpus_pipeline.redact_personal_data(spark, docs, "").checkpoint()
+    _, last = corpus_pipeline.STAGES[-1]
+    sequences = defaultdict(dict)
+    pieces = last(spark, clean, "").collect()
+    for r in pieces:
+        sequences[r["sequence_id"]].update(enumerate(r["ids"], r["offset"]))
+    ids = defaultdict(list)
+    for r in sorted(pieces, key=lambda r: (r["doc_id"], r["piece"])):
+        ids[r["doc_id"]] += [sequences[r["sequence_id"]][r["offset"] + i] for i in range(r["length"])]
+    decode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).decode
+    assert {k: decode(v[:-1]) for k, v in ids.items()} == {r["doc_id"]: r["text"] for r in clean.collect()}
+    assert all("@example.org" not in r["text"] for r in clean.collect())
