@@ -1,10 +1,11 @@
 """Data selection by cross-entropy difference.
 
-Two n-gram models, one of trusted texts and one of the whole corpus, have the
-same order, smoothing and vocabulary, so their losses on a token compare
-directly. Tokens are the bytes of the UTF-8 text, so no script needs a
-vocabulary of its own. Every n-gram of every document is counted, and the tables
-of counts grow with the corpus: they stay distributed. Documents are dealt into
+Two models, one of trusted texts and one of the whole corpus, have the same
+orders, smoothing and vocabulary, so their losses on a text compare directly.
+Each counts runs of up to three words, and falls back on runs of bytes for how a
+word is spelled, so no script needs a vocabulary of its own. Losses are given per
+byte. Every n-gram of every document is counted, and the tables of counts grow
+with the corpus: they stay distributed. Documents are dealt into
 blocks; a block sends each of its distinct n-grams once, with its counts, and
 gets the corpus totals of just those n-grams back to score its documents.
 """
@@ -20,11 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import open_table, whole_text
+from .shingles import mixed
 
 ORDER = 5
+WORDS = 3
 BLOCK_BYTES = 24 << 20
 _AT_A_TIME = 2_000_000  # bytes of text turned into n-grams at a time
 _SIZE = 48  # bits of a number that hold the n-gram; its order stands above them
+_WORD_GRAM = np.uint64(1 << 62)  # marks n-grams of words, which stand above those of bytes
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# White space, letters and digits (all of them beyond ASCII), and the rest.
+_KIND = np.array([0 if chr(b).isspace() and b < 128 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.int8)
 
 
 def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
@@ -44,6 +51,32 @@ def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
     return number[keep]
 
 
+def word_grams(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words start in the numbers of ``grams``, which of them are text starts, and n-grams by order.
+
+    A word takes the white space before it along. The place before each text
+    counts as a word, the context of its first one. Row ``n`` of the n-grams has
+    a number for each word and the ``n - 1`` words before it.
+    """
+    data = np.frombuffer(b"\0".join([b"", *texts]), np.uint8)
+    first = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
+    kind = _KIND[data]
+    new = np.ones(len(data) + 1, bool)
+    new[1:-1] = (kind[1:] != kind[:-1]) & (kind[:-1] != 0)
+    new[first] = new[first + 1] = True
+    starts = np.flatnonzero(new[:-1])
+    sizes = np.diff(starts, append=len(data))
+    powers = np.cumprod(np.full(sizes.max(), _FACTOR))
+    word = mixed(np.add.reduceat((data + np.uint64(1)) * powers[np.arange(len(data)) - np.repeat(starts, sizes)], starts))
+    begins = np.isin(starts, first, assume_unique=True)
+    word[begins] = 1
+    place = np.arange(len(word)) - np.maximum.accumulate(np.where(begins, np.arange(len(word)), 0))
+    number = np.zeros((words + 1, len(word)), np.uint64)
+    for n in range(1, words + 1):
+        number[n] = mixed(number[n - 1] * _FACTOR + np.where(place >= n - 1, np.roll(word, n - 1), np.uint64(0)) + np.uint64(n))
+    return starts, begins, (number >> np.uint64(2) | _WORD_GRAM).view(np.int64)
+
+
 def _of_order(number: np.ndarray, n: int) -> np.ndarray:
     """The last ``n`` bytes of each n-gram, told apart from those of other orders."""
     return (n << _SIZE) | (number & ((1 << 8 * n) - 1))
@@ -79,6 +112,32 @@ def count_grams(texts: pa.ChunkedArray, trusted: np.ndarray, order: int = ORDER)
     return tuple(np.concatenate(p) for p in zip(*levels))
 
 
+def count_word_grams(texts: pa.ChunkedArray, trusted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct n-grams of words of all orders, with their counts in all texts and in trusted ones."""
+    parts = [(np.zeros(0, np.int64),) * 3]
+    for rows, batch in _batches(texts):
+        _, begins, number = word_grams(batch)
+        of_trusted = trusted[rows][np.cumsum(begins) - 1]
+        parts.append(_summed(number.ravel(), np.ones(number.size), np.tile(of_trusted, len(number))))
+    return _summed(*(np.concatenate(p) for p in zip(*parts)))
+
+
+def word_losses(spelled: np.ndarray, number: np.ndarray, keys: np.ndarray, counts: np.ndarray, smoothing: float = 5.0) -> np.ndarray:
+    """Negative log2 probability of each word after the words before it.
+
+    ``spelled`` has the losses of the words as strings of bytes, the lowest
+    order; the others are interpolated as in ``token_losses``.
+    """
+    loss, before = spelled, counts[np.searchsorted(keys, number[0])]
+    for n in range(1, len(number)):
+        own = counts[np.searchsorted(keys, number[n])]
+        with np.errstate(divide="ignore"):
+            gain = np.logaddexp2(np.log2(own / smoothing) + loss, 0)
+        loss = loss - gain + np.log2(1 + np.roll(before, 1) / smoothing)
+        before = own
+    return loss
+
+
 def token_losses(number: np.ndarray, keys: np.ndarray, counts: np.ndarray, order: int = ORDER, smoothing: float = 5.0) -> np.ndarray:
     """Negative log2 probability of each n-gram's last byte.
 
@@ -100,7 +159,7 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: i
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` has the ``doc_id`` of
     trusted texts. Returns one row per document: ``doc_id``, ``n_tokens``,
-    ``target_loss`` and ``background_loss`` in bits per token. The lower the
+    ``target_loss`` and ``background_loss`` in bits per token, a byte. The lower the
     first loss is against the second, the closer the text is to trusted ones.
     Null and empty texts have no tokens and null losses; a null id is never
     trusted; repeated rows all count and are all returned. Without trusted texts
@@ -118,7 +177,8 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: i
     def count(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         ids = right["doc_id"].combine_chunks()
         is_trusted = np.array(pc.is_in(left["doc_id"], value_set=ids), np.int64)
-        gram, n, n_trusted = count_grams(left["text"], is_trusted)
+        both = count_grams(left["text"], is_trusted), count_word_grams(left["text"], is_trusted)
+        gram, n, n_trusted = (np.concatenate(c) for c in zip(*both))
         return pa.table({"block": np.full(len(gram), key[0].as_py()), "gram": gram, "n": n, "n_trusted": n_trusted})
 
     counted = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(count, "block long, gram long, n long, n_trusted long")
@@ -129,17 +189,18 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: i
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("gram")
         keys = right["gram"].to_numpy()
-        longest = keys[np.searchsorted(keys, ORDER << _SIZE) :] & ((1 << _SIZE) - 1)
-        losses = [token_losses(longest, keys, right[c].to_numpy().astype(float)) for c in ("n_trusted", "n")]
+        longest = keys[slice(*np.searchsorted(keys, (ORDER << _SIZE, ORDER + 1 << _SIZE)))] & ((1 << _SIZE) - 1)
+        counts = [right[c].to_numpy().astype(float) for c in ("n_trusted", "n")]
+        losses = [token_losses(longest, keys, c) for c in counts]
         lengths, sums = np.zeros(left.num_rows, np.int64), np.zeros((2, left.num_rows))
         for rows, batch in _batches(left["text"]):
             lengths[rows] = [len(t) for t in batch]
-            starts = np.cumsum([0, *(lengths[rows][:-1] + 1)])
             place = np.searchsorted(longest, grams(batch))
-            for total, loss in zip(sums, losses):
-                each = loss[place]
-                each[starts] = 0  # the place before the text is no token
-                total[rows] = np.add.reduceat(each, starts)
+            words, begins, number = word_grams(batch)
+            for total, loss, count in zip(sums, losses, counts):
+                each = word_losses(np.add.reduceat(loss[place], words), number, keys, count)
+                each[begins] = 0  # the place before the text is no token
+                total[rows] = np.add.reduceat(each, np.flatnonzero(begins))
         empty = lengths == 0
         near, far = (pa.array(s / np.maximum(lengths, 1), mask=empty) for s in sums)
         return pa.table({"doc_id": left["doc_id"], "n_tokens": lengths, "target_loss": near, "background_loss": far})

@@ -96,3 +96,17 @@ def test_losses_of_odd_rows(odd_docs, no_docs):
     assert odd[4]["n_tokens"] == 0 and odd[4]["target_loss"] is None and odd[7]["n_tokens"] == 3
     assert {r["target_loss"] for r in cross_entropy_difference(odd_docs, no_docs).collect()} == {None, 8.0}
     assert cross_entropy_difference(no_docs, no_docs).isEmpty()
+
+
+def test_word_order_reaches_the_score(spark):
+    # Both kinds of text have the same words; only their order differs, beyond the reach of five bytes.
+    names = ["elephants", "crocodiles", "butterflies", "salamanders", "chimpanzees", "woodpeckers"]
+    r, rows = random.Random(3), []
+    for i in range(400):
+        at = [r.randrange(6) for _ in range(30)]
+        step = 1 if i % 2 else 5
+        rows.append((i, " ".join(f"{names[a]} among {names[(a + step) % 6]} and" for a in at)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    losses = cross_entropy_difference(docs, docs.where("doc_id % 2 = 1 and doc_id < 200")).where("doc_id >= 200").collect()
+    score = {r["doc_id"]: r["target_loss"] - r["background_loss"] for r in losses}
+    assert max(s for i, s in score.items() if i % 2) < min(s for i, s in score.items() if i % 2 == 0)
