@@ -3,9 +3,10 @@
 Every string of the given length has a least n-gram hash, and equal strings have
 the same one. Runs of neighbouring strings with one such anchor travel as a
 segment to the shard of that anchor, so all copies of a string meet. A shard
-sorts the suffixes of its segments, cut off at the given length; previous and
-next smaller positions in that order name the earlier match of each string,
-which is the longest-previous-factor rule for matches of at least that length.
+sorts the suffixes of its segments, cut off at the given length, and groups those
+that are equal so far. No array of longest previous factors is computed: whether
+a string of that length occurs elsewhere is all that decides what is removed, and
+its group tells that without the lengths of longer matches.
 
 Copies collapse early: a task sends a segment once, however often it saw it, and
 strings whose anchor occurs once are never sorted.
@@ -70,9 +71,8 @@ def earlier_matches(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) ->
     ``ends`` are the ends of the texts that ``data`` strings together; no match
     reaches beyond one. Suffixes are ranked by 8 bytes, then by twice as many
     each round; a position drops out once no other has its rank. Suffixes that
-    are equal over ``length`` bytes stay in order of position, so the previous
-    smaller position of each is its neighbour in suffix order, and the next
-    smaller one has fewer bytes in common.
+    are equal over ``length`` bytes stay in order of position, so the one before
+    each in its group is an earlier match.
     """
     none = np.zeros(0, np.int64)
     if len(data) < max(length, 8):
