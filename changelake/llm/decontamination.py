@@ -41,21 +41,24 @@ _HITS = pa.struct(
 )
 
 
+def normalised(text: bytes) -> bytes:
+    """A UTF-8 text with a blank for every byte outside words and A-Z in lower case."""
+    return text.translate(_NORMALISED)
+
+
 def words_of(text: bytes) -> list[bytes]:
     """Normalised words of a UTF-8 text."""
-    return text.translate(_NORMALISED).split()
+    return normalised(text).split()
 
 
 class WindowIndex:
     """The automaton over the windows of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
         self.codes: dict[bytes, str] = {}
         owners: dict[str, set[str]] = {}
-        for item_id, text in items:
-            coded = "".join(
-                self.codes.setdefault(w, chr(_FIRST_CODE + len(self.codes))) for w in words_of(text.encode())
-            )
+        for item_id, words in items:
+            coded = "".join(self.codes.setdefault(w, chr(_FIRST_CODE + len(self.codes))) for w in words)
             for i in range(max(1, len(coded) - window + 1) if coded else 0):
                 owners.setdefault(coded[i : i + window], set()).update([] if item_id is None else [item_id])
         self.automaton = ahocorasick.Automaton()
@@ -98,16 +101,22 @@ def _hits(indexes: list[WindowIndex], text: bytes) -> dict:
     return {"n_words": n_words, "n_hit": int(mask.sum()), "items": sorted(found), "spans": spans}
 
 
-def _blocks(items: list[tuple[str | None, str]]) -> list[list[tuple[str | None, str]]]:
-    """Items in blocks whose words fit the code points of one automaton."""
+def _pieces(item: tuple[str | None, str], window: int, most: int) -> Iterator[tuple[str | None, list[bytes]]]:
+    """An item's words, in pieces of at most ``most`` words that share no window and miss none."""
+    words = words_of(item[1].encode())
+    for start in range(0, max(1, len(words) - window + 1), most - window + 1):
+        yield item[0], words[start : start + most]
+
+
+def item_blocks(items: list[tuple[str | None, str]], window: int = WINDOW, most: int = _MAX_WORDS) -> list[list[tuple[str | None, list[bytes]]]]:
+    """Items as words, in blocks of at most ``most`` words, which fit the code points of one automaton."""
     blocks, size = [[]], 0
-    for item in items:
-        n = len(item[1].split()) + 1
-        if blocks[-1] and size + n > _MAX_WORDS:
+    for piece in (p for item in items for p in _pieces(item, window, most)):
+        if blocks[-1] and size + len(piece[1]) > most:
             blocks.append([])
             size = 0
-        blocks[-1].append(item)
-        size += n
+        blocks[-1].append(piece)
+        size += len(piece[1])
     return blocks
 
 
@@ -122,7 +131,7 @@ def benchmark_hits(text: Column, benchmark: DataFrame, window: int = WINDOW) ->
     ``spans`` (character offsets of the hit runs in the original text).
     """
     rows = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct().collect()
-    blocks = benchmark.sparkSession.sparkContext.broadcast(_blocks([tuple(r) for r in rows]))
+    blocks = benchmark.sparkSession.sparkContext.broadcast(item_blocks([tuple(r) for r in rows], window))
 
     @F.arrow_udf(HITS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

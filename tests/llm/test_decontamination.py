@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from changelake.llm.decontamination import benchmark_hits, decontaminated
+from changelake.llm.decontamination import benchmark_hits, decontaminated, item_blocks
 from tests.llm.conftest import invented_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -44,3 +44,12 @@ def test_only_contaminated_documents_go(spark, odd_docs, no_docs, odd_rows):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 4, 5, 6, 7, 7, 9, 10]
     assert decontaminated(no_docs, benchmark).isEmpty()
     assert decontaminated(odd_docs, benchmark.limit(0)).count() == len(odd_rows)
+
+
+def test_large_items_are_split_without_losing_a_window():
+    text = "-".join(invented_words(12, 70))  # one word by white space
+    blocks = item_blocks([(1, text), (2, "one two"), (3, None or "")], 13, most=20)
+    assert max(sum(len(w) for _, w in b) for b in blocks) <= 20
+    runs = [b" ".join(w[i : i + 13]).decode() for b in blocks for _, w in b for i in range(max(1, len(w) - 12)) if w]
+    want = [" ".join(words(text)[i : i + 13]) for i in range(len(words(text)) - 12)]
+    assert sorted(runs) == sorted([*want, "one two"])
