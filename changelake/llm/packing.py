@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from .common import open_table, whole_text
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 SPECIAL = {"<|endoftext|>": 50256}
+LONG_BLANK = 1 << 16
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -112,12 +115,20 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 def load_encoder(folder: str):
     """The 50k byte-level vocabulary in ``folder`` as a function from text to ids."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     coder = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
+    @cache
+    def patient():
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
     def encode(text: str) -> list[int]:
+        # The faster encoder gives up on runs of white space of about a million characters.
+        if len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+            return patient().encode(text, add_special_tokens=False).ids
         if any(s in text for s in SPECIAL):
             return coder.encode(text, allowed_special="all")
         return coder.encode_ordinary(text)
