@@ -26,14 +26,19 @@ def version_order(ts: str = "event_ts_ms", lsn: str = "source_lsn", delivery: st
     """Newest first: greatest time (null lowest), then greatest log position.
 
     Two deliveries of one log position should be copies; when they are not,
-    the later delivery wins, so the result never depends on row order.
+    the first delivery wins, so the result never depends on row order.
     """
     order = [F.col(ts).desc_nulls_last(), F.col(lsn).desc_nulls_last()]
     if delivery:
-        order.append(F.col(delivery).desc_nulls_last())
+        order.append(F.col(delivery).asc_nulls_last())
     return order
 
 
+def earliness(delivery: str = "kafka_ts") -> Column:
+    """The delivery time turned round: where the greatest of equal versions is taken, the first delivery wins."""
+    return -F.unix_micros(delivery)
+
+
 def keep_after_images(changes: DataFrame, s: TableSpec) -> DataFrame:
     """Events that carry an after image; deletes drop out without reading op."""
     return changes.filter(F.col(s.after_key).isNotNull())
@@ -149,7 +154,9 @@ def version_intervals(changes: DataFrame, s: TableSpec, hot: list | None = None)
     from .sequence import neighbour
 
     df = keep_after_images(changes, s).filter(F.col("event_ts_ms").isNotNull())
-    order = ["event_ts_ms", "source_lsn"] + (["kafka_ts"] if "kafka_ts" in df.columns else [])
+    order = ["event_ts_ms", "source_lsn"]
+    if "kafka_ts" in df.columns:
+        df, order = df.withColumn("__earliness", earliness()), [*order, "__earliness"]
     if hot is None:
         hot = hot_keys(df.select(s.after_key), s.after_key)
     nxt = neighbour(df, s.after_key, order, ["event_ts_ms"], "next", hot, out="__next")

@@ -1,8 +1,8 @@
 -- Revenue per normalised category and order month against the previous month.
 WITH lo AS (SELECT * FROM order_changes
-            QUALIFY row_number() OVER (PARTITION BY coalesce(after_order_id, before_order_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY coalesce(after_order_id, before_order_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 li AS (SELECT * FROM item_changes
-       QUALIFY row_number() OVER (PARTITION BY coalesce(after_item_id, before_item_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY coalesce(after_item_id, before_item_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 o AS (SELECT after_order_id AS order_id, date_trunc('month', after_order_date)::DATE AS month FROM lo WHERE op <> 'd' AND after_order_id IS NOT NULL),
 i AS (SELECT after_order_id AS order_id, lower(regexp_replace(after_category, '^\s+|\s+$', '', 'g')) AS category, after_price AS price
       FROM li WHERE op <> 'd' AND after_item_id IS NOT NULL),

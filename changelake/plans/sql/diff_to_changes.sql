@@ -1,9 +1,9 @@
 -- Events that turn the 2025-04-01 shipments snapshot into the 2025-04-28 one.
 WITH e AS (SELECT coalesce(after_shipping_id, before_shipping_id) AS k, * FROM shipping_changes),
 so AS (SELECT * FROM e WHERE event_ts_ms < 1743465600000
-       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 sn AS (SELECT * FROM e WHERE event_ts_ms < 1745798400000
-       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 o AS (SELECT after_shipping_id AS id, after_order_id AS order_id, after_shipping_method AS m FROM so WHERE op <> 'd' AND after_shipping_id IS NOT NULL),
 n AS (SELECT after_shipping_id AS id, after_order_id AS order_id, after_shipping_method AS m FROM sn WHERE op <> 'd' AND after_shipping_id IS NOT NULL),
 j AS (

@@ -6,7 +6,7 @@ WITH t AS (
   UNION ALL SELECT 'payments', coalesce(after_payment_id, before_payment_id), after_payment_id, op, event_ts_ms, source_lsn, kafka_ts FROM payment_changes
   UNION ALL SELECT 'shippings', coalesce(after_shipping_id, before_shipping_id), after_shipping_id, op, event_ts_ms, source_lsn, kafka_ts FROM shipping_changes
 ),
-l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY "table", k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1)
+l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY "table", k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1)
 SELECT "table", count(*) FILTER (WHERE op <> 'd' AND a IS NOT NULL) AS full_rows,
        count(*) FILTER (WHERE op <> 'd' AND a IS NOT NULL) AS incremental_rows, 0::BIGINT AS differing
 FROM l GROUP BY "table"

@@ -3,9 +3,9 @@ WITH e AS (SELECT coalesce(after_payment_id, before_payment_id) AS k, * FROM pay
 touched AS (SELECT k AS payment_id, count(DISTINCT source_lsn) AS changes FROM e
             WHERE event_ts_ms >= 1743465600000 AND event_ts_ms < 1744675200000 GROUP BY k),
 sa AS (SELECT * FROM e WHERE event_ts_ms < 1743465600000
-       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 sb AS (SELECT * FROM e WHERE event_ts_ms < 1744675200000
-       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 a AS (SELECT * FROM sa WHERE op <> 'd' AND after_payment_id IS NOT NULL),
 b AS (SELECT * FROM sb WHERE op <> 'd' AND after_payment_id IS NOT NULL)
 SELECT t.payment_id,

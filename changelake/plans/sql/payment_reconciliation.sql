@@ -1,10 +1,10 @@
 -- Each current order's total against its current payments and line prices.
 WITH lo AS (SELECT * FROM order_changes
-            QUALIFY row_number() OVER (PARTITION BY coalesce(after_order_id, before_order_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY coalesce(after_order_id, before_order_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 li AS (SELECT * FROM item_changes
-       QUALIFY row_number() OVER (PARTITION BY coalesce(after_item_id, before_item_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY coalesce(after_item_id, before_item_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 lp AS (SELECT * FROM payment_changes
-       QUALIFY row_number() OVER (PARTITION BY coalesce(after_payment_id, before_payment_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY coalesce(after_payment_id, before_payment_id) ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1),
 o AS (SELECT after_order_id AS order_id, after_total_amount AS total_amount FROM lo WHERE op <> 'd' AND after_order_id IS NOT NULL),
 p AS (SELECT after_order_id AS order_id, sum(after_payment_amount) AS paid, count(*) AS payments FROM lp WHERE op <> 'd' AND after_payment_id IS NOT NULL GROUP BY 1),
 i AS (SELECT after_order_id AS order_id, sum(after_price) AS lines FROM li WHERE op <> 'd' AND after_item_id IS NOT NULL GROUP BY 1),

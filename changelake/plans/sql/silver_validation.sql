@@ -8,7 +8,7 @@ WITH t AS (
 ),
 snap AS (
   SELECT * FROM t WHERE k IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY "table", k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY "table", k ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1
 ),
 s AS (
   SELECT "table", count(*) AS "rows", count(DISTINCT k) AS distinct_keys, count(*) FILTER (WHERE k IS NULL) AS null_keys,

@@ -2,7 +2,7 @@
 WITH l AS (
   SELECT * FROM customer_changes
   QUALIFY row_number() OVER (PARTITION BY coalesce(after_customer_id, before_customer_id)
-                             ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1
+                             ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1
 )
 SELECT after_customer_id AS customer_id, 'r' AS op,
        NULL::BIGINT AS before_customer_id, NULL::VARCHAR AS before_customer_name, NULL::VARCHAR AS before_city,

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import session as S
-from ..operators.changes import event_key
+from ..operators.changes import earliness, event_key
 from ..session import ship_package
 from ..specs import TableSpec
 
@@ -29,11 +29,11 @@ HEARTBEAT_TABLE = "__heartbeat__"
 
 def newest_event_struct(s: TableSpec) -> F.Column:
     """Event as a struct that orders like the version order: time (null
-    lowest), log position, delivery time; then the operation and image."""
+    lowest), log position, first delivery; then the operation and image."""
     return F.struct(
         F.col("event_ts_ms"),
         F.col("source_lsn"),
-        F.col("kafka_ts"),
+        earliness().alias("earliness"),
         F.col("op"),
         *[F.col(f"after_{f}").alias(f) for f in s.field_names],
     )
@@ -284,7 +284,7 @@ def gold_refresh(
     tables: tuple[TableSpec, ...],
     folder: str,
     checkpoint: str,
-    hot: tuple[list, list] = ([], []),
+    hot: tuple[dict, dict] = ({}, {}),
     available_now: bool = True,
     compact_every: int = 8,
 ) -> tuple[StreamingQuery, OrderVersionedGold]:
@@ -303,7 +303,7 @@ def gold_refresh(
     spark = changes.sparkSession
     by_name = {s.name: s for s in tables}
     snaps = {s.name: MergeOnReadTable(spark, f"{folder}/{s.snapshot_name}", s, compact_every) for s in tables}
-    gold = OrderVersionedGold(spark, f"{folder}/wide_orders", compact_every, list(hot[0]))
+    gold = OrderVersionedGold(spark, f"{folder}/wide_orders", compact_every, hot[0])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         from ..functions.time import epoch_ms_to_timestamp
@@ -325,7 +325,7 @@ def gold_refresh(
                 changed = typed.select(
                     s.key,
                     F.struct(
-                        "event_ts_ms", "source_lsn", "kafka_ts", F.lit("r").alias("op"), *[F.col(f"a.{f}").alias(f) for f in s.field_names]
+                        "event_ts_ms", "source_lsn", earliness().alias("earliness"), F.lit("r").alias("op"), *[F.col(f"a.{f}").alias(f) for f in s.field_names]
                     ).alias("v"),
                 )
                 snaps[name].append(changed, batch_id, compact=False)

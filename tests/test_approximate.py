@@ -85,7 +85,7 @@ def test_forecast_is_the_weekday_average_of_the_last_four_weeks(spark, sf01):
     daily = dict(
         con.execute(
             f"""WITH l AS (SELECT * FROM '{path}' QUALIFY row_number() OVER (PARTITION BY coalesce(after_order_id, before_order_id)
-                ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts DESC) = 1)
+                ORDER BY event_ts_ms DESC NULLS LAST, source_lsn DESC, kafka_ts) = 1)
                 SELECT after_order_date, sum(after_total_amount) FROM l WHERE op <> 'd' AND after_order_date IS NOT NULL GROUP BY 1"""
         ).fetchall()
     )
