@@ -9,10 +9,14 @@ compete with each other.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.time import epoch_ms_to_timestamp
 from ..specs import OP_DELETE, TableSpec
+from .joins import HotKeys, hot_keys
+from .sequence import neighbour
 
 _RANK = "__changelake_rank"
 
@@ -39,6 +43,12 @@ def earliness(delivery: str = "kafka_ts") -> Column:
     return -F.unix_micros(delivery)
 
 
+def with_later_fields(s: TableSpec, changes: DataFrame) -> TableSpec:
+    """The table with the row fields that its history has gained, after the known ones."""
+    later = [f for f in changes.schema if f.name.startswith("after_") and f.name.removeprefix("after_") not in s.field_names]
+    return replace(s, fields=(*s.fields, *((f.name.removeprefix("after_"), f.dataType) for f in later)))
+
+
 def keep_after_images(changes: DataFrame, s: TableSpec) -> DataFrame:
     """Events that carry an after image; deletes drop out without reading op."""
     return changes.filter(F.col(s.after_key).isNotNull())
@@ -141,7 +151,7 @@ def latest_events(changes: DataFrame, s: TableSpec, before_ms: int | None = None
     return latest_per_key(df, "key")
 
 
-def version_intervals(changes: DataFrame, s: TableSpec, hot: list | None = None) -> DataFrame:
+def version_intervals(changes: DataFrame, s: TableSpec, hot: HotKeys | None = None) -> DataFrame:
     """Every after image with the time the next version of its key starts.
 
     ``valid_to_ms`` is null for a key's newest version. The table as of an
@@ -150,9 +160,6 @@ def version_intervals(changes: DataFrame, s: TableSpec, hot: list | None = None)
     Keys with a large share of the history (``hot``, detected when not
     given) are split into time chunks so no task holds a whole hot history.
     """
-    from .joins import hot_keys
-    from .sequence import neighbour
-
     df = keep_after_images(changes, s).filter(F.col("event_ts_ms").isNotNull())
     order = ["event_ts_ms", "source_lsn"]
     if "kafka_ts" in df.columns:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..specs import GOLD_NAMES
-from .joins import SALT, salt_replicate, salt_spread, salted_join
+from .joins import SALT, HotKeys, salt_replicate, salt_spread, salted_join
 
 GRAIN_KEYS = ("item_id", "payment_id", "shipping_id", "customer_id")
 
@@ -48,7 +48,7 @@ def _items(items: DataFrame) -> DataFrame:
     )
 
 
-def join_order_items(orders: DataFrame, items: DataFrame, hot: dict | None = None) -> DataFrame:
+def join_order_items(orders: DataFrame, items: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Orders inner-joined to their lines; orders without lines vanish."""
     o = orders.select("order_id", "customer_id", "total_amount")
     i = items.select("item_id", "order_id", "price")
@@ -57,7 +57,7 @@ def join_order_items(orders: DataFrame, items: DataFrame, hot: dict | None = Non
     )
 
 
-def join_customers(orders: DataFrame, customers: DataFrame, hot: dict | None = None) -> DataFrame:
+def join_customers(orders: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Orders left-joined to their customer; unknown customers give nulls."""
     o = orders.select("order_id", "customer_id")
     c = customers.select("customer_id", "customer_name", "city", "state", "country", "registration_date")
@@ -86,8 +86,8 @@ def wide_rows(
     customers: DataFrame,
     payments: DataFrame,
     shippings: DataFrame,
-    hot_orders: dict | None = None,
-    hot_customers: dict | None = None,
+    hot_orders: HotKeys | None = None,
+    hot_customers: HotKeys | None = None,
 ) -> DataFrame:
     """All joined columns of gold plus the grain keys, before projection.
 
@@ -132,7 +132,7 @@ def incremental_filter(orders: DataFrame, mark) -> DataFrame:
     return orders.filter(F.col("updated_at") > F.timestamp_micros(F.lit(mark)))
 
 
-def keep_newest_per_key(df: DataFrame, key: str, version: str, hot: dict | None = None) -> DataFrame:
+def keep_newest_per_key(df: DataFrame, key: str, version: str, hot: HotKeys | None = None) -> DataFrame:
     """Rows whose ``version`` equals the greatest one of their key.
 
     Nulls are lowest; a key whose versions are all null keeps all its rows.
@@ -144,7 +144,7 @@ def keep_newest_per_key(df: DataFrame, key: str, version: str, hot: dict | None
     return j.filter(F.col(version).eqNullSafe(F.col("__newest"))).drop("__newest")
 
 
-def collapse_gold_versions(gold: DataFrame, hot: dict | None = None) -> DataFrame:
+def collapse_gold_versions(gold: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Hide rows superseded by a later append of the same order; drop repeats."""
     newest = keep_newest_per_key(gold.select(*GOLD_NAMES), "order_id", "updated_at", hot)
     return newest.dropDuplicates(list(GOLD_NAMES))

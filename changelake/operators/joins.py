@@ -12,46 +12,60 @@ those of the plain join.
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 SALT = "__changelake_salt"
+_KEY, SHARES = "__changelake_key", "__changelake_shares"
 
 
-def hot_keys(df: DataFrame, key: str, tasks: int | None = None) -> dict:
-    """Keys of ``df`` with more rows than a task's fair share, and the salts each needs.
+@dataclass(frozen=True)
+class HotKeys:
+    """Hot keys of a column as a stored table, and the most tasks' shares that one of them holds.
 
-    The fair share is the number of rows over ``tasks`` (default: the session's
-    shuffle partitions), so there are fewer such keys than tasks. One pass with
-    approximate counts finds them; the keys themselves are not shuffled.
+    By their definition there are fewer of them than tasks, so the table (a key
+    and a small number each) can be broadcast.
     """
-    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = F.expr(f"approx_top_k(`{key}`, {tasks}, {max(10_000, 8 * tasks)})")
-    total, found = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)), most).first()
-    fair = max(1.0, total / tasks)
-    return {r["item"]: math.ceil(r["count"] / fair) for r in found or [] if r["count"] > fair}
 
+    table: DataFrame | None = None
+    most: int = 1
+
+    def mark(self, df: DataFrame, key: str) -> DataFrame:
+        """Add how many tasks' shares a row's key holds; null for keys that are not hot."""
+        if self.table is None:
+            return df.withColumn(SHARES, F.lit(None).cast("int"))
+        return df.join(F.broadcast(self.table), F.col(key) == F.col(_KEY), "left").drop(_KEY)
+
+
+NOT_HOT = HotKeys()
 
-def _salts(df: DataFrame, key: str, hot: dict) -> Column:
-    """How many salts a row's key has."""
-    if not hot:
-        return F.lit(1)
-    kind = df.schema[key].dataType
-    known = F.create_map(*(c for k, n in hot.items() for c in (F.lit(k).cast(kind), F.lit(n))))
-    return F.coalesce(known[F.col(key)], F.lit(1))
+
+def hot_keys(df: DataFrame, key: str, tasks: int | None = None) -> HotKeys:
+    """Keys of ``df`` with more rows than a task's fair share.
+
+    The fair share is the number of rows over ``tasks`` (default: the session's
+    shuffle partitions). Rows are counted per key before the shuffle, so a key
+    costs a task one row, however hot it is.
+    """
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_KEY)).agg(F.count(F.lit(1)).alias("n"))
+    shares = F.col("n") * tasks / counts.agg(F.sum("n")).scalar()
+    table = counts.select(_KEY, F.ceil(shares).cast("int").alias(SHARES)).where(F.col(SHARES) > 1).checkpoint()
+    most = table.agg(F.max(SHARES)).first()[0]
+    return HotKeys(table, most) if most else NOT_HOT
 
 
-def salt_spread(df: DataFrame, key: str, hot: dict, by: list[str] | None = None) -> DataFrame:
+def salt_spread(df: DataFrame, key: str, hot: HotKeys, by: list[str] | None = None) -> DataFrame:
     """Large side: each row gets one of its key's salts, and a row without a key any salt."""
     row = F.xxhash64(*[F.col(c) for c in by or df.columns])
-    salt = F.when(F.col(key).isNull(), row % 1_000_000).otherwise(F.pmod(row, _salts(df, key, hot)))
-    return df.withColumn(SALT, salt.cast("int"))
+    salt = F.when(F.col(key).isNull(), row % 1_000_000).otherwise(F.pmod(row, F.coalesce(SHARES, F.lit(1))))
+    return hot.mark(df, key).withColumn(SALT, salt.cast("int")).drop(SHARES)
 
 
-def salt_replicate(df: DataFrame, key: str, hot: dict) -> DataFrame:
+def salt_replicate(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Other side: rows of hot keys are copied once per salt."""
-    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salts(df, key, hot) - 1)))
+    return hot.mark(df, key).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(SHARES, F.lit(1)) - 1))).drop(SHARES)
 
 
 def salted_join(
@@ -59,7 +73,7 @@ def salted_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    hot: dict | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` spread.
 

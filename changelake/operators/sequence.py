@@ -1,13 +1,12 @@
 """Neighbours in each key's ordered history, balanced for hot keys.
 
 ``Window.partitionBy(key)`` puts a key's whole history in one task, so a key
-holding a third of the rows makes one task do a third of the work. Here the
-few hot keys are cut into as many consecutive time ranges as the hottest
-needs tasks, at approximate quantiles of their order time; the window runs per
+holding a third of the rows makes one task do a third of the work. Here each
+hot key is cut into about as many consecutive time ranges as it holds tasks'
+shares, at approximate quantiles of its order time; the window runs per
 (key, chunk), and the rows at chunk edges take their neighbour from a
-boundary table holding one first and one last row per hot chunk (at most
-hot keys x chunks rows, broadcast). Other keys keep chunk 0 and are
-computed exactly as a plain window would.
+boundary table with a row for each chunk of a hot key. All hot keys together have
+fewer than four chunks for each task, so that table is broadcast. Other keys are computed exactly as a plain window would.
 
 Callers order by columns that make each row's position unique (for
 example, time then log position); rows equal in the order are copies.
@@ -17,26 +16,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from .joins import SHARES, HotKeys
+
 CHUNK = "__changelake_chunk"
+_LEVEL, _BOUNDS, _OWNER = "__changelake_level", "__changelake_bounds", "__changelake_owner"
+_OTHER = -1  # chunk of keys that are not hot
 
 
-def chunked(df: DataFrame, key: str, time_col: str, hot: dict | None) -> DataFrame:
-    """Add the chunk column: time range of a hot key's history, else 0."""
-    if not hot:
-        return df.withColumn(CHUNK, F.lit(0))
-    chunks = max(hot.values())
-    probs = [i / chunks for i in range(1, chunks)]
-    q = (
-        df.filter(F.col(key).isin([*hot]) & F.col(time_col).isNotNull())
-        .groupBy(key)
-        .agg(F.percentile_approx(time_col, probs, 1000).alias("__bounds"))
-    )
+def chunked(df: DataFrame, key: str, time_col: str, hot: HotKeys | None) -> DataFrame:
+    """Add the chunk column: the time range of a hot key's history from 0, or -1 for other keys."""
+    if hot is None or hot.table is None:
+        return df.withColumn(CHUNK, F.lit(_OTHER))
+    # Quantiles need constant fractions, so keys go by the power of two that covers their shares.
+    level = F.ceil(F.log2(SHARES)).cast("int")
+    marked = hot.mark(df, key).withColumn(_LEVEL, level).drop(SHARES)
+    levels = range(1, (hot.most - 1).bit_length() + 1)
+    bounds = [
+        F.percentile_approx(F.when(F.col(_LEVEL) == n, F.col(time_col)), [i / 2**n for i in range(1, 2**n)], max(1000, 4 * 2**n))
+        for n in levels
+    ]
+    q = marked.where(F.col(_LEVEL).isNotNull()).groupBy(F.col(key).alias(_OWNER)).agg(F.coalesce(*bounds).alias(_BOUNDS))
     t = F.col(time_col)
-    with_bounds = df.join(F.broadcast(q), key, "left")
-    idx = F.when(F.col("__bounds").isNull() | t.isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(F.array_distinct("__bounds"), lambda b: b <= t))
-    )
-    return with_bounds.withColumn(CHUNK, idx.cast("int")).drop("__bounds")
+    idx = F.when(F.col(_LEVEL).isNull(), _OTHER).when(t.isNull() | F.col(_BOUNDS).isNull(), 0)
+    idx = idx.otherwise(F.size(F.filter(F.array_distinct(_BOUNDS), lambda b: b <= t)))
+    with_bounds = marked.join(F.broadcast(q), F.col(key) == F.col(_OWNER), "left")
+    return with_bounds.withColumn(CHUNK, idx.cast("int")).drop(_BOUNDS, _LEVEL, _OWNER)
 
 
 def _payload(cols: list[str]) -> Column:
@@ -49,7 +53,7 @@ def neighbour(
     order: list[str],
     cols: list[str],
     direction: str = "next",
-    hot: dict | None = None,
+    hot: HotKeys | None = None,
     out: str = "__neighbour",
 ) -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the next (or previous) row of
@@ -60,11 +64,11 @@ def neighbour(
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
     step = F.lead if direction == "next" else F.lag
     d = d.withColumn(out, step(_payload(cols)).over(w))
-    if not hot:
+    if hot is None or hot.table is None:
         return d.drop(CHUNK)
     edge_row = F.struct(*[F.col(c) for c in order], _payload(cols).alias("p"))
     pick = F.min if direction == "next" else F.max
-    edges = d.filter(F.col(key).isin([*hot])).groupBy(key, CHUNK).agg(pick(edge_row).alias("__edge"))
+    edges = d.filter(F.col(CHUNK) != _OTHER).groupBy(key, CHUNK).agg(pick(edge_row).alias("__edge"))
     over_chunks = Window.partitionBy(key).orderBy(CHUNK)
     across = edges.select(key, CHUNK, step("__edge").over(over_chunks)["p"].alias("__across"))
     d = d.join(F.broadcast(across), [key, CHUNK], "left")
@@ -76,20 +80,20 @@ def carry_last(
     key: str,
     order: list[str],
     col: str,
-    hot: dict | None = None,
+    hot: HotKeys | None = None,
     out: str = "__carried",
 ) -> DataFrame:
     """Add ``out``: the last non-null ``col`` of the key at or before each row."""
     d = chunked(df, key, order[0], hot)
     w = Window.partitionBy(key, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn(out, F.last(col, ignorenulls=True).over(w))
-    if not hot:
+    if hot is None or hot.table is None:
         return d.drop(CHUNK)
     last_row = F.struct(*[F.col(c) for c in order], F.col(col).alias("v"))
-    tails = d.filter(F.col(key).isin([*hot]) & F.col(col).isNotNull()).groupBy(key, CHUNK).agg(F.max(last_row)["v"].alias("__tail"))
+    tails = d.filter((F.col(CHUNK) != _OTHER) & F.col(col).isNotNull()).groupBy(key, CHUNK).agg(F.max(last_row)["v"].alias("__tail"))
     before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_in = tails.select(key, (F.col(CHUNK) + 0).alias(CHUNK), F.col("__tail"))
-    chunk_ids = d.filter(F.col(key).isin([*hot])).select(key, CHUNK).distinct()
+    chunk_ids = d.filter(F.col(CHUNK) != _OTHER).select(key, CHUNK).distinct()
     seeded = chunk_ids.join(carry_in, [key, CHUNK], "left").select(key, CHUNK, F.last("__tail", ignorenulls=True).over(before).alias("__in"))
     d = d.join(F.broadcast(seeded), [key, CHUNK], "left")
     return d.withColumn(out, F.coalesce(F.col(out), F.col("__in"))).drop("__in", CHUNK)

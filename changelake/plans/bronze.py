@@ -8,6 +8,7 @@ the bronze folder back.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,7 +27,7 @@ from ..operators.changes import drop_tombstones
 from ..sources.lake import read_changes, read_table
 from ..sources.replay import files_per_slice, land_in_order
 from ..specs import ALL_TABLES, ORDERS
-from ..streaming.bronze import IngestPaths, await_all, bronze_ingest, change_stream_source, append_stream
+from ..streaming.bronze import WRITTEN, IngestPaths, append_stream, await_all, bronze_ingest, change_stream_source, replay_quarantine
 
 
 def registry(spark: SparkSession, root: str) -> Registry:
@@ -103,9 +104,13 @@ def ingest_tables(
     resolve_by: str = "latest",
     drop_fields: dict[str, tuple[str, ...]] | None = None,
     slices: int = 2,
+    reg: Registry | None = None,
 ) -> dict[str, IngestPaths]:
-    """Drain the topic tail of each table through its own bronze stream."""
-    reg = registry(spark, root)
+    """Drain the topic tail of each table through its own bronze stream.
+
+    ``reg`` holds the schemas that the streams know (default: all registered ones).
+    """
+    reg = reg or registry(spark, root)
     landed = land_topic_records(spark, root, f"{run}/landing", tables, slices)
     queries, paths = [], {}
     for t in tables:
@@ -179,6 +184,30 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     return out.select("topic", "partition", "offset", "reason", "value")
 
 
+def quarantine_replay(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """What becomes of records that arrived before their schema was registered.
+
+    The streams know the first version of each schema and quarantine the rest;
+    then all versions are registered and the quarantine is decoded again. One row
+    per record that was quarantined: recovered or kept.
+    """
+    run = run or S.new_run_dir(spark, "quarantine-replay")
+    tables = tuple(s.name for s in ALL_TABLES)
+    first = Registry.from_table(read_table(spark, root, "schema_versions").where("version = 1"))
+    paths = ingest_tables(spark, root, run, tables, resolve_by="header", reg=first)
+    return replay_tables(spark, registry(spark, root), paths)
+
+
+def replay_tables(spark: SparkSession, reg: Registry, paths: dict[str, IngestPaths]) -> DataFrame:
+    """Decode the quarantine of each table again; one row per record tried, with its outcome."""
+    with ThreadPoolExecutor(len(paths)) as pool:
+        tried = list(pool.map(lambda t: replay_quarantine(spark, reg, t, topic_of(t), paths[t]), paths))
+    outcome = F.when(F.col("disposition") == WRITTEN, "recovered").otherwise("kept").alias("outcome")
+    place = [F.col("record_partition").alias("partition"), F.col("record_offset").alias("offset")]
+    parts = [t.select("topic", *place, outcome, "op", F.col("source_lsn").alias("lsn"), "event_ts_ms") for t in tried]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quarantine_batch(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the quarantine: every undecodable non-null record."""
     parts = [quarantined(decode_topic(spark, root, s.name)) for s in ALL_TABLES]

@@ -26,7 +26,7 @@ from ..operators.gold import (
     join_shippings,
     wide_rows,
 )
-from ..operators.joins import hot_keys, salted_join
+from ..operators.joins import HotKeys, hot_keys, salted_join
 from ..sources.lake import Lake, read_changes, read_table
 from ..sources.snapshots import read_snapshot, write_snapshot
 from ..sources.warehouse import ParquetWarehouse
@@ -34,10 +34,10 @@ from ..specs import GOLD_NAMES, GOLD_SCHEMA, ITEMS, ORDERS
 from .silver import fresh_silver, read_current, read_silver, require_valid_snapshots
 
 
-_HOT: dict[tuple, dict] = {}
+_HOT: dict[tuple, HotKeys] = {}
 
 
-def _memo_hot(spark: SparkSession, root: str, table, column: str, alias: str) -> dict:
+def _memo_hot(spark: SparkSession, root: str, table, column: str, alias: str) -> HotKeys:
     """Hot keys of one column, remembered for the session.
 
     A stale list never changes a result (salting is exact for any list of
@@ -50,12 +50,12 @@ def _memo_hot(spark: SparkSession, root: str, table, column: str, alias: str) ->
     return _HOT[memo]
 
 
-def hot_order_ids(spark: SparkSession, root: str) -> dict:
+def hot_order_ids(spark: SparkSession, root: str) -> HotKeys:
     """Orders holding a large share of order-line events (spread in joins)."""
     return _memo_hot(spark, root, ITEMS, "after_order_id", "order_id")
 
 
-def hot_customer_ids(spark: SparkSession, root: str) -> dict:
+def hot_customer_ids(spark: SparkSession, root: str) -> HotKeys:
     """Customers holding a large share of order events (spread in joins)."""
     return _memo_hot(spark, root, ORDERS, "after_customer_id", "customer_id")
 
@@ -66,7 +66,7 @@ def gold_rows(
     current: dict[str, DataFrame] | None = None,
     orders: DataFrame | None = None,
     grain_keys: bool = False,
-    hot: tuple[dict, dict] | None = None,
+    hot: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
     """Fan-out rows of ``orders`` (default: every current order)."""
     cur = current or read_current(spark, root)
@@ -184,7 +184,7 @@ def gold_empty_guard(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(bool(has_new),)], "has_new boolean")
 
 
-def order_versions_any_change(cur: dict[str, DataFrame], hot_customers: list | None = None) -> DataFrame:
+def order_versions_any_change(cur: dict[str, DataFrame], hot_customers: HotKeys | None = None) -> DataFrame:
     """Current orders with ``updated_at`` raised to the newest change of the
     order, its lines, payments, shipments or customer (nulls ignored).
 

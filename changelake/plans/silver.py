@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 from .. import session as S
 from ..functions.time import epoch_ms_to_timestamp
-from ..operators.changes import current_images, flatten_after, keep_after_images, tag_table
-from ..sources.lake import Lake, read_changes
+from ..operators.changes import current_images, flatten_after, keep_after_images, tag_table, with_later_fields
+from ..sources.lake import Lake, read_changes, read_history
 from ..sources.snapshots import new_version, publish, read_snapshot, write_snapshot
 from ..specs import ALL_TABLES, BY_NAME, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SHIPPINGS, TableSpec
+from .bronze import ingest_tables
 
 
 def read_current(
@@ -82,6 +83,7 @@ def refresh_tables(
     key column is skipped with a reason and its old snapshot kept (with
     ``strict=True`` it fails the run). An error while writing fails the run.
     ``reader`` maps a table spec to its history (default: the lake's table).
+    Row fields that a history has beyond the table's known ones are kept.
 
     Each snapshot is one job: rows are written as a new version while an
     observed metric counts them; an empty result is discarded (the old
@@ -105,7 +107,7 @@ def refresh_tables(
         target = f"{out}/{s.snapshot_name}"
         version = new_version(target)
         seen = Observation(f"snapshot-{s.name}-{uuid.uuid4().hex[:6]}")
-        snapshot(changes, s).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+        snapshot(changes, with_later_fields(s, changes)).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
         rows = seen.get["rows"]
         if not rows:
             S.delete_own_path(spark, version)
@@ -126,6 +128,28 @@ def silver_refresh(spark: SparkSession, root: str, out: str | None = None) -> Da
     return refresh_tables(spark, root, out).select("table", "status", "rows")
 
 
+def customers_across_schemas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The customers snapshot from a history whose later files have a column that earlier ones lack.
+
+    The records still on the topic are ingested into the customers' bronze
+    folder first. The snapshot keeps the new column; a newer image without a
+    value replaces an older one with one.
+    """
+    out = out or S.new_run_dir(spark, "silver-schemas")
+    lake, ingested = Lake(root), ingest_tables(spark, root, out, (CUSTOMERS.name,), resolve_by="header")[CUSTOMERS.name]
+
+    def history(s: TableSpec) -> DataFrame:
+        stored = read_history(spark, lake.changes_path(s), lake.path(f"{s.change_table}_v2"))
+        return stored.unionByName(ingested.rows(spark), allowMissingColumns=True)
+
+    refresh_tables(spark, root, out, (CUSTOMERS,), strict=True, reader=history)
+    rows = read_snapshot(spark, f"{out}/{CUSTOMERS.snapshot_name}")
+    return rows.select(*[c for c in rows.columns if c not in _VERSION], *_VERSION)
+
+
+_VERSION = ("event_ts_ms", "updated_at")
+
+
 def silver_refresh_apply_deletes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Orders snapshot where keys whose newest event is a delete have no row."""
     out = out or S.new_run_dir(spark, "silver-deletes")

@@ -52,5 +52,10 @@ def read_changes(spark: SparkSession, root: str, table: str | TableSpec) -> Data
     return spark.read.parquet(Lake(root).changes_path(table))
 
 
+def read_history(spark: SparkSession, *paths: str) -> DataFrame:
+    """One history from files of several schema versions; a column that a file lacks reads as null."""
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(Lake(root).path(name))

@@ -17,8 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from .. import session as S
 from ..operators.bronze import Registry, decode_records, envelope_columns
 from ..operators.changes import drop_tombstones
+from ..sources.snapshots import read_snapshot, write_snapshot
 from ..specs import TOPIC_RECORD_SCHEMA
 
 
@@ -57,6 +59,7 @@ def change_stream_source(
 
 WRITTEN, QUARANTINED = "written", "quarantined"
 QUARANTINE_FIELDS = ("topic", "partition", "offset", "reason", "value")
+_PLACE = ["record_partition", "record_offset"]
 
 
 @dataclass
@@ -67,6 +70,10 @@ class IngestPaths:
     decoded change rows under ``written``, undecodable records (topic,
     partition, offset, reason, value) under ``quarantined``. Reading it
     through the sink log and filtering the partition gives either part.
+    Records that :func:`replay_quarantine` could decode later are a snapshot
+    inside the folder, each with its place in the topic: they count as written
+    and no longer as quarantined. Files written under older schema versions
+    read as null in columns added later.
     """
 
     root: str
@@ -84,17 +91,34 @@ class IngestPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/{self.table}"
 
+    @property
+    def recovered(self) -> str:
+        return f"{self.bronze}/_recovered"
+
     def _read(self, spark: SparkSession, disposition: str) -> DataFrame:
-        return spark.read.parquet(self.bronze).filter(F.col("disposition") == F.lit(disposition))
+        return spark.read.option("mergeSchema", "true").parquet(self.bronze).filter(F.col("disposition") == F.lit(disposition))
+
+    def recovered_rows(self, spark: SparkSession) -> DataFrame | None:
+        """Rows decoded from the quarantine, with their place in the topic; None before the first."""
+        return read_snapshot(spark, self.recovered) if S.path_exists(spark, self.recovered) else None
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """Decoded change rows, in bronze columns."""
         df = self._read(spark, WRITTEN)
-        return df.select(*[c for c in df.columns if c != "disposition" and not c.startswith("quarantine_")])
-
-    def quarantined(self, spark: SparkSession) -> DataFrame:
-        """Records that could not be decoded, with the first failed check."""
-        return self._read(spark, QUARANTINED).select(*[F.col(f"quarantine_{c}").alias(c) for c in QUARANTINE_FIELDS])
+        df = df.select(*[c for c in df.columns if c != "disposition" and not c.startswith("quarantine_")])
+        late = self.recovered_rows(spark)
+        if late is None:
+            return df
+        return df.unionByName(late.drop(*[c for c in _PLACE if c not in df.columns]), allowMissingColumns=True)
+
+    def quarantined(self, spark: SparkSession, delivery_time: bool = False) -> DataFrame:
+        """Records that could not be decoded, with the first failed check and, if asked for, their ``timestamp``."""
+        time = [F.col("kafka_ts").alias("timestamp")] if delivery_time else []
+        df = self._read(spark, QUARANTINED).select(*[F.col(f"quarantine_{c}").alias(c) for c in QUARANTINE_FIELDS], *time)
+        late = self.recovered_rows(spark)
+        if late is None:
+            return df
+        return df.join(late.select(*[F.col(c).alias(c.removeprefix("record_")) for c in _PLACE]), ["partition", "offset"], "left_anti").select(*df.columns)
 
 
 def bronze_rows(
@@ -148,6 +172,25 @@ def bronze_ingest(
     return [append_stream(out, paths.bronze, paths.checkpoint, available_now, partition_by=("disposition",))]
 
 
+def replay_quarantine(spark: SparkSession, registry: Registry, table: str, topic: str, paths: IngestPaths, resolve: str = "header") -> DataFrame:
+    """Decode one table's quarantined records again, and move those that now decode to its bronze rows.
+
+    Run it once schemas have been registered that the stream did not know. The
+    stream may go on meanwhile. A record's offset tells whether it has moved, and
+    all moves of a run show at once, so a run that fails or is repeated neither
+    loses nor repeats a record. Returns the records tried, in bronze columns with
+    ``topic``, ``record_partition``, ``record_offset`` and ``disposition``.
+    """
+    waiting = paths.quarantined(spark, delivery_time=True)
+    tried = bronze_rows(waiting, registry, table, topic, resolve, position=True).checkpoint()
+    found = tried.where(F.col("disposition") == WRITTEN)
+    found = found.drop("disposition", *[f"quarantine_{c}" for c in QUARANTINE_FIELDS])
+    if not found.isEmpty():
+        before = paths.recovered_rows(spark)
+        write_snapshot(spark, found if before is None else before.unionByName(found, allowMissingColumns=True), paths.recovered)
+    return tried.withColumn("topic", F.lit(topic))
+
+
 def append_stream(
     df: DataFrame, path: str, checkpoint: str, available_now: bool = True, partition_by: tuple[str, ...] = ()
 ) -> StreamingQuery:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import session as S
 from ..operators.changes import earliness, event_key
+from ..operators.joins import NOT_HOT, HotKeys
 from ..session import ship_package
 from ..specs import TableSpec
 
@@ -219,7 +220,7 @@ class OrderVersionedGold:
     spark: SparkSession
     folder: str
     compact_every: int = 8
-    hot: dict = field(default_factory=dict)
+    hot: HotKeys = NOT_HOT
 
     @property
     def pointer(self) -> str:
@@ -284,7 +285,7 @@ def gold_refresh(
     tables: tuple[TableSpec, ...],
     folder: str,
     checkpoint: str,
-    hot: tuple[dict, dict] = ({}, {}),
+    hot: tuple[HotKeys, HotKeys] = (NOT_HOT, NOT_HOT),
     available_now: bool = True,
     compact_every: int = 8,
 ) -> tuple[StreamingQuery, OrderVersionedGold]:

@@ -18,11 +18,17 @@ def skewed(spark):
 
 def test_no_task_gets_a_whole_hot_or_missing_key(skewed):
     hot = hot_keys(skewed, "k", tasks=30)
-    assert set(hot) == {7} and hot[7] >= 10
+    assert [r[0] for r in hot.table.collect()] == [7] and hot.most >= 10
     most = salt_spread(skewed, "k", hot).groupBy("k", SALT).count().agg(F.max("count")).first()[0]
     assert most <= 2 * 9_000 / 30
 
 
+def test_keys_are_found_at_any_number_of_tasks(skewed):
+    hot = hot_keys(skewed, "k", tasks=800_000)
+    assert hot.table.count() == 3_001 and hot.most > 300_000
+    assert hot_keys(skewed.where("id % 3 = 2"), "k", tasks=30).table is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(spark, skewed, how):
     other = spark.createDataFrame([(7, "a"), (7, "b"), (2, "c"), (None, "d")], "k long, v string")
