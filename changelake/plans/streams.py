@@ -13,6 +13,7 @@ from .. import session as S
 from ..sources.lake import read_changes
 from ..sources.replay import land_in_order, land_together, landed_stream
 from ..specs import ALL_TABLES, ORDERS, PAYMENTS, TableSpec, change_schema
+from ..streaming.alerts import unpaid_orders
 from ..streaming.bronze import append_stream, await_all
 from ..streaming.state import change_rate_windows, dedup_events, latest_state
 
@@ -63,6 +64,13 @@ def run_change_rate_windows(spark: SparkSession, landing: str, run: str) -> Data
     return spark.read.parquet(f"{run}/rates")
 
 
+def run_unpaid_orders(spark: SparkSession, landed: dict[str, str], run: str) -> DataFrame:
+    """Alerts for unpaid orders over landed order and payment changes; a second run goes on where the first stopped."""
+    orders, payments = (landed_stream(spark, landed[s.name], change_schema(s)) for s in (ORDERS, PAYMENTS))
+    await_all([append_stream(unpaid_orders(orders, payments), f"{run}/alerts", f"{run}/_checkpoint")])
+    return spark.read.parquet(f"{run}/alerts")
+
+
 def streaming_gold_refresh(spark: SparkSession, root: str, slices: int = 4, compact_every: int = 8) -> DataFrame:
     """The wide order table kept current from the five change streams.
 
