@@ -32,23 +32,25 @@ def _versions(spark: SparkSession, target: str) -> list[str]:
     return text.split()
 
 
-def publish(spark: SparkSession, target: str, version: str) -> None:
+def publish(spark: SparkSession, target: str, version: str, keep_last: bool = True) -> None:
     """Make ``version`` the snapshot that readers find.
 
-    The version before it stays for readers that have begun; an older one is
-    deleted if this run wrote it.
+    The version before it stays for readers that have begun, unless it must not be
+    read any more (``keep_last=False``). Versions that go are deleted if this run
+    wrote them.
     """
     old = _versions(spark, target)
-    S.write_text(spark, f"{target}/{_POINTER}", "\n".join([version.rsplit("/", 1)[1], *old[:1]]))
-    for name in old[1:]:
+    kept = old[:1] if keep_last else []
+    S.write_text(spark, f"{target}/{_POINTER}", "\n".join([version.rsplit("/", 1)[1], *kept]))
+    for name in old[len(kept) :]:
         S.delete_own_path(spark, f"{target}/{name}")
 
 
-def write_snapshot(spark: SparkSession, df: DataFrame, target: str) -> None:
+def write_snapshot(spark: SparkSession, df: DataFrame, target: str, keep_last: bool = True) -> None:
     """Replace the snapshot ``target`` with ``df``, which may read the old one."""
     version = new_version(target)
     df.write.mode("errorifexists").parquet(version)
-    publish(spark, target, version)
+    publish(spark, target, version, keep_last)
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
