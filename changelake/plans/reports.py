@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..functions.text import normalized
 from ..operators.changes import current_images, latest_per_key
 from ..operators.joins import salted_join
+from ..operators.ranking import dense_ranks
 from ..sources.lake import read_changes, read_table
 from ..specs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from .gold import hot_customer_ids, hot_order_ids
@@ -54,8 +55,7 @@ def report_product(spark: SparkSession, root: str) -> DataFrame:
     items = _current(spark, root, ITEMS, "ignore")
     live = salted_join(items, orders, "order_id", "left_semi", hot_order_ids(spark, root))
     g = live.groupBy("category", "item_name").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last())
-    return g.select("category", "item_name", "lines", "revenue", F.dense_rank().over(w).alias("rank"))
+    return dense_ranks(g.checkpoint(), "category", "revenue")
 
 
 def report_customer_geo(spark: SparkSession, root: str) -> DataFrame:
