@@ -6,8 +6,10 @@ Each counts runs of up to three words, and falls back on runs of bytes for how a
 word is spelled, so no script needs a vocabulary of its own. Losses are given per
 byte. Every n-gram of every document is counted, and the tables of counts grow
 with the corpus: they stay distributed. Documents are dealt into
-blocks; a block sends each of its distinct n-grams once, with its counts, and
-gets the corpus totals of just those n-grams back to score its documents.
+blocks, and n-grams into shards by ranges of their hashes. A block sends each
+shard one packed row: the sorted hashes of its distinct n-grams as differences,
+and their counts. The shard answers with the corpus totals alone, in the same
+order, and the block counts its n-grams again to know which they belong to.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import open_table, whole_text
@@ -28,13 +30,13 @@ WORDS = 3
 BLOCK_BYTES = 24 << 20
 _AT_A_TIME = 2_000_000  # bytes of text turned into n-grams at a time
 _SIZE = 48  # bits of a number that hold the n-gram; its order stands above them
-_WORD_GRAM = np.uint64(1 << 62)  # marks n-grams of words, which stand above those of bytes
+_SPARE = np.uint64(8)  # bits cut off hashes of n-grams, which keep 56
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # White space, letters and digits (all of them beyond ASCII), and the rest.
 _KIND = np.array([0 if chr(b).isspace() and b < 128 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.int8)
 
 
-def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
+def grams_of(texts: list[bytes], order: int = ORDER) -> np.ndarray:
     """One number per byte, made of it and the ``order - 1`` bytes before it, the latest lowest.
 
     Zeros stand for what precedes a text. Each text begins with one more number,
@@ -52,7 +54,7 @@ def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
 
 
 def word_grams(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where words start in the numbers of ``grams``, which of them are text starts, and n-grams by order.
+    """Where words start in the numbers of ``grams_of``, which of them are text starts, and n-grams by order.
 
     A word takes the white space before it along. The place before each text
     counts as a word, the context of its first one. Row ``n`` of the n-grams has
@@ -74,7 +76,7 @@ def word_grams(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.n
     number = np.zeros((words + 1, len(word)), np.uint64)
     for n in range(1, words + 1):
         number[n] = mixed(number[n - 1] * _FACTOR + np.where(place >= n - 1, np.roll(word, n - 1), np.uint64(0)) + np.uint64(n))
-    return starts, begins, (number >> np.uint64(2) | _WORD_GRAM).view(np.int64)
+    return starts, begins, number >> _SPARE
 
 
 def _of_order(number: np.ndarray, n: int) -> np.ndarray:
@@ -105,36 +107,25 @@ def count_grams(texts: pa.ChunkedArray, trusted: np.ndarray, order: int = ORDER)
     parts = [(np.zeros(0, np.int64),) * 3]
     for rows, batch in _batches(texts):
         of_trusted = np.repeat(trusted[rows], [len(t) + 1 for t in batch])
-        marked, n = np.unique(grams(batch, order) << 1 | of_trusted, return_counts=True)
+        marked, n = np.unique(grams_of(batch, order) << 1 | of_trusted, return_counts=True)
         parts.append((marked >> 1, n, n * (marked & 1)))
     longest = _summed(*(np.concatenate(p) for p in zip(*parts)))
     levels = [_summed(_of_order(longest[0], n), *longest[1:]) for n in range(order + 1)]
     return tuple(np.concatenate(p) for p in zip(*levels))
 
 
-def count_word_grams(texts: pa.ChunkedArray, trusted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct n-grams of words of all orders, with their counts in all texts and in trusted ones."""
-    parts = [(np.zeros(0, np.int64),) * 3]
-    for rows, batch in _batches(texts):
-        _, begins, number = word_grams(batch)
-        of_trusted = trusted[rows][np.cumsum(begins) - 1]
-        parts.append(_summed(number.ravel(), np.ones(number.size), np.tile(of_trusted, len(number))))
-    return _summed(*(np.concatenate(p) for p in zip(*parts)))
-
-
-def word_losses(spelled: np.ndarray, number: np.ndarray, keys: np.ndarray, counts: np.ndarray, smoothing: float = 5.0) -> np.ndarray:
+def word_losses(spelled: np.ndarray, counts: np.ndarray, smoothing: float = 5.0) -> np.ndarray:
     """Negative log2 probability of each word after the words before it.
 
     ``spelled`` has the losses of the words as strings of bytes, the lowest
-    order; the others are interpolated as in ``token_losses``.
+    order; the others are interpolated as in ``token_losses``. Row ``n`` of
+    ``counts`` has the count of each word's n-gram.
     """
-    loss, before = spelled, counts[np.searchsorted(keys, number[0])]
-    for n in range(1, len(number)):
-        own = counts[np.searchsorted(keys, number[n])]
+    loss = spelled
+    for before, own in zip(counts[:-1], counts[1:]):
         with np.errstate(divide="ignore"):
             gain = np.logaddexp2(np.log2(own / smoothing) + loss, 0)
         loss = loss - gain + np.log2(1 + np.roll(before, 1) / smoothing)
-        before = own
     return loss
 
 
@@ -154,6 +145,73 @@ def token_losses(number: np.ndarray, keys: np.ndarray, counts: np.ndarray, order
     return -np.log2(chance)
 
 
+class BlockGrams:
+    """The distinct n-grams of a block of texts, of bytes and of words, in the order of their hashes."""
+
+    def __init__(self, texts: pa.ChunkedArray, trusted: np.ndarray):
+        self.bytes, *counts = count_grams(texts, trusted)
+        order = np.argsort(self.bytes)
+        self.bytes, counts = self.bytes[order], [c[order] for c in counts]
+        parts = [word_grams(batch) for _, batch in _batches(texts)]
+        self.begins = np.concatenate([np.zeros(0, bool), *(b for _, b, _ in parts)])
+        self.words = np.concatenate([np.zeros((WORDS + 1, 0), np.uint64), *(n for *_, n in parts)], 1)
+        of_trusted = trusted[np.cumsum(self.begins) - 1].astype(np.uint64)
+        levels = [(self._hashed_bytes(), *counts)]
+        for number in self.words:
+            marked, n = np.unique(number << np.uint64(1) | of_trusted, return_counts=True)
+            levels.append((marked >> np.uint64(1), n, n * (marked & np.uint64(1)).astype(np.int64)))
+        self.hashes = np.unique(np.concatenate([k for k, *_ in levels]))
+        self.counts = np.zeros((2, len(self.hashes)))
+        for keys, *level in levels:
+            at = np.searchsorted(self.hashes, keys)
+            self.counts += [np.bincount(at, c, len(self.hashes)) for c in level]
+
+    def _hashed_bytes(self) -> np.ndarray:
+        return mixed(self.bytes.view(np.uint64) + np.uint64(1)) >> _SPARE  # 0 stands for the empty run of words
+
+    def of_bytes(self, totals: np.ndarray) -> np.ndarray:
+        """Totals of the n-grams of bytes, which ``bytes`` has in order."""
+        return totals[:, np.searchsorted(self.hashes, self._hashed_bytes())]
+
+    def of_words(self, totals: np.ndarray) -> np.ndarray:
+        """Totals of the n-grams that end in each word, by order."""
+        out = np.empty((len(totals), *self.words.shape), np.float32 if totals.max(initial=0) < 1 << 24 else float)
+        for n, number in enumerate(self.words):
+            found, place = np.unique(number, return_inverse=True)
+            out[:, n] = totals[:, np.searchsorted(self.hashes, found)][:, place]
+        return out
+
+
+_SENT = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("size", pa.int64()), ("grams", pa.binary()), ("n", pa.binary()), ("n_trusted", pa.binary())])
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed by the place of their bytes."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, size).T).view("<u8").ravel()
+
+
+def _rows(table: pa.Table, *columns: str) -> list[list[np.ndarray]]:
+    """The packed columns of a table, row by row."""
+    return [[unpack(r[c], r["size"]) for c in columns] for r in table.select(["size", *columns]).to_pylist()]
+
+
+def shard_totals(table: pa.Table) -> pa.Table:
+    """Adds up what the blocks sent to a shard, and answers each block in its own order."""
+    sent = [(np.cumsum(steps, dtype=np.uint64), n, of_trusted) for steps, n, of_trusted in _rows(table, "grams", "n", "n_trusted")]
+    found, place = np.unique(np.concatenate([s[0] for s in sent]), return_inverse=True)
+    ends = np.cumsum([len(s[0]) for s in sent])[:-1]
+    out = table.drop_columns(["grams"])
+    for i, name in ((1, "n"), (2, "n_trusted")):
+        totals = np.bincount(place, np.concatenate([s[i] for s in sent]), len(found))[place]
+        out = out.set_column(out.schema.get_field_index(name), name, pa.array(map(pack, np.split(totals, ends)), pa.binary()))
+    return out
+
+
 def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Losses per token of every document under models of trusted texts and of all texts.
 
@@ -174,37 +232,40 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: i
     known = trusted.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     known = known.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(None).cast("string")), F.lit(blocks)).alias("block"))
 
-    def count(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        ids = right["doc_id"].combine_chunks()
-        is_trusted = np.array(pc.is_in(left["doc_id"], value_set=ids), np.int64)
-        both = count_grams(left["text"], is_trusted), count_word_grams(left["text"], is_trusted)
-        gram, n, n_trusted = (np.concatenate(c) for c in zip(*both))
-        return pa.table({"block": np.full(len(gram), key[0].as_py()), "gram": gram, "n": n, "n_trusted": n_trusted})
-
-    counted = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(count, "block long, gram long, n long, n_trusted long")
-    # One row per block and n-gram, so even the commonest one makes a small window.
-    same = Window.partitionBy("gram")
-    totals = counted.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("n_trusted").over(same).alias("n_trusted"))
+    def send(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        is_trusted = np.array(pc.is_in(left["doc_id"], value_set=right["doc_id"].combine_chunks()), np.int64)
+        grams = BlockGrams(left["text"], is_trusted)
+        shard = (grams.hashes >> np.uint64(24)).astype(np.int64) * blocks >> 32
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=blocks))
+        rows = [
+            {"block": key[0].as_py(), "shard": int(shard[a]), "size": b - a, "grams": pack(np.diff(grams.hashes[a:b], prepend=np.uint64(0)))}
+            | {name: pack(c[a:b]) for name, c in zip(("n", "n_trusted"), grams.counts)}
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())
+        ]
+        return pa.Table.from_pylist(rows, _SENT)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("gram")
-        keys = right["gram"].to_numpy()
-        longest = keys[slice(*np.searchsorted(keys, (ORDER << _SIZE, ORDER + 1 << _SIZE)))] & ((1 << _SIZE) - 1)
-        counts = [right[c].to_numpy().astype(float) for c in ("n_trusted", "n")]
-        losses = [token_losses(longest, keys, c) for c in counts]
-        lengths, sums = np.zeros(left.num_rows, np.int64), np.zeros((2, left.num_rows))
-        for rows, batch in _batches(left["text"]):
-            lengths[rows] = [len(t) for t in batch]
-            place = np.searchsorted(longest, grams(batch))
-            words, begins, number = word_grams(batch)
-            for total, loss, count in zip(sums, losses, counts):
-                each = word_losses(np.add.reduceat(loss[place], words), number, keys, count)
-                each[begins] = 0  # the place before the text is no token
-                total[rows] = np.add.reduceat(each, np.flatnonzero(begins))
-        empty = lengths == 0
-        near, far = (pa.array(s / np.maximum(lengths, 1), mask=empty) for s in sums)
+        grams = BlockGrams(left["text"], np.zeros(left.num_rows, np.int64))
+        totals = np.concatenate([np.zeros((2, 0)), *_rows(right.sort_by("shard"), "n_trusted", "n")], 1)
+        of_bytes, of_words = grams.of_bytes(totals), grams.of_words(totals)
+        longest = grams.bytes[slice(*np.searchsorted(grams.bytes, (ORDER << _SIZE, ORDER + 1 << _SIZE)))] & ((1 << _SIZE) - 1)
+        losses = [token_losses(longest, grams.bytes, c) for c in of_bytes]
+        spelled = [np.zeros((2, 0))]
+        for _, batch in _batches(left["text"]):
+            place, starts = np.searchsorted(longest, grams_of(batch)), word_grams(batch)[0]
+            spelled.append(np.stack([np.add.reduceat(loss[place], starts) for loss in losses]))
+        first = np.flatnonzero(grams.begins)
+        sums = []
+        for lowest, counts in zip(np.concatenate(spelled, 1), of_words):
+            each = word_losses(lowest, counts)
+            each[first] = 0  # the place before the text is no token
+            sums.append(np.add.reduceat(each, first) if len(first) else each)
+        lengths = pc.binary_length(left["text"]).to_numpy().astype(np.int64)
+        near, far = (pa.array(s / np.maximum(lengths, 1), mask=lengths == 0) for s in sums)
         return pa.table({"doc_id": left["doc_id"], "n_tokens": lengths, "target_loss": near, "background_loss": far})
 
+    sent = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(send, "block long, shard long, size long, grams binary, n binary, n_trusted binary")
+    totals = sent.groupBy("shard").applyInArrow(shard_totals, "block long, shard long, size long, n binary, n_trusted binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = texts.groupBy("block").cogroup(totals.groupBy("block"))
     return scored.applyInArrow(score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")

@@ -1,6 +1,7 @@
 """Classifiers by their accuracy on rows kept out of the fit; all texts are made up."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm.common import held_out
-from changelake.llm.domain_selection import count_grams, cross_entropy_difference, grams, token_losses
+from changelake.llm.domain_selection import count_grams, cross_entropy_difference, grams_of, token_losses
 from changelake.llm.quality import fit_on_training_rows, isotonic, quality_score
 from changelake.llm.toxicity import fit_toxicity, toxicity_score
 from tests.llm.conftest import invented_words
@@ -70,7 +71,7 @@ def test_losses_are_those_of_interpolated_counts():
         return (own + 5 * lower) / (sum(e.endswith(context) for e in ends) + 5)
 
     for counts, some in ((n, padded), (of_trusted, [padded[0], padded[3]])):
-        losses = token_losses(grams(texts), keys[order], counts[order].astype(float))
+        losses = token_losses(grams_of(texts), keys[order], counts[order].astype(float))
         each = [(t[i - 4 : i], t[i : i + 1]) for t in padded for i in range(4, len(t))]
         tokens = [j for j, t in enumerate(i for t in padded for i in range(4, len(t))) if t > 4]
         assert np.allclose(losses[tokens], [-np.log2(chance(some, *each[j])) for j in tokens])
@@ -110,3 +111,51 @@ def test_word_order_reaches_the_score(spark):
     losses = cross_entropy_difference(docs, docs.where("doc_id % 2 = 1 and doc_id < 200")).where("doc_id >= 200").collect()
     score = {r["doc_id"]: r["target_loss"] - r["background_loss"] for r in losses}
     assert max(s for i, s in score.items() if i % 2) < min(s for i, s in score.items() if i % 2 == 0)
+
+
+def test_word_losses_equal_a_count_by_hand(spark):
+    r, names = random.Random(5), ["ant", "bee", "cow", "dog"]
+    texts = [" ".join(r.choice(names) for _ in range(r.randint(1, 12))) for _ in range(30)]
+    rows, trusted = list(enumerate(texts)), set(range(0, 30, 3))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {x["doc_id"]: tuple(x)[1:] for x in cross_entropy_difference(docs, docs.where("doc_id % 3 = 0"), block_bytes=300).collect()}
+
+    def words(t):
+        return re.findall(" ?[a-z]+", t)
+
+    for which, some in ((1, [t for i, t in rows if i in trusted]), (2, texts)):
+        spelled = {}
+        for i, text in rows:
+            loss = 0
+            chars, at = ["\0"] * 4 + list(text), 4
+            for k, word in enumerate(words(text)):
+                lowest = 1.0
+                for c in word:
+                    key = (*chars[at - 4 : at], c)
+                    if key not in spelled:
+                        spelled[key] = byte_chance(some, key)
+                    lowest *= spelled[key]
+                    at += 1
+                loss -= np.log2(word_chance([["^", *words(t)] for t in some], ["^", *words(text)], k + 1, lowest))
+            assert np.isclose(got[i][which], loss / len(text))
+
+
+def byte_chance(some, run):
+    padded = ["\0" * 5 + t for t in some]
+    p = 1 / 256
+    for n in range(1, 6):
+        own, before = "".join(run[5 - n :]), "".join(run[5 - n : 4])
+        ends = lambda x: sum(t[: i + 1].endswith(x) for t in padded for i in range(4, len(t)))
+        p = (ends(own) + 5 * p) / (ends(before) + 5)
+    return p
+
+
+def word_chance(some, text, k, lowest):
+    """The chance of word ``k`` after those before it; "^" stands before each text."""
+    count = lambda run: sum(t[i + 1 - len(run) : i + 1] == run for t in some for i in range(len(run) - 1 if run else 0, len(t)))
+    p = lowest
+    for n in range(1, min(3, k + 1) + 1):
+        p = (count(text[k - n + 1 : k + 1]) + 5 * p) / (count(text[k - n + 1 : k]) + 5)
+    if k == 1:  # what stands two words before the first one is the same for all
+        p = (count(text[:2]) + 5 * p) / (count(text[:1]) + 5)
+    return p
