@@ -27,10 +27,9 @@ from .shingles import mixed
 
 ORDER = 5
 WORDS = 3
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 _AT_A_TIME = 2_000_000  # bytes of text turned into n-grams at a time
 _SIZE = 48  # bits of a number that hold the n-gram; its order stands above them
-_SPARE = np.uint64(8)  # bits cut off hashes of n-grams, which keep 56
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # White space, letters and digits (all of them beyond ASCII), and the rest.
 _KIND = np.array([0 if chr(b).isspace() and b < 128 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.int8)
@@ -76,7 +75,7 @@ def word_grams(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.n
     number = np.zeros((words + 1, len(word)), np.uint64)
     for n in range(1, words + 1):
         number[n] = mixed(number[n - 1] * _FACTOR + np.where(place >= n - 1, np.roll(word, n - 1), np.uint64(0)) + np.uint64(n))
-    return starts, begins, number >> _SPARE
+    return starts, begins, number
 
 
 def _of_order(number: np.ndarray, n: int) -> np.ndarray:
@@ -114,11 +113,11 @@ def count_grams(texts: pa.ChunkedArray, trusted: np.ndarray, order: int = ORDER)
     return tuple(np.concatenate(p) for p in zip(*levels))
 
 
-def word_losses(spelled: np.ndarray, counts: np.ndarray, smoothing: float = 5.0) -> np.ndarray:
+def word_losses(spelled: np.ndarray, counts: list[np.ndarray], smoothing: float = 5.0) -> np.ndarray:
     """Negative log2 probability of each word after the words before it.
 
     ``spelled`` has the losses of the words as strings of bytes, the lowest
-    order; the others are interpolated as in ``token_losses``. Row ``n`` of
+    order; the others are interpolated as in ``token_losses``. Entry ``n`` of
     ``counts`` has the count of each word's n-gram.
     """
     loss = spelled
@@ -145,41 +144,70 @@ def token_losses(number: np.ndarray, keys: np.ndarray, counts: np.ndarray, order
     return -np.log2(chance)
 
 
-class BlockGrams:
-    """The distinct n-grams of a block of texts, of bytes and of words, in the order of their hashes."""
-
-    def __init__(self, texts: pa.ChunkedArray, trusted: np.ndarray):
-        self.bytes, *counts = count_grams(texts, trusted)
-        order = np.argsort(self.bytes)
-        self.bytes, counts = self.bytes[order], [c[order] for c in counts]
-        parts = [word_grams(batch) for _, batch in _batches(texts)]
-        self.begins = np.concatenate([np.zeros(0, bool), *(b for _, b, _ in parts)])
-        self.words = np.concatenate([np.zeros((WORDS + 1, 0), np.uint64), *(n for *_, n in parts)], 1)
-        of_trusted = trusted[np.cumsum(self.begins) - 1].astype(np.uint64)
-        levels = [(self._hashed_bytes(), *counts)]
-        for number in self.words:
-            marked, n = np.unique(number << np.uint64(1) | of_trusted, return_counts=True)
-            levels.append((marked >> np.uint64(1), n, n * (marked & np.uint64(1)).astype(np.int64)))
-        self.hashes = np.unique(np.concatenate([k for k, *_ in levels]))
-        self.counts = np.zeros((2, len(self.hashes)))
-        for keys, *level in levels:
-            at = np.searchsorted(self.hashes, keys)
-            self.counts += [np.bincount(at, c, len(self.hashes)) for c in level]
-
-    def _hashed_bytes(self) -> np.ndarray:
-        return mixed(self.bytes.view(np.uint64) + np.uint64(1)) >> _SPARE  # 0 stands for the empty run of words
-
-    def of_bytes(self, totals: np.ndarray) -> np.ndarray:
-        """Totals of the n-grams of bytes, which ``bytes`` has in order."""
-        return totals[:, np.searchsorted(self.hashes, self._hashed_bytes())]
-
-    def of_words(self, totals: np.ndarray) -> np.ndarray:
-        """Totals of the n-grams that end in each word, by order."""
-        out = np.empty((len(totals), *self.words.shape), np.float32 if totals.max(initial=0) < 1 << 24 else float)
-        for n, number in enumerate(self.words):
-            found, place = np.unique(number, return_inverse=True)
-            out[:, n] = totals[:, np.searchsorted(self.hashes, found)][:, place]
-        return out
+def hash_bits(size: int) -> int:
+    """Bits of a hash with which fewer than one in a thousand n-grams of ``size`` bytes of text share theirs."""
+    return min(63, max(40, size.bit_length() + 9))
+
+
+def _hashed_bytes(keys: np.ndarray, bits: int) -> np.ndarray:
+    return mixed(keys.view(np.uint64) + np.uint64(1)) >> np.uint64(64 - bits)  # 0 is the empty run of words
+
+
+def _block_words(texts: pa.ChunkedArray, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which words of a block stand for text starts, and for each order the hash of the n-gram ending in each word."""
+    begins, numbers = [np.zeros(0, bool)], [[np.zeros(0, np.uint64)] for _ in range(WORDS)]
+    for _, batch in _batches(texts):
+        _, begin, number = word_grams(batch)
+        begins.append(begin)
+        for held, row in zip(numbers, number[1:]):
+            held.append(row >> np.uint64(64 - bits))
+    return np.concatenate(begins), [np.concatenate(numbers.pop(0)) for _ in range(WORDS)]
+
+
+def _distinct(hashes: list[np.ndarray]) -> np.ndarray:
+    """Sorted distinct hashes, always with the empty run; a sort takes less time and memory than np.unique's hash table."""
+    found = np.sort(np.concatenate([np.zeros(1, np.uint64), *hashes]))
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
+def block_counts(texts: pa.ChunkedArray, trusted: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of a block's n-grams, of bytes and of words, and their counts in all texts and in trusted ones."""
+    keys, *counts = count_grams(texts, trusted)
+    begins, words = _block_words(texts, bits)
+    of_trusted = trusted[np.cumsum(begins) - 1].astype(np.uint64)
+    levels = [(_hashed_bytes(keys, bits), *counts), (np.zeros(1, np.uint64), [len(of_trusted)], [of_trusted.sum()])]
+    while words:
+        marked, n = np.unique(words.pop() << np.uint64(1) | of_trusted, return_counts=True)
+        levels.append((marked >> np.uint64(1), n, n * (marked & np.uint64(1)).astype(np.int64)))
+    hashes = _distinct([k for k, *_ in levels])
+    totals = np.zeros((2, len(hashes)), np.uint32)
+    for keys, *level in levels:
+        at = np.searchsorted(hashes, keys)
+        for total, count in zip(totals, level):
+            np.add.at(total, at, np.asarray(count, np.uint32))
+    return hashes, totals
+
+
+def block_losses(texts: pa.ChunkedArray, totals: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Summed losses of each text of a block; ``totals`` has a row for each model, in the order of ``block_counts``."""
+    keys = np.sort(count_grams(texts, np.zeros(len(texts), np.int64))[0])
+    begins, words = _block_words(texts, bits)
+    words = [np.unique(number, return_inverse=True) for number in words]
+    hashes = _distinct([_hashed_bytes(keys, bits), *(found for found, _ in words)])
+    of_bytes = totals[:, np.searchsorted(hashes, _hashed_bytes(keys, bits))]
+    longest = keys[slice(*np.searchsorted(keys, (ORDER << _SIZE, ORDER + 1 << _SIZE)))] & ((1 << _SIZE) - 1)
+    losses, spelled = [token_losses(longest, keys, c) for c in of_bytes], [np.zeros((len(totals), 0))]
+    for _, batch in _batches(texts):
+        place = pc.index_in(pa.array(grams_of(batch)), value_set=pa.array(longest)).to_numpy()
+        starts = word_grams(batch)[0]
+        spelled.append(np.stack([np.add.reduceat(loss[place], starts) for loss in losses]))
+    first, at, sums = np.flatnonzero(begins), [np.searchsorted(hashes, found) for found, _ in words], []
+    for total, lowest in zip(totals, np.concatenate(spelled, 1)):
+        counts = [np.full(len(begins), total[0]), *(total[a][place] for a, (_, place) in zip(at, words))]
+        each = word_losses(lowest, counts)
+        each[first] = 0  # the place before the text is no token
+        sums.append(np.add.reduceat(each, first) if len(first) else each)
+    return tuple(sums)
 
 
 _SENT = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("size", pa.int64()), ("grams", pa.binary()), ("n", pa.binary()), ("n_trusted", pa.binary())])
@@ -225,7 +253,7 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: i
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    blocks = size // block_bytes + 1
+    blocks, bits = size // block_bytes + 1, hash_bits(size)
     # Rows without an id are dealt by their text.
     block = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks)).alias("block")
     texts = texts.select("doc_id", "text", block)
@@ -234,32 +262,19 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: i
 
     def send(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         is_trusted = np.array(pc.is_in(left["doc_id"], value_set=right["doc_id"].combine_chunks()), np.int64)
-        grams = BlockGrams(left["text"], is_trusted)
-        shard = (grams.hashes >> np.uint64(24)).astype(np.int64) * blocks >> 32
+        hashes, counts = block_counts(left["text"], is_trusted, bits)
+        shard = (hashes >> np.uint64(bits - 32)).astype(np.int64) * blocks >> 32
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=blocks))
         rows = [
-            {"block": key[0].as_py(), "shard": int(shard[a]), "size": b - a, "grams": pack(np.diff(grams.hashes[a:b], prepend=np.uint64(0)))}
-            | {name: pack(c[a:b]) for name, c in zip(("n", "n_trusted"), grams.counts)}
+            {"block": key[0].as_py(), "shard": int(shard[a]), "size": b - a, "grams": pack(np.diff(hashes[a:b], prepend=np.uint64(0)))}
+            | {name: pack(c[a:b]) for name, c in zip(("n", "n_trusted"), counts)}
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())
         ]
         return pa.Table.from_pylist(rows, _SENT)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        grams = BlockGrams(left["text"], np.zeros(left.num_rows, np.int64))
         totals = np.concatenate([np.zeros((2, 0)), *_rows(right.sort_by("shard"), "n_trusted", "n")], 1)
-        of_bytes, of_words = grams.of_bytes(totals), grams.of_words(totals)
-        longest = grams.bytes[slice(*np.searchsorted(grams.bytes, (ORDER << _SIZE, ORDER + 1 << _SIZE)))] & ((1 << _SIZE) - 1)
-        losses = [token_losses(longest, grams.bytes, c) for c in of_bytes]
-        spelled = [np.zeros((2, 0))]
-        for _, batch in _batches(left["text"]):
-            place, starts = np.searchsorted(longest, grams_of(batch)), word_grams(batch)[0]
-            spelled.append(np.stack([np.add.reduceat(loss[place], starts) for loss in losses]))
-        first = np.flatnonzero(grams.begins)
-        sums = []
-        for lowest, counts in zip(np.concatenate(spelled, 1), of_words):
-            each = word_losses(lowest, counts)
-            each[first] = 0  # the place before the text is no token
-            sums.append(np.add.reduceat(each, first) if len(first) else each)
+        sums = block_losses(left["text"], totals, bits)
         lengths = pc.binary_length(left["text"]).to_numpy().astype(np.int64)
         near, far = (pa.array(s / np.maximum(lengths, 1), mask=lengths == 0) for s in sums)
         return pa.table({"doc_id": left["doc_id"], "n_tokens": lengths, "target_loss": near, "background_loss": far})
