@@ -1,9 +1,11 @@
 """Licences of files: texts compared with known licences, then inherited by folder.
 
-A text that speaks of a licence is compared as a whole with full licence texts
-and standard headers, and so is each run of its paragraphs that do; the closest
-one decides. Only if none is close do single sentences count, against short
-notices, and a bare reservation of rights comes last. Texts are compared by the
+An SPDX tag names the licence itself. Without one, a text that speaks of a licence
+is compared as a whole with full licence texts and standard headers, and so is each
+run of its paragraphs that do; the closest one decides. Only if none is close do
+single sentences count, against short notices, and a bare reservation of rights
+comes last. Licences share most of their words, so the words that name one must
+agree as well: a text close to a known licence but under another name is neither. Texts are compared by the
 cosine of sparse TF-IDF vectors, weighted by how many files in the whole corpus
 hold a term where they speak of a licence. A file without a licence of its own
 takes that of the nearest folder above it that has a licence file.
@@ -77,15 +79,15 @@ not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.
 # Short notices in common use, several per licence where wordings differ.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -93,11 +95,30 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
 )
+# Words that name a licence. Those of them that a notice has must be in a sentence taken for it.
+NAMES = {
+    "Apache-2.0": "apache 2.0",
+    "MIT": "mit",
+    "BSD-3-Clause": "bsd",
+    "GPL-3.0": "gnu general 3",
+    "GPL-2.0": "gnu general 2",
+    "LGPL-3.0": "gnu lesser 3",
+    "LGPL-2.1": "gnu lesser 2.1",
+    "AGPL-3.0": "gnu affero 3",
+    "MPL-2.0": "mozilla 2.0",
+    "CC-BY-4.0": "cc by creative commons attribution 4.0",
+    "CC-BY-SA-4.0": "cc by sa 4.0",
+    "CC-BY-NC-4.0": "cc by nc 4.0",
+    "CC0-1.0": "cc0 1.0",
+}
 RESERVED = (("Proprietary", "All rights reserved"),)
 _CUES = ("licen", "copyright", "all rights reserved", "public domain", "permission is hereby", "redistribution and use")
 _SENTENCE = re.compile(r"(?<=[.!?;])\s+|\n+")
 _BREAK = re.compile(r"\n(?:[^\w\n]*\n)+")  # lines of comment marks alone part paragraphs too
 _TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+)*)", re.I)
+_LATER = re.compile(r"(?:-only|-or-later|\+)(?= |$)")
+_NOT_NAMED = ("NONE", "NOASSERTION")
 _LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright|notice)s?([._-].*)?$"
 
 
@@ -133,6 +154,27 @@ def terms(notice: str) -> list[str]:
     return _TERM.findall(notice.lower())
 
 
+def tagged(text: str) -> str | None:
+    """The licence that a text's first SPDX tag names, without its remark on later versions."""
+    tag = _TAG.search(text)
+    return _LATER.sub("", tag[1]) if tag and tag[1].upper() not in _NOT_NAMED else None
+
+
+def public_licence(words: list[str]) -> str | None:
+    """Which public licence a text names first, such as ``mozilla`` or ``affero general``."""
+    for i in range(1, len(words) - 1):
+        if words[i] == "public" and words[i + 1] in ("license", "licence"):
+            return " ".join(words[i - 2 : i]) if words[i - 1] == "general" else words[i - 1]
+    return None
+
+
+def same_name(name: str, known: str, found: str) -> bool:
+    """Whether a text has the words that name the licence in the known wording."""
+    words, wording = terms(found), terms(known)
+    asked = public_licence(wording)
+    return (asked is None or asked == public_licence(words)) and {*terms(NAMES.get(name, ""))} & {*wording} <= {*words}
+
+
 class TemplateIndex:
     """TF-IDF vectors of known licences.
 
@@ -145,7 +187,7 @@ class TemplateIndex:
         known = Counter(t for _, text in texts + HEADERS + NOTICES + RESERVED for t in set(terms(text)))
         total += len(texts + HEADERS + NOTICES + RESERVED)
         self.weights = {t: 1 + math.log((total + 1) / (n + seen.get(t, 0) + 1)) for t, n in known.items()}
-        self.whole, self.short, self.last = ([(n, self.vector(t)) for n, t in k] for k in (texts + HEADERS, NOTICES, RESERVED))
+        self.whole, self.short, self.last = ([(n, t, self.vector(t)) for n, t in k] for k in (texts + HEADERS, NOTICES, RESERVED))
 
     def vector(self, text: str) -> dict[str, float]:
         """Unit vector of a text. Terms of no licence, such as names of holders, have the least weight."""
@@ -153,17 +195,19 @@ class TemplateIndex:
         norm = math.sqrt(sum(w * w for w in weights.values())) or 1.0
         return {t: w / norm for t, w in weights.items()}
 
-    def _closest(self, found: list[str], known: list[tuple[str, dict[str, float]]], least: float) -> tuple[str, float] | None:
-        """Licence and cosine of the closest pair; ties go to the first name."""
-        vectors = [self.vector(f) for f in found]
-        scores = [(-sum(w * v.get(t, 0.0) for t, w in licence.items()), name) for name, licence in known for v in vectors]
-        score, name = min(scores, default=(0.0, ""))
-        return (name, -score) if -score >= least else None
+    def _closest(self, found: list[str], known: list[tuple[str, str, dict[str, float]]], least: float) -> tuple[str, float] | None:
+        """Licence and cosine of the closest pair under the same name; ties go to the first name."""
+        vectors = [(f, self.vector(f)) for f in found]
+        scores = [(-sum(w * v.get(t, 0.0) for t, w in licence.items()), name, text, f) for name, text, licence in known for f, v in vectors]
+        close = sorted(s for s in scores if -s[0] >= least)
+        return next(((name, -score) for score, name, text, f in close if same_name(name, text, f)), None)
 
     def licence(self, text: str) -> tuple[str, float] | None:
         """The licence that a text is or names, and the cosine that decided."""
         if not _speaks_of_licence(text):
             return None
+        if name := tagged(text):
+            return name, 1.0
         sentences = notices(text)
         return (
             self._closest([text, *passages(text)], self.whole, WHOLE_MATCH)

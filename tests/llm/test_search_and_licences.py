@@ -1,7 +1,9 @@
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from changelake.llm.licenses import file_licences, full_texts
+from changelake.llm.licenses import HEADERS, NOTICES, RESERVED, TemplateIndex, file_licences, full_texts
 from changelake.llm.top_k import exact_top_k, scaled
 
 BSD = """\
@@ -127,3 +129,26 @@ def test_whole_texts_and_headers_decide_before_single_lines(spark):
     many = spark.range(100, 3000).select("id", F.lit("apache/x.py"), F.lit(APACHE_HEADER))
     found = file_licences(table.unionAll(many)).groupBy("licence").count().collect()
     assert {r["licence"]: r["count"] for r in found} == {"BSD-3-Clause": 2, "Apache-2.0": 2901, "GPL-3.0": 1, "GPL-2.0": 2, "Proprietary": 1}
+
+
+def test_licences_go_by_their_names():
+    whole = dict(full_texts())
+    index = TemplateIndex({}, 0, full_texts())
+    affero = re.sub("(?i)gnu general public", "GNU Affero General Public", whole["GPL-3.0"])
+    cases = {
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "/* SPDX-License-Identifier: (MIT OR GPL-2.0+) */": "MIT OR GPL-2.0",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "SPDX-License-Identifier: Proprietary": "Proprietary",
+        "SPDX-License-Identifier: NOASSERTION": None,
+        "Licensed under the Eclipse Public License, Version 2.0": None,
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        affero: "AGPL-3.0",
+    }
+    found = {text[:60]: index.licence(text) for text in cases}
+    assert {k: v and v[0] for k, v in found.items()} == {text[:60]: name for text, name in cases.items()}
+    assert all(index.licence(text)[0] == name for name, text in whole.items())
+    assert all(index.licence(text)[0] == name for name, text in HEADERS + NOTICES + RESERVED)
