@@ -82,32 +82,18 @@ def approx_changed_keys_per_day(spark: SparkSession, root: str, lg_k: int = 14)
     return g.select("table", "day", F.hll_sketch_estimate("sk").cast("bigint").alias("keys"))
 
 
-def approx_hot_keys(spark: SparkSession, root: str, share: float = 0.01, candidate_support: float = 0.004) -> DataFrame:
-    """Keys holding more than ``share`` of a table's change rows.
+def approx_hot_keys(spark: SparkSession, root: str, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Keys holding more than ``share`` of a table's change rows, with estimated counts.
 
-    Candidates come from a one-pass frequent-items summary (bounded memory
-    per task, no shuffle); their rows are then counted exactly, so the
-    reported counts are exact and no key below the threshold is returned.
+    One frequent-items summary per table and task, so a single pass finds them
+    all. Estimates are off by a few rows in ``tracked`` at most; keys that may
+    just reach the share are returned too.
     """
-    parts = []
-    for s in ALL_TABLES:
-        ch = read_changes(spark, root, s).select(event_key(s).alias("key"))
-        n = ch.count()
-        if n == 0:
-            continue
-        found = ch.stat.freqItems(["key"], candidate_support).collect()[0][0]
-        cands = [k for k in found if k is not None]
-        keep = F.col("key").isin(cands) if cands else F.lit(False)
-        if len(cands) < len(found):
-            keep = keep | F.col("key").isNull()
-        counts = ch.filter(keep).groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(counts.filter(F.col("rows") > F.lit(share * n)).select(F.lit(s.name).alias("table"), "key", "rows"))
-    if not parts:
-        return spark.createDataFrame([], "table string, key bigint, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    most = F.expr(f"approx_top_k(key, {int(2 / share)}, {tracked})")
+    keyed = all_changes(spark, root, cols=("table",), with_key=True)
+    found = keyed.groupBy("table").agg(F.count(F.lit(1)).alias("n"), most.alias("top"))
+    each = found.select("table", "n", F.explode("top").alias("k")).select("table", "n", F.col("k.item").alias("key"), F.col("k.count").alias("rows"))
+    return each.where(F.col("rows") > (share - 10 / tracked) * F.col("n")).drop("n")
 
 
 def routed_changes(spark: SparkSession, root: str, include: tuple[str, ...] = ("public.orders", "public.items"), prefix: str = "shopdb") -> DataFrame:

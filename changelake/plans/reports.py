@@ -80,7 +80,8 @@ def customer_revenue_ranking(spark: SparkSession, root: str, top: int = 100) ->
     o = _current(spark, root, ORDERS, "apply").filter(F.col("customer_id").isNotNull())
     per = o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
     c = _current(spark, root, CUSTOMERS, "apply").select("customer_id", "customer_name")
-    ranked = per.join(c, "customer_id", "left").orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()).limit(top)
+    best = per.orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()).limit(top)
+    ranked = best.join(c, "customer_id", "left")
     w = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc())
     return ranked.select(F.row_number().over(w).alias("rank"), "customer_id", "customer_name", "orders", "revenue")
 
