@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from changelake import session as S
 from changelake.functions import avro
 from changelake.operators.joins import SALT, hot_keys, salt_spread, salted_join
+from changelake.plans import gold, reference_sql, streams
+from tests.oracle import assert_matches
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +64,12 @@ def test_a_pointer_is_replaced_as_a_whole(spark):
     for text in ("one", "two"):
         S.write_text(spark, path, text)
         assert S.read_text(spark, path) == text
+
+
+def test_a_hot_order_reaches_the_streamed_wide_table(spark, sf001, monkeypatch):
+    items = spark.read.parquet(f"{sf001}/item_changes.parquet").select("after_order_id")
+    hot = hot_keys(items, "after_order_id", tasks=150)  # finds the order with one line in fifty
+    assert hot.table is not None
+    monkeypatch.setattr(gold, "hot_order_ids", lambda *_: hot)
+    got = streams.streaming_gold_refresh(spark, sf001, slices=2, compact_every=2)
+    assert_matches(got, reference_sql("streaming_gold_refresh"), sf001)
