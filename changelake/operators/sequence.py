@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .joins import SHARES, HotKeys
+from .joins import SHARES, HotKeys, hot_keys
 
 CHUNK = "__changelake_chunk"
 _LEVEL, _BOUNDS, _OWNER = "__changelake_level", "__changelake_bounds", "__changelake_owner"
@@ -97,3 +97,28 @@ def carry_last(
     seeded = chunk_ids.join(carry_in, [key, CHUNK], "left").select(key, CHUNK, F.last("__tail", ignorenulls=True).over(before).alias("__in"))
     d = d.join(F.broadcast(seeded), [key, CHUNK], "left")
     return d.withColumn(out, F.coalesce(F.col(out), F.col("__in"))).drop("__in", CHUNK)
+
+
+def version_at(
+    points: DataFrame, versions: DataFrame, key: str, order: tuple[str, ...] = ("source_lsn",)
+) -> DataFrame:
+    """Each point in time with ``version``: that of the last row of its key in ``versions`` not after it.
+
+    Both sides have ``key`` and ``at``; ``versions`` also has ``version``, never null, and
+    the columns of ``order``, which decide among equal times. A point without a key, a
+    time or an earlier version gets null. Both sides become one sequence per key, so a
+    key with many points and many versions costs their sum, not their product.
+    """
+    payload = [c for c in points.columns if c not in (key, "at")]
+    kind, version = versions.schema["version"].dataType, F.col("version")
+    nothing = F.lit(None).cast(points.select(F.struct(*payload).alias("p")).schema["p"].dataType)
+    placed = F.col(key).isNotNull() & F.col("at").isNotNull()
+    asked = points.where(placed).select(
+        key, "at", F.lit(1).alias("__kind"), *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in order],
+        F.lit(None).cast(kind).alias("version"), F.struct(*payload).alias("__point"),
+    )
+    known = versions.where(placed).select(key, "at", F.lit(0).alias("__kind"), *order, version, nothing.alias("__point"))
+    both = known.unionByName(asked)
+    carried = carry_last(both, key, ["at", "__kind", *order], "version", hot_keys(both.select(key), key), out="__version")
+    found = carried.where(F.col("__kind") == 1).select(key, "at", "__point.*", F.col("__version").alias("version"))
+    return found.unionByName(points.where(~placed).withColumn("version", F.lit(None).cast(kind)))

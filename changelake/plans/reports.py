@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions.text import normalized
-from ..operators.changes import current_images, latest_per_key
-from ..operators.joins import salted_join
+from ..operators.changes import current_images, earliness, event_key, latest_events, latest_per_key
+from ..operators.joins import hot_keys, salted_join
 from ..operators.ranking import dense_ranks
 from ..sources.lake import read_changes, read_table
-from ..specs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
+from ..specs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SHIPPINGS
 from .gold import hot_customer_ids, hot_order_ids
 
 
@@ -180,3 +180,84 @@ def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     )
     # Every customer of a cohort orders in its first month, so that month has the most customers.
     return out.withColumn("retention", F.col("customers") / F.max("customers").over(Window.partitionBy("cohort_month")))
+
+
+def _money(total: Column) -> Column:
+    return F.coalesce(total, F.lit(0)).cast("decimal(22,2)")
+
+
+def revenue_restatement(spark: SparkSession, root: str, first_report: str = "2025-02-04 01:00:00") -> DataFrame:
+    """Each day's revenue as first reported and as known now, with what came in, left or changed since.
+
+    A day is first reported at 01:00 UTC of the next day, but not before ``first_report``,
+    from the changes delivered by then.
+    """
+    changes = read_changes(spark, root, ORDERS)
+    version = F.struct("event_ts_ms", "source_lsn", earliness().alias("earliness"), "op", F.col("after_order_date").alias("day"), F.col("after_total_amount").alias("amount"))
+    events = changes.select(event_key(ORDERS).alias("order_id"), "kafka_ts", version.alias("v")).filter(F.col("order_id").isNotNull())
+    # An order can only be in the reports of days that one of its images names.
+    days = events.filter(F.col("v.day").isNotNull()).select("order_id", F.col("v.day").alias("order_date")).distinct()
+    reported_at = F.greatest(F.date_add("order_date", 1).cast("timestamp") + F.expr("INTERVAL 1 HOUR"), F.lit(first_report).cast("timestamp"))
+    seen = salted_join(events, days, "order_id", "inner", hot_keys(events.select("order_id"), "order_id"))
+    states = seen.groupBy("order_id", "order_date").agg(
+        F.max(F.when(F.col("kafka_ts") < reported_at, F.col("v"))).alias("then"), F.max("v").alias("now")
+    )
+    holds = lambda state: F.coalesce((F.col(f"{state}.op") != "d") & (F.col(f"{state}.day") == F.col("order_date")), F.lit(False))
+    amount = lambda state: F.coalesce(f"{state}.amount", F.lit(0))
+    both = states.select("order_date", holds("then").alias("was"), holds("now").alias("is"), amount("then").alias("old"), amount("now").alias("new"))
+    total = lambda condition, value: _money(F.sum(F.when(F.expr(condition), F.expr(value))))
+    return both.filter("was OR is").groupBy("order_date").agg(
+        total("was", "old").alias("reported"),
+        total("is AND NOT was", "new").alias("added"),
+        total("was AND NOT is", "-old").alias("removed"),
+        total("was AND is", "new - old").alias("changed"),
+        total("is", "new").alias("revenue_now"),
+    )
+
+
+def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per current customer: what they ordered and paid, and what they choose most often.
+
+    Lines, payments and shipments are counted per order and value before they are joined,
+    so an order with very many of them is a handful of rows.
+    """
+    history = read_changes(spark, root, CUSTOMERS).unionByName(read_table(spark, root, "customer_changes_v2"), allowMissingColumns=True)
+    customers = latest_events(history, CUSTOMERS).filter((F.col("op") != "d") & F.col("customer_id").isNotNull()).select("customer_id")
+    orders = _current(spark, root, ORDERS, "apply").filter(F.col("customer_id").isNotNull())
+    bought = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"), F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")
+    )
+
+    def counted(s, value: str, amount: Column) -> DataFrame:
+        rows = _current(spark, root, s, "apply").select("order_id", F.lit(s.name).alias("kind"), normalized(value).alias("value"), amount.alias("amount"))
+        return rows.groupBy("order_id", "kind", "value").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+
+    nothing = F.lit(None).cast("decimal(12,2)")
+    parts = counted(ITEMS, "category", nothing).unionByName(counted(PAYMENTS, "payment_method", F.col("payment_amount"))).unionByName(
+        counted(SHIPPINGS, "shipping_method", nothing)
+    )
+    per_value = parts.join(orders.select("order_id", "customer_id"), "order_id").groupBy("customer_id", "kind", "value").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount")
+    )
+    of = lambda s, column: F.when(F.col("kind") == s.name, column)
+    # The least of (-count, value) is the most frequent value, on ties the first by code points.
+    top = lambda s: F.min(of(s, F.when(F.col("value").isNotNull(), F.struct(-F.col("n"), "value"))))["value"]
+    chosen = per_value.groupBy("customer_id").agg(
+        F.sum(of(ITEMS, F.col("n"))).alias("items"),
+        F.sum("amount").alias("paid"),
+        top(ITEMS).alias("top_category"),
+        top(PAYMENTS).alias("top_payment_method"),
+        top(SHIPPINGS).alias("top_shipping_method"),
+    )
+    return customers.join(bought, "customer_id", "left").join(chosen, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        _money(F.col("revenue")).alias("revenue"),
+        _money(F.col("paid")).alias("paid"),
+        "first_order",
+        "last_order",
+        "top_category",
+        "top_payment_method",
+        "top_shipping_method",
+    )
