@@ -6,6 +6,11 @@ numbers of bands and rows follow from the recall asked for. Sets that share
 band values are dealt into small blocks, and a task compares two blocks on their
 full n-gram sets. It returns a count of links and one root per set, never the
 pairs, so a group of thousands of near copies stays cheap to write down.
+
+Counting links takes a look at every pair that could be one. Where only the classes
+matter, as in ``one_of_each_class``, members are first compared with a representative
+of their group, and after that only with sets they are not connected to yet. The work
+then grows with the size of a group, not with its square.
 """
 
 from __future__ import annotations
@@ -68,8 +73,8 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
     return docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), sign(text).alias("s")).select("doc_id", "row", "s.*")
 
 
-def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sets that share a band value, dealt into blocks, and the pairs of blocks to compare."""
+def _grouped(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sets that share a band value: a row for each such value, and the block that each set is dealt into."""
     values = sets.select("set_id", F.posexplode("bands").alias("band", "value"))
     shared = values.groupBy("band", "value").agg(F.min("set_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     members = values.join(shared.drop("n"), ["band", "value"]).checkpoint()
@@ -77,7 +82,13 @@ def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     leaders = members.groupBy("set_id").agg(F.min("lead").alias("lead"))
     cuts = leaders.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).alias("cuts"))
     part = F.pmod(F.xxhash64("set_id"), F.col("cuts"))
-    blocks = leaders.join(cuts, "lead").select("set_id", F.xxhash64("lead", part).alias("block")).checkpoint()
+    return members, leaders.join(cuts, "lead").select("set_id", "lead", F.xxhash64("lead", part).alias("block")).checkpoint()
+
+
+def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of sets that share a band value, and all pairs of blocks to compare."""
+    members, blocks = _grouped(sets)
+    blocks = blocks.drop("lead")
     meet = members.join(blocks, "set_id").groupBy("band", "value").agg(F.sort_array(F.collect_set("block")).alias("b"))
     later = F.transform("b", lambda x, i: F.transform(F.slice("b", i + 1, F.size("b")), lambda y: F.struct(x.alias("a"), y.alias("b"))))
     pairs = meet.select(F.explode(F.flatten(later)).alias("p")).select("p.*").distinct()
@@ -146,13 +157,8 @@ def connected(edges: DataFrame) -> DataFrame:
         roots = roots.select("node", "root")
 
 
-def _classes(docs: DataFrame, similarity: float, width: int, recall: float) -> DataFrame:
-    """``doc_id``, ``row``, ``root`` (null without words), ``class_id`` and ``n_links`` of each document."""
-    signed = _signatures(docs, width, *banding(similarity, recall)).checkpoint()
-    sets = signed.where("set_id is not null").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.min_by("bands", "row").alias("bands"), F.min("row").alias("row")
-    ).checkpoint()
-    blocks, pairs = _blocks(sets)
+def _with_shingles(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``wanted`` with the n-gram set of the text that its ``row`` names, in place of ``row``."""
 
     @F.arrow_udf("binary")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -160,8 +166,26 @@ def _classes(docs: DataFrame, similarity: float, width: int, recall: float) -> D
             yield pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.cast(pa.binary())], pa.binary())
 
     texts = docs.select(F.xxhash64("doc_id", whole_text()).alias("row"), whole_text().alias("text"))
-    wanted = sets.select("set_id", "copies", "row").join(blocks, "set_id")
-    full = wanted.join(texts, "row").select("set_id", "copies", "block", shingles("text").alias("shingles"))
+    return wanted.join(texts, "row").select(*[c for c in wanted.columns if c != "row"], shingles("text").alias("shingles"))
+
+
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """One row for each n-gram set, whatever the number of documents that have it."""
+    return signed.where("set_id is not null").groupBy("set_id").agg(
+        F.count("*").alias("copies"),
+        F.min("doc_id").alias("first"),
+        F.min_by("bands", "row").alias("bands"),
+        F.min("row").alias("row"),
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("keep"),
+    )
+
+
+def _classes(docs: DataFrame, similarity: float, width: int, recall: float) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``n_links`` of each document."""
+    signed = _signatures(docs, width, *banding(similarity, recall)).checkpoint()
+    sets = _distinct_sets(signed).drop("keep").checkpoint()
+    blocks, pairs = _blocks(sets)
+    full = _with_shingles(sets.select("set_id", "copies", "row").join(blocks, "set_id"), docs, width)
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
     links = _compared(full.join(sides, "block"), similarity).checkpoint()
 
@@ -170,17 +194,56 @@ def _classes(docs: DataFrame, similarity: float, width: int, recall: float) -> D
     merged = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     classes = merged.groupBy("root").agg(F.min("first").alias("class_id"))
     per_set = merged.join(classes, "root").join(counted, "set_id", "left").select(
-        "set_id", "root", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return signed.select("doc_id", "row", "set_id").join(per_set, "set_id", "left").select(
-        "doc_id",
-        "row",
-        "root",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    return signed.select("doc_id", "set_id").join(per_set, "set_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
+def _unconnected(members: DataFrame, blocks: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sets that share a band value with a set of another component, and the pairs of blocks still to compare.
+
+    A component of more than a block has blocks of its own, which are never compared with
+    each other. All other sets stay in their first block, whose inside has been compared.
+    """
+    placed = blocks.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    large = placed.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("cuts")).where("cuts > 1")
+    placed = placed.join(large, "root", "left")
+    cut = F.xxhash64("root", F.pmod(F.xxhash64("set_id"), F.col("cuts")))
+    placed = placed.select(
+        "set_id", "root", F.coalesce(F.when(F.col("cuts").isNotNull(), cut), "block").alias("block"),
+        F.when(F.col("cuts").isNotNull(), F.col("root")).otherwise(F.col("block")).alias("owner"),
+    )
+    inside = members.drop("lead").join(placed, "set_id")
+    open_values = inside.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+    met = inside.join(open_values.select("band", "value"), ["band", "value"]).checkpoint()
+    owners = met.groupBy("band", "value", "owner").agg(F.collect_set("block").alias("blocks"))
+    others = owners.toDF("band", "value", "other", "others")
+    pairs = owners.join(others, ["band", "value"]).where("owner < other").select(F.explode("blocks").alias("a"), "others")
+    pairs = pairs.select("a", F.explode("others").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return met.select("set_id", "block").distinct(), pairs.withColumn("pair", F.xxhash64("a", "b"))
+
+
+def _components(docs: DataFrame, sets: DataFrame, similarity: float, width: int) -> DataFrame:
+    """The least set that each linked one is connected to, as ``node`` and ``root``."""
+    members, blocks = _grouped(sets)
+    rows = sets.select("set_id", "copies", "row")
+    edges = lambda links: links.select(F.col("set_id").alias("u"), F.col("root").alias("v"))
+    # The leader sits in every block of its group and ties together those that resemble it.
+    seats = blocks.select("set_id", "block").unionByName(blocks.select(F.col("lead").alias("set_id"), "block")).distinct()
+    own = [F.col("block").alias(c) for c in ("pair", "a", "b")]
+    near = edges(_compared(_with_shingles(rows.join(seats, "set_id"), docs, width).select("*", *own), similarity)).checkpoint()
+    roots = connected(near)
+    left, pairs = _unconnected(members, blocks, roots)
+    sides = pairs.select("*", F.explode(F.array("a", "b")).alias("block")).checkpoint()
+    if sides.isEmpty():
+        return roots
+    left = left.join(sides.select("block").distinct(), "block", "left_semi")
+    far = _compared(_with_shingles(rows.join(left, "set_id"), docs, width).join(sides, "block"), similarity)
+    return connected(roots.toDF("u", "v").unionByName(edges(far)))
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, width: int = WIDTH, recall: float = RECALL
 ) -> DataFrame:
@@ -193,7 +256,7 @@ def near_duplicate_classes(
     words, null ones included, are each a class of their own. Repeated rows count
     as copies.
     """
-    return _classes(docs, similarity, width, recall).select("doc_id", "class_id", "n_links")
+    return _classes(docs, similarity, width, recall)
 
 
 def one_of_each_class(
@@ -203,10 +266,12 @@ def one_of_each_class(
 
     Texts without words all stay, and a row repeated with the same id and text stays once.
     """
-    found = _classes(docs, similarity, width, recall)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    chosen = found.where("root is not null").groupBy("root").agg(F.min_by("row", order).alias("__row")).select("__row")
-    stay = chosen.unionAll(found.where("root is null").select("row")).distinct()
+    signed = _signatures(docs, width, *banding(similarity, recall)).checkpoint()
+    sets = _distinct_sets(signed).checkpoint()
+    roots = _components(docs, sets, similarity, width).withColumnRenamed("node", "set_id")
+    root = F.coalesce("root", "set_id").alias("root")
+    chosen = sets.join(roots, "set_id", "left").groupBy(root).agg(F.min("keep").alias("keep")).select("keep.row")
+    stay = chosen.unionAll(signed.where("set_id is null").select("row")).distinct().withColumnRenamed("row", "__row")
     keyed = docs.withColumn("__row", F.xxhash64("doc_id", whole_text()))
     return keyed.join(stay, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 

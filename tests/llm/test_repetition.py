@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations
 
+from changelake.llm import near_duplicates
 from changelake.llm.near_duplicates import banding, near_duplicate_classes, one_of_each_class
 from changelake.llm.repeats import without_repeats
 from tests.llm.conftest import SCHEMA, invented_text, invented_words
@@ -39,6 +40,24 @@ def test_classes_and_links_equal_all_pairs(spark, odd_docs, odd_rows, no_docs):
     assert near_duplicate_classes(no_docs).isEmpty()
 
 
+def test_one_stays_of_each_class_also_where_members_do_not_resemble_their_leader(spark, monkeypatch):
+    # Chains: each text has some words of its own and is close only to its neighbours. Blocks of four
+    # sets leave most links to the second comparison.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    rows = []
+    for chain in range(3):
+        text = invented_words(50 + chain, 130)
+        for i in range(25):
+            text = [*text[: 5 * i], f"new{chain}x{i}", *text[5 * i + 1 :]]
+            rows.append((100 * chain + i, " ".join(text)))
+    for i in range(20):  # a group whose members all resemble each other
+        text = invented_words(60, 200)
+        rows.append((1_000 + i, " ".join([*text[: 9 * i], f"own{i}", *text[9 * i + 1 :]])))
+    want = {least for _, least, _ in classes_by_hand(rows)}
+    kept = one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r["doc_id"] for r in kept.collect()} == want and len(want) < 10
+
+
 def test_bands_reach_the_recall():
     bands, rows = banding(0.8, 0.9999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9999
