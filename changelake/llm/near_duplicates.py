@@ -228,19 +228,20 @@ def _unconnected(members: DataFrame, blocks: DataFrame, roots: DataFrame) -> tup
 def _components(docs: DataFrame, sets: DataFrame, similarity: float, width: int) -> DataFrame:
     """The least set that each linked one is connected to, as ``node`` and ``root``."""
     members, blocks = _grouped(sets)
-    rows = sets.select("set_id", "copies", "row")
+    # Stored once for both comparisons, so the texts are shuffled once.
+    full = _with_shingles(sets.select("set_id", "copies", "row").join(blocks.select("set_id"), "set_id"), docs, width).checkpoint()
     edges = lambda links: links.select(F.col("set_id").alias("u"), F.col("root").alias("v"))
     # The leader sits in every block of its group and ties together those that resemble it.
     seats = blocks.select("set_id", "block").unionByName(blocks.select(F.col("lead").alias("set_id"), "block")).distinct()
     own = [F.col("block").alias(c) for c in ("pair", "a", "b")]
-    near = edges(_compared(_with_shingles(rows.join(seats, "set_id"), docs, width).select("*", *own), similarity)).checkpoint()
+    near = edges(_compared(full.join(seats, "set_id").select("*", *own), similarity)).checkpoint()
     roots = connected(near)
     left, pairs = _unconnected(members, blocks, roots)
     sides = pairs.select("*", F.explode(F.array("a", "b")).alias("block")).checkpoint()
     if sides.isEmpty():
         return roots
     left = left.join(sides.select("block").distinct(), "block", "left_semi")
-    far = _compared(_with_shingles(rows.join(left, "set_id"), docs, width).join(sides, "block"), similarity)
+    far = _compared(full.join(left, "set_id").join(sides, "block"), similarity)
     return connected(roots.toDF("u", "v").unionByName(edges(far)))
 
 
