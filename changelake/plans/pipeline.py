@@ -72,37 +72,68 @@ def _tagged(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+class DailyState:
+    """Newest event per key, grown by one day's rows at a time.
+
+    A day's rows are written beside the state, and reading takes the newest event
+    per key over both. Once they outnumber the state, all of it is written anew
+    and the folders it came from are deleted, so a row is rewritten a few times
+    in all, however many days there are.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str]):
+        self.spark, self.folder, self.keys = spark, folder, keys
+        self.parts: list[str] = []
+        self.base_rows = self.later_rows = 0
+
+    def _write(self, rows: DataFrame, name: str) -> int:
+        seen = Observation(name)
+        path = S.mark_created(f"{self.folder}/{name}")
+        write_state(rows.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        self.parts.append(path)
+        return seen.get["rows"]
+
+    def read(self) -> DataFrame | None:
+        return latest_per_key(self.spark.read.parquet(*self.parts), self.keys) if self.parts else None
+
+    def merge(self, events: DataFrame, name: str) -> None:
+        self.later_rows += self._write(latest_per_key(events, self.keys), name)
+        if self.later_rows > self.base_rows and len(self.parts) > 1:
+            old, merged = self.parts, self.read()
+            self.parts = []
+            self.base_rows, self.later_rows = self._write(merged, f"{name}-merged"), 0
+            for path in old:
+                S.delete_own_path(self.spark, path)
+
+
 def incremental_equals_full(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build every table's state day by day of arrival and compare it with a
     full rebuild: full rows, incremental rows, keys that differ.
 
-    The five tables share one state keyed by (table, key); each day's rows
-    are merged into the previous day's state and written to a new folder.
+    The five tables share one state keyed by (table, key). Their rows are first
+    stored by arrival day, so that a day's merge reads that day alone.
     """
     out = out or S.new_run_dir(spark, "silver-daily")
     events = _tagged(spark, root)
-    days = [r["d"] for r in events.select(F.to_date("kafka_ts").alias("d")).distinct().orderBy("d").collect()]
+    arrivals = f"{out}/arrivals"
+    events.withColumn("day", F.date_format("kafka_ts", "yyyy-MM-dd")).where("day is not null").write.partitionBy("day").parquet(arrivals)
+    fs, folder = S.filesystem(spark, arrivals)
+    days = sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory())
     keys = ["table", "key"]
-    state = None
-    for i, day in enumerate(days):
-        batch = events.filter(F.to_date("kafka_ts") == F.lit(day))
-        merged = latest_per_key(batch if state is None else state.unionByName(batch), keys)
-        state = write_state(merged, f"{out}/day-{i:04d}")
-    live = lambda df: df.filter((F.col("op") != "d") & F.col("image").isNotNull()).select("table", "key", "image", "event_ts_ms")
-    full = live(latest_per_key(events, keys)).withColumn("__side", F.lit(1))
-    if state is None:
-        state = events.limit(0)
-    inc = live(state).withColumn("__side", F.lit(2))
-    per_key = full.unionByName(inc).groupBy("table", "key").agg(
-        F.sum(F.when(F.col("__side") == 1, 1).otherwise(0)).alias("in_full"),
-        F.sum(F.when(F.col("__side") == 2, 1).otherwise(0)).alias("in_inc"),
-        F.count_distinct(F.struct("image", "event_ts_ms")).alias("versions"),
-    )
-    diff = (F.col("in_full") != 1) | (F.col("in_inc") != 1) | (F.col("versions") > 1)
-    stats = per_key.groupBy("table").agg(
-        F.sum("in_full").cast("bigint").alias("full_rows"),
-        F.sum("in_inc").cast("bigint").alias("incremental_rows"),
-        F.count_if(diff).alias("differing"),
+    state = DailyState(spark, f"{out}/state", keys)
+    for day in days:
+        arrived = S.mark_created(f"{arrivals}/{day}")
+        state.merge(spark.read.schema(events.schema).parquet(arrived), day.removeprefix("day="))
+        S.delete_own_path(spark, arrived)
+
+    def live(newest: DataFrame, side: str) -> DataFrame:
+        kept = newest.filter((F.col("op") != "d") & F.col("image").isNotNull())
+        return kept.select(*keys, F.struct("image", "event_ts_ms").alias(side))
+
+    full = live(latest_per_key(events, keys), "full")
+    inc = live(state.read() if state.parts else events.limit(0), "inc")
+    stats = full.join(inc, keys, "full").groupBy("table").agg(
+        F.count("full").alias("full_rows"), F.count("inc").alias("incremental_rows"), F.count_if(~F.col("full").eqNullSafe(F.col("inc"))).alias("differing")
     )
     names = spark.createDataFrame([(s.name,) for s in ALL_TABLES], "table string")
     return names.join(stats, "table", "left").select(

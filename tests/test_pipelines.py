@@ -2,6 +2,7 @@
 
 import pytest
 
+from changelake import session as S
 from changelake.plans import io, pipeline, reference_sql, streams
 from tests.oracle import assert_matches
 
@@ -52,3 +53,15 @@ def test_live_state_survives_restart_and_compaction(spark, odd):
 
 def test_streamed_wide_table_with_compaction(spark, odd):
     assert_matches(streams.streaming_gold_refresh(spark, odd, slices=4, compact_every=2), reference_sql("streaming_gold_refresh"), odd)
+
+
+def test_a_state_grown_by_the_day_is_kept_once(spark):
+    folder, keys = S.new_run_dir(spark, "daily-state"), ["key"]
+    state = pipeline.DailyState(spark, folder, keys)
+    columns = "key long, op string, event_ts_ms long, source_lsn long, kafka_ts timestamp"
+    for day in range(12):  # keys 0 to 9 change daily, and each day a late event of key 0 loses
+        rows = [(k, "u", day, day, None) for k in range(10)] + [(0, "late", day - 5, 100 + day, None)]
+        state.merge(spark.createDataFrame(rows, columns), f"day-{day}")
+    assert sorted((r["key"], r["op"], r["event_ts_ms"]) for r in state.read().collect()) == [(k, "u", 11) for k in range(10)]
+    kept = spark.read.option("recursiveFileLookup", "true").parquet(folder)
+    assert kept.count() <= 20
