@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from .. import session as S
 from ..functions.time import epoch_ms_to_timestamp, ms_literal
-from ..operators.changes import event_key, latest_per_key
+from ..operators.changes import as_of, current_at, event_key, latest_per_key, version_intervals
+from ..operators.joins import HotKeys, salted_join
 from ..sources.lake import read_changes
-from ..specs import ALL_TABLES, ORDERS, TableSpec
+from ..specs import ALL_TABLES, GOLD_SCHEMA, ORDERS, TableSpec
 from . import gold as G
 from .silver import refresh_tables
 
@@ -144,6 +145,28 @@ def incremental_equals_full(spark: SparkSession, root: str, out: str | None = No
     )
 
 
+DAY_MS = 86_400_000
+
+
+def loading_rounds(orders: DataFrame, items: DataFrame, start_ms: int, hot: HotKeys | None = None) -> DataFrame:
+    """``order_id``, ``customer_id`` and the one ``round`` in which each order version can be loaded.
+
+    Rounds are days counted from ``start_ms``; the first also takes what came before.
+    A version is loaded in the first round at whose end both it and a line of its order
+    are current: the mark has not reached it earlier, and has passed it afterwards.
+    """
+    lines = items.select("order_id", F.col("event_ts_ms").alias("__from"), F.col("valid_to_ms").alias("__to"))
+    both = salted_join(lines, orders.select("order_id", "customer_id", "event_ts_ms", "valid_to_ms"), "order_id", "inner", hot)
+    first = F.greatest(F.lit(0), F.floor((F.greatest("event_ts_ms", "__from") - start_ms) / DAY_MS)).cast("int")
+    end = round_end("round", start_ms)
+    met = both.withColumn("round", first).where(current_at(end) & (F.col("__to").isNull() | (F.col("__to") >= end)))
+    return met.groupBy("order_id", "customer_id", "event_ts_ms").agg(F.min("round").alias("round")).drop("event_ts_ms")
+
+
+def round_end(number: str, start_ms: int) -> Column:
+    return start_ms + (F.col(number).cast("long") + 1) * DAY_MS
+
+
 def daily_incremental_replay(
     spark: SparkSession,
     root: str,
@@ -154,28 +177,38 @@ def daily_incremental_replay(
     """Replay the schedule from an empty warehouse: for each day D, silver as
     of the end of D, then the incremental gold load against the mark.
 
-    Each table's version intervals are written once; silver for a day is
-    then a filter on them. The warehouse carries the state between rounds,
-    and each round's rows are tagged with its load day.
+    Each table's version intervals are written once, then the versions that a
+    round's load can need are stored by round: those of the orders that may pass
+    the mark, with their lines, customers, payments and shipments. Silver for a
+    day is a filter on its part, so a round costs what it loads. The
+    warehouse carries the state between rounds, and each round's rows are tagged
+    with its load day.
     """
-    from ..operators.changes import as_of, version_intervals
     from ..sources.warehouse import ParquetWarehouse
 
     out = out or S.new_run_dir(spark, "replay")
     wh = ParquetWarehouse(spark, f"{out}/warehouse")
     hot = (G.hot_order_ids(spark, root), G.hot_customer_ids(spark, root))
-    intervals = {}
+
+    def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+        df.write.partitionBy(*by).parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    intervals = {s.name: stored(version_intervals(read_changes(spark, root, s), s), f"intervals/{s.name}") for s in ALL_TABLES}
+    day, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    start_ms, rounds = ms_literal(first), (end - day).days + 1
+    due = stored(loading_rounds(intervals["orders"], intervals["items"], start_ms, hot[0]).where(F.col("round") < rounds), "due")
+    silver = {}
     for s in ALL_TABLES:
-        path = f"{out}/intervals/{s.name}"
-        version_intervals(read_changes(spark, root, s), s).write.parquet(path)
-        intervals[s.name] = spark.read.parquet(path)
-    day = dt.date.fromisoformat(first)
-    end = dt.date.fromisoformat(last)
+        key, spread = ("customer_id", None) if s.name == "customers" else ("order_id", hot[0])
+        needed = salted_join(intervals[s.name], due.select(key, "round").distinct(), key, "inner", spread)
+        needed = needed.where(current_at(round_end("round", start_ms))).select(*intervals[s.name].columns, "round")
+        silver[s.name] = stored(needed.hint("rebalance", "round"), f"silver/{s.name}", "round")
     mark = wh.mark()
     loads = []
-    while day <= end:
+    for number in range(rounds):
         cutoff = ms_literal((day + dt.timedelta(days=1)).isoformat())
-        cur = {name: as_of(iv, cutoff) for name, iv in intervals.items()}
+        cur = {name: as_of(versions.where(F.col("round") == number).drop("round"), cutoff) for name, versions in silver.items()}
         orders = G.incremental_filter(cur["orders"], mark)
         seen = Observation(f"load-{day.isoformat()}")
         rows = G.gold_rows(spark, root, cur, orders, hot=hot).observe(seen, F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("updated_at")).alias("m"))
@@ -188,7 +221,7 @@ def daily_incremental_replay(
     schema = "load_day date, order_id bigint, item_name string, item_price decimal(12,2), order_total_amount decimal(12,2), payment_amount decimal(12,2), shipping_method string, updated_at timestamp"
     if not loads:
         return spark.createDataFrame([], schema)
-    parts = [spark.read.parquet(f).withColumn("load_day", F.lit(d)) for d, f in loads]
+    parts = [spark.read.schema(GOLD_SCHEMA).parquet(f).withColumn("load_day", F.lit(d)) for d, f in loads]
     allrows = parts[0]
     for p in parts[1:]:
         allrows = allrows.unionByName(p)
