@@ -131,15 +131,16 @@ def word_losses(spelled: np.ndarray, counts: list[np.ndarray], smoothing: float
 def token_losses(number: np.ndarray, keys: np.ndarray, counts: np.ndarray, order: int = ORDER, smoothing: float = 5.0) -> np.ndarray:
     """Negative log2 probability of each n-gram's last byte.
 
-    ``keys`` are sorted n-grams of all orders, ``counts`` their counts. Each
+    ``keys`` are sorted n-grams of all orders, ``counts`` their counts, in a row
+    for each model if there are several. Each
     order is interpolated with the one below, down to a uniform distribution;
     ``smoothing`` is the weight of the lower order in tokens. What the bytes
     leave of 1 is the chance that the text ends.
     """
     chance = np.full(len(number), 1 / 256)
     for n in range(1, order + 1):
-        own = counts[np.searchsorted(keys, _of_order(number, n))]
-        before = counts[np.searchsorted(keys, _of_order(number >> 8, n - 1))]
+        own = counts[..., np.searchsorted(keys, _of_order(number, n))]
+        before = counts[..., np.searchsorted(keys, _of_order(number >> 8, n - 1))]
         chance = (own + smoothing * chance) / (before + smoothing)
     return -np.log2(chance)
 
@@ -189,25 +190,35 @@ def block_counts(texts: pa.ChunkedArray, trusted: np.ndarray, bits: int) -> tupl
 
 
 def block_losses(texts: pa.ChunkedArray, totals: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Summed losses of each text of a block; ``totals`` has a row for each model, in the order of ``block_counts``."""
+    """Summed losses of each text of a block; ``totals`` has a row for each model, in the order of ``block_counts``.
+
+    What has an entry for each word is held for some texts at a time, but for the words' places in ``totals``.
+    """
     keys = np.sort(count_grams(texts, np.zeros(len(texts), np.int64))[0])
-    begins, words = _block_words(texts, bits)
-    words = [np.unique(number, return_inverse=True) for number in words]
-    hashes = _distinct([_hashed_bytes(keys, bits), *(found for found, _ in words)])
-    of_bytes = totals[:, np.searchsorted(hashes, _hashed_bytes(keys, bits))]
+    numbers, found, places = _block_words(texts, bits)[1], [], []
+    while numbers:
+        distinct, place = np.unique(numbers.pop(0), return_inverse=True)
+        found.append(distinct)
+        places.append(place.astype(np.int32))
+    of_bytes = _hashed_bytes(keys, bits)
+    hashes = _distinct([of_bytes, *found])
+    of_bytes, *at = (np.searchsorted(hashes, k) for k in (of_bytes, *found))
+    del hashes, found
     longest = keys[slice(*np.searchsorted(keys, (ORDER << _SIZE, ORDER + 1 << _SIZE)))] & ((1 << _SIZE) - 1)
-    losses, spelled = [token_losses(longest, keys, c) for c in of_bytes], [np.zeros((len(totals), 0))]
+    losses = token_losses(longest, keys, totals[:, of_bytes])
+    sums, end = [np.zeros((len(totals), 0))], 0
     for _, batch in _batches(texts):
-        place = pc.index_in(pa.array(grams_of(batch)), value_set=pa.array(longest)).to_numpy()
-        starts = word_grams(batch)[0]
-        spelled.append(np.stack([np.add.reduceat(loss[place], starts) for loss in losses]))
-    first, at, sums = np.flatnonzero(begins), [np.searchsorted(hashes, found) for found, _ in words], []
-    for total, lowest in zip(totals, np.concatenate(spelled, 1)):
-        counts = [np.full(len(begins), total[0]), *(total[a][place] for a, (_, place) in zip(at, words))]
-        each = word_losses(lowest, counts)
-        each[first] = 0  # the place before the text is no token
-        sums.append(np.add.reduceat(each, first) if len(first) else each)
-    return tuple(sums)
+        byte = pc.index_in(pa.array(grams_of(batch)), value_set=pa.array(longest)).to_numpy()
+        starts, begins, _ = word_grams(batch)
+        start, end = end, end + len(starts)
+        own, first = [a[place[start:end]] for a, place in zip(at, places)], np.flatnonzero(begins)
+        for_each = []
+        for total, loss in zip(totals, losses):
+            each = word_losses(np.add.reduceat(loss[byte], starts), [np.full(len(starts), total[0]), *(total[place] for place in own)])
+            each[first] = 0  # the place before the text is no token
+            for_each.append(np.add.reduceat(each, first))
+        sums.append(np.stack(for_each))
+    return tuple(np.concatenate(sums, 1))
 
 
 _SENT = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("size", pa.int64()), ("grams", pa.binary()), ("n", pa.binary()), ("n_trusted", pa.binary())])
@@ -223,9 +234,18 @@ def unpack(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(places.reshape(8, size).T).view("<u8").ravel()
 
 
-def _rows(table: pa.Table, *columns: str) -> list[list[np.ndarray]]:
+def _rows(table: pa.Table, *columns: str) -> Iterator[list[np.ndarray]]:
     """The packed columns of a table, row by row."""
-    return [[unpack(r[c], r["size"]) for c in columns] for r in table.select(["size", *columns]).to_pylist()]
+    return ([unpack(r[c], r["size"]) for c in columns] for r in table.select(["size", *columns]).to_pylist())
+
+
+def gathered(answers: pa.Table) -> np.ndarray:
+    """A block's totals from all shards: a row for trusted texts, and one for all texts."""
+    totals, end = np.zeros((2, pc.sum(answers["size"]).as_py() or 0)), 0
+    for both in _rows(answers.sort_by("shard"), "n_trusted", "n"):
+        start, end = end, end + len(both[0])
+        totals[:, start:end] = both
+    return totals
 
 
 def shard_totals(table: pa.Table) -> pa.Table:
@@ -273,8 +293,7 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, block_bytes: i
         return pa.Table.from_pylist(rows, _SENT)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        totals = np.concatenate([np.zeros((2, 0)), *_rows(right.sort_by("shard"), "n_trusted", "n")], 1)
-        sums = block_losses(left["text"], totals, bits)
+        sums = block_losses(left["text"], gathered(right), bits)
         lengths = pc.binary_length(left["text"]).to_numpy().astype(np.int64)
         near, far = (pa.array(s / np.maximum(lengths, 1), mask=lengths == 0) for s in sums)
         return pa.table({"doc_id": left["doc_id"], "n_tokens": lengths, "target_loss": near, "background_loss": far})

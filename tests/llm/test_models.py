@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.llm import domain_selection
 from changelake.llm.common import held_out
 from changelake.llm.domain_selection import count_grams, cross_entropy_difference, grams_of, token_losses
 from changelake.llm.quality import fit_on_training_rows, isotonic, quality_score
@@ -159,3 +161,18 @@ def word_chance(some, text, k, lowest):
     if k == 1:  # what stands two words before the first one is the same for all
         p = (count(text[:2]) + 5 * p) / (count(text[:1]) + 5)
     return p
+
+
+def test_memory_of_scoring_a_block(monkeypatch):
+    monkeypatch.setattr(domain_selection, "_AT_A_TIME", 400_000)
+    texts = pa.chunked_array([[" ".join(invented_words(i % 50, 200)) for i in range(3000)]])
+    size, bits = sum(len(t) for t in texts.to_pylist()), 48
+    totals = domain_selection.block_counts(texts, np.ones(len(texts), np.int64), bits)[1].astype(float)
+    tracemalloc.start()
+    try:
+        near, far = domain_selection.block_losses(texts, totals, bits)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(near, far) and len(near) == len(texts) and near.min() > 0
+    assert peak < 18 * size
