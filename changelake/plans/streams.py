@@ -77,15 +77,14 @@ def streaming_gold_refresh(spark: SparkSession, root: str, slices: int = 4, comp
     When the streams have drained, it equals a full rebuild of gold from
     current state (deletes ignored).
     """
-    from ..streaming.state import generic_changes, gold_refresh
+    from ..streaming.state import generic_changes, generic_schema, gold_refresh
     from .gold import hot_customer_ids, hot_order_ids
 
     run = S.new_run_dir(spark, "gold-stream")
     landed = land_together({s.name: generic_changes(read_changes(spark, root, s), s) for s in ALL_TABLES}, f"{run}/landing", "kafka_ts", slices)
     parts = []
     for s in ALL_TABLES:
-        columns = "table string, key bigint, op string, event_ts_ms bigint, source_lsn bigint, kafka_ts timestamp, image string"
-        parts.append(landed_stream(spark, landed[s.name], columns))
+        parts.append(landed_stream(spark, landed[s.name], generic_schema()))
     stream = parts[0]
     for p in parts[1:]:
         stream = stream.unionByName(p)

@@ -21,9 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import session as S
 from ..operators.changes import earliness, event_key
-from ..operators.joins import NOT_HOT, HotKeys
+from ..operators.joins import NOT_HOT, HotKeys, salted_join
 from ..session import ship_package
-from ..specs import TableSpec
+from ..specs import ALL_TABLES, TableSpec
 
 HEARTBEAT_TABLE = "__heartbeat__"
 
@@ -71,20 +71,22 @@ class MergeOnReadTable:
 
         S.write_text(self.spark, self.pointer, json.dumps(state))
 
-    def _versions(self) -> DataFrame | None:
+    def versions(self) -> DataFrame | None:
+        """Every stored version: the newest of each key and older ones not yet compacted away."""
         st = self._state()
         paths = ([st["base"]] if st["base"] else []) + st["deltas"]
         if not paths:
             return None
         return self.spark.read.parquet(*[f"{self.folder}/{p}" for p in paths])
 
-    def _newest(self) -> DataFrame | None:
+    def _newest(self, versions: DataFrame | None = None) -> DataFrame | None:
         from ..operators.changes import latest_per_key
 
-        v = self._versions()
+        v = self.versions() if versions is None else versions
         if v is None:
             return None
-        return latest_per_key(v, self.s.key, [F.col("v").desc()])
+        # The order of the struct; numbers come first on their own because they sort much faster.
+        return latest_per_key(v, self.s.key, [F.col(c).desc() for c in ("v.event_ts_ms", "v.source_lsn", "v.earliness", "v")])
 
     def append(self, changed: DataFrame, batch_id: int, compact: bool = True) -> None:
         """``changed``: the key column and ``v``, the newest event struct.
@@ -115,10 +117,13 @@ class MergeOnReadTable:
         for p in ([old["base"]] if old["base"] else []) + old["deltas"]:
             S.delete_own_path(self.spark, f"{self.folder}/{p}")
 
-    def read(self) -> DataFrame:
-        """Current rows: keys whose newest event is not a delete."""
+    def read(self, versions: DataFrame | None = None) -> DataFrame:
+        """Current rows: keys whose newest event is not a delete.
+
+        ``versions`` limits them to some keys; it must hold all versions of each.
+        """
         schema = T.StructType([T.StructField(n, t, True) for n, t in self.s.fields] + [T.StructField("event_ts_ms", T.LongType(), True)])
-        newest = self._newest()
+        newest = self._newest(versions)
         if newest is None:
             return self.spark.createDataFrame([], schema)
         live = newest.filter((F.col("v.op") != "d") & F.col(f"v.{self.s.key}").isNotNull())
@@ -197,10 +202,18 @@ def change_rate_windows(changes: DataFrame, lateness: str = "4 days", size: str
     return out.select("table", F.col("w.start").alias("window_start"), "events", "rows")
 
 
-def generic_changes(changes: DataFrame, s: TableSpec) -> DataFrame:
-    """A table's change rows in a layout shared by all tables: the after
-    image travels as JSON so five streams can be unioned into one."""
-    image = F.when(F.col(s.after_key).isNotNull(), F.to_json(F.struct(*[F.col(f"after_{f}").alias(f) for f in s.field_names])))
+def generic_schema(tables: tuple[TableSpec, ...] = ALL_TABLES) -> T.StructType:
+    """The layout of :func:`generic_changes`; its ``image`` has the row fields of all tables, each name once."""
+    fields = {name: kind for s in tables for name, kind in s.fields}
+    image = T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+    return T.StructType.fromDDL("table string, key bigint, op string, event_ts_ms bigint, source_lsn bigint, kafka_ts timestamp").add("image", image)
+
+
+def generic_changes(changes: DataFrame, s: TableSpec, tables: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
+    """A table's change rows in a layout shared by all tables, so five streams
+    can be unioned into one. Fields of other tables are null in its after image."""
+    fields = [(F.col(f"after_{f.name}") if f.name in s.field_names else F.lit(None)).cast(f.dataType).alias(f.name) for f in generic_schema(tables)["image"].dataType]
+    image = F.when(F.col(s.after_key).isNotNull(), F.struct(*fields))
     return changes.select(
         F.lit(s.name).alias("table"), event_key(s).alias("key"), "op", "event_ts_ms", "source_lsn", "kafka_ts", image.alias("image")
     )
@@ -280,6 +293,27 @@ class OrderVersionedGold:
         return visible.select(*GOLD_NAMES)
 
 
+def touched_orders(changed: DataFrame, by_name: dict[str, TableSpec], versions: dict[str, DataFrame], hot_customers: HotKeys = NOT_HOT) -> DataFrame:
+    """Ids of the orders whose wide rows may differ after ``changed`` rows (``table``, ``key``).
+
+    ``versions`` are the stored versions of each table, the changed rows included.
+    A changed line, payment or shipment may have belonged to another order before,
+    which loses it; so every order that a version of it names is touched. Older
+    versions can only add orders that are rebuilt as they were, so no version has
+    to be ranked here.
+    """
+    touched = changed.filter(F.col("table") == "orders").select(F.col("key").alias("order_id"))
+    for name, s in by_name.items():
+        keys = changed.filter(F.col("table") == name).select(F.col("key").alias(s.key))
+        if name == "customers":
+            owned = versions["orders"].select("order_id", F.col("v.customer_id").alias("customer_id"))
+            touched = touched.unionByName(salted_join(owned, keys.distinct(), s.key, "left_semi", hot_customers).select("order_id"))
+        elif name != "orders":
+            held = versions[name].select(s.key, F.col("v.order_id").alias("order_id"))
+            touched = touched.unionByName(held.join(keys, s.key, "left_semi").select("order_id"))
+    return touched.filter(F.col("order_id").isNotNull()).distinct()
+
+
 def gold_refresh(
     changes: DataFrame,
     tables: tuple[TableSpec, ...],
@@ -294,10 +328,10 @@ def gold_refresh(
     Per micro-batch: append each table's new after images to its
     merge-on-read snapshot (newest version per key on read, deletes
     ignored), find the orders the batch touches (the orders themselves, the
-    orders of changed lines, payments and shipments, and the orders of
-    changed customers), rebuild their fan-out rows from the snapshots and
-    append them as the orders' newest version. Writes follow the batch size;
-    the snapshots are read to rebuild the touched orders.
+    orders that changed lines, payments and shipments belong or belonged to,
+    and the orders of changed customers), rebuild their fan-out rows from the
+    snapshots and append them as the orders' newest version. Writes follow the
+    batch size; each snapshot is put in order once to rebuild the touched orders.
     """
     from ..operators.gold import gold_project, wide_rows
 
@@ -310,47 +344,34 @@ def gold_refresh(
         from ..functions.time import epoch_ms_to_timestamp
 
         batch = batch.persist()
+        affected = None
         try:
-            current = {}
-            previous_orders = []
+            versions = {}
             for name, s in by_name.items():
                 ev = batch.filter((F.col("table") == name) & F.col("image").isNotNull())
-                if "order_id" in s.field_names and s.key != "order_id":
-                    # A changed line, payment or shipment may have pointed at
-                    # another order before this batch; that order changes too.
-                    # The lookup reads the snapshot files as they were before
-                    # this batch; they are only compacted away at its end.
-                    keys = ev.select(F.col("key").alias(s.key)).distinct()
-                    previous_orders.append(snaps[name].read().join(keys, s.key, "left_semi").select("order_id"))
-                typed = ev.select(F.col("key").alias(s.key), F.from_json("image", s.row_schema()).alias("a"), "event_ts_ms", "source_lsn", "kafka_ts", "op")
-                changed = typed.select(
-                    s.key,
+                changed = ev.select(
+                    F.col("key").alias(s.key),
                     F.struct(
-                        "event_ts_ms", "source_lsn", earliness().alias("earliness"), F.lit("r").alias("op"), *[F.col(f"a.{f}").alias(f) for f in s.field_names]
+                        "event_ts_ms", "source_lsn", earliness().alias("earliness"), F.lit("r").alias("op"), *[F.col(f"image.{f}").alias(f) for f in s.field_names]
                     ).alias("v"),
                 )
                 snaps[name].append(changed, batch_id, compact=False)
-                current[name] = snaps[name].read().withColumn("updated_at", epoch_ms_to_timestamp("event_ts_ms"))
-            touched = batch.filter(F.col("image").isNotNull())
-            child = touched.filter(F.col("table").isin("items", "payments", "shippings")).select(
-                F.get_json_object("image", "$.order_id").cast("bigint").alias("order_id")
-            )
-            own = touched.filter(F.col("table") == "orders").select(F.col("key").alias("order_id"))
-            custs = touched.filter(F.col("table") == "customers").select(F.col("key").alias("customer_id"))
-            by_cust = current["orders"].join(custs.distinct(), "customer_id", "left_semi").select("order_id")
-            affected = own.unionByName(child).unionByName(by_cust)
-            for prev in previous_orders:
-                affected = affected.unionByName(prev)
-            affected = affected.filter(F.col("order_id").isNotNull()).distinct()
-            orders = current["orders"].join(affected, "order_id", "left_semi")
+                versions[name] = snaps[name].versions()
+            affected = touched_orders(batch.filter(F.col("image").isNotNull()), by_name, versions, hot[1]).persist()
+            versions["orders"] = versions["orders"].join(affected, "order_id", "left_semi")
+            current = {name: snaps[name].read(v).withColumn("updated_at", epoch_ms_to_timestamp("event_ts_ms")) for name, v in versions.items()}
             rows = gold_project(
-                wide_rows(orders, current["items"], current["customers"], current["payments"], current["shippings"], hot_orders=hot[0], hot_customers=hot[1])
+                wide_rows(
+                    current["orders"], current["items"], current["customers"], current["payments"], current["shippings"], hot_orders=hot[0], hot_customers=hot[1]
+                )
             )
             gold.append(rows, affected, batch_id)
             for snap in snaps.values():
                 snap.maybe_compact(batch_id)
         finally:
             batch.unpersist()
+            if affected is not None:
+                affected.unpersist()
 
     w = changes.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     if available_now:

@@ -86,3 +86,43 @@ def test_an_order_version_loads_once_it_has_a_line(spark):
         0,
     )
     assert sorted((r["order_id"], r["round"]) for r in due.collect()) == [(1, 0), (2, 2), (3, 3), (5, 0), (6, 0)]
+
+
+def test_a_batch_ranks_each_snapshot_once(spark, monkeypatch):
+    from changelake.sources.replay import land_in_order, landed_stream
+    from changelake.specs import ALL_TABLES
+    from changelake.streaming.bronze import await_all
+    from changelake.streaming.state import OrderVersionedGold, generic_schema, gold_refresh
+
+    run, ranked, append = S.new_run_dir(spark, "wide-table"), [], OrderVersionedGold.append
+
+    def noted(gold, rows, touched, batch_id):
+        ranked.append(tuple(df._jdf.queryExecution().analyzed().toString().count("Window [") for df in (rows, touched)))
+        append(gold, rows, touched, batch_id)
+
+    monkeypatch.setattr(OrderVersionedGold, "append", noted)
+    first = [
+        ("customers", 7, 1, {"customer_id": 7, "city": "Oslo"}),
+        ("orders", 1, 2, {"order_id": 1, "customer_id": 7}),
+        ("orders", 2, 3, {"order_id": 2, "customer_id": 7}),
+        ("items", 10, 4, {"item_id": 10, "order_id": 1, "item_name": "pen"}),
+        ("items", 11, 9, {"item_id": 11, "order_id": 2, "item_name": "cup"}),
+    ]
+    moves = [
+        ("items", 10, 10, {"item_id": 10, "order_id": 2, "item_name": "pen"}),
+        ("items", 11, 5, {"item_id": 11, "order_id": 1, "item_name": "late"}),  # older than the stored one
+    ]
+    city = [("customers", 7, 11, {"customer_id": 7, "city": "Bergen"})]
+    wide = []
+    for changes in (first, moves, city):
+        rows = [(table, key, "u", at, at, None, image) for table, key, at, image in changes]
+        land_in_order(spark.createDataFrame(rows, generic_schema()), f"{run}/landing", "kafka_ts", slices=1)
+        q, gold = gold_refresh(landed_stream(spark, f"{run}/landing", generic_schema()), ALL_TABLES, f"{run}/tables", f"{run}/_checkpoint")
+        await_all([q])
+        wide.append(sorted((r["order_id"], r["item_name"], r["customer_city"]) for r in gold.read().collect()))
+    assert wide == [
+        [(1, "pen", "Oslo"), (2, "cup", "Oslo")],
+        [(2, "cup", "Oslo"), (2, "pen", "Oslo")],
+        [(2, "cup", "Bergen"), (2, "pen", "Bergen")],
+    ]
+    assert ranked == [(len(ALL_TABLES), 0)] * 3
