@@ -113,7 +113,7 @@ NAMES = {
 }
 RESERVED = (("Proprietary", "All rights reserved"),)
 _CUES = ("licen", "copyright", "all rights reserved", "public domain", "permission is hereby", "redistribution and use")
-_SENTENCE = re.compile(r"(?<=[.!?;])\s+|\n+")
+_SENTENCE = re.compile(r"(?<=[.!?;])(?<!\b[vV]\.)\s+|\n+")  # "v. 2.0" is one version, not the end of a sentence
 _BREAK = re.compile(r"\n(?:[^\w\n]*\n)+")  # lines of comment marks alone part paragraphs too
 _TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+)*)", re.I)
